@@ -118,7 +118,11 @@ def anchor_month_column(
 
 class ForecastResult(NamedTuple):
     forecast: DataFrame
-    """``keys..., month_start, forecast`` for every horizon month a series gets."""
+    """``keys..., month_start, forecast`` for every horizon month a series gets.
+
+    Growth keys that are not series keys (a pooled segment) come right after
+    the series keys, so the forecast can be rolled up to its segment.
+    """
     uplifts: DataFrame
     """``growth_keys..., year, growth, uplift`` per segment and horizon year."""
     diagnostics: DataFrame
@@ -245,7 +249,7 @@ def forecast_demand(
     ).withColumn("uplift", F.pow(F.col("growth"), F.year(MONTH) - F.col("_base_year")))
 
     forecast = expanded.select(
-        *keys, MONTH, truncate_count(F.col("base") * F.col("uplift")).alias("forecast")
+        *keys, *seg_cols, MONTH, truncate_count(F.col("base") * F.col("uplift")).alias("forecast")
     )
     base_out = expanded.select(*keys, MONTH, "method", "base")
 

@@ -26,6 +26,7 @@ from monthcast.operators.spine import forecast_spine as _forecast_spine
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.sources.storage import materialize
 
 SERIES_KEYS = ["section", "series"]
 SEGMENT_KEYS = ["section", "segment"]
@@ -44,8 +45,15 @@ def _sectioned(df: DataFrame, section: int, label: Column, segment: Column) -> D
     )
 
 
-def sectioned_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
-    """The four clean histories stacked: ``section, series, segment, month_start, moy, attendances``."""
+def sectioned_history(
+    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, materialized: bool = True
+) -> DataFrame:
+    """The four clean histories stacked: ``section, series, segment, month_start, moy, attendances``.
+
+    The stacked history feeds several branches (profile, anchors, growth,
+    grid), so by default it is computed once and checkpointed; it holds one
+    row per series and month, however many events lie behind it.
+    """
     ed = D.ed_history(spark, base_dir, run)
     sat = D.satellite_history(spark, base_dir, run)
     amb = D.ambulance_history(spark, base_dir, run)
@@ -53,7 +61,7 @@ def sectioned_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
     ed_label = series_label("department_type", "site")
     sat_label = series_label("department_type", "site")
     adm_label = series_label("specialty", "stay_band")
-    return union_by_name(
+    stacked = union_by_name(
         [
             _sectioned(ed, ED, ed_label, ed_label),
             _sectioned(sat, SATELLITE, sat_label, sat_label),
@@ -61,6 +69,7 @@ def sectioned_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
             _sectioned(adm, ADMISSIONS, adm_label, F.col("stay_band")),
         ]
     )
+    return materialize(stacked) if materialized else stacked
 
 
 def section_anchor_month(run: PlanningRun = DEFAULT_RUN) -> Column:
@@ -76,8 +85,13 @@ def sectioned_forecast(
     spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, chain: bool = True
 ) -> ForecastResult:
     """All four forecasts as one plan over the stacked histories."""
+    return sectioned_forecast_from(sectioned_history(spark, base_dir, run), run, chain)
+
+
+def sectioned_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN, chain: bool = True) -> ForecastResult:
+    """The forecast rule of each section applied to a stacked history."""
     return forecast_demand(
-        sectioned_history(spark, base_dir, run),
+        history,
         SERIES_KEYS,
         run.as_of,
         run.horizon,
@@ -139,7 +153,7 @@ def horizon_base(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_
 
 
 def mean_base_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
-    return sectioned_forecast(spark, base_dir, run, chain=False).forecast
+    return sectioned_forecast(spark, base_dir, run, chain=False).forecast.select(*SERIES_KEYS, MONTH, "forecast")
 
 
 def forecast_diagnostics(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
@@ -149,46 +163,26 @@ def forecast_diagnostics(spark: SparkSession, base_dir: str, run: PlanningRun =
 # ---------------------------------------------------------------- combined outputs
 
 
-def _labelled_forecasts(results: dict[int, ForecastResult]) -> DataFrame:
-    parts = [
-        results[ED].forecast.select(F.lit(ED).alias("section"), series_label("department_type", "site").alias("series"), MONTH, "forecast"),
-        results[SATELLITE].forecast.select(
-            F.lit(SATELLITE).alias("section"), series_label("department_type", "site").alias("series"), MONTH, "forecast"
-        ),
-        results[AMBULANCE].forecast.select(F.lit(AMBULANCE).alias("section"), F.col("series"), MONTH, "forecast"),
-        results[ADMISSIONS].forecast.select(
-            F.lit(ADMISSIONS).alias("section"), series_label("specialty", "stay_band").alias("series"), MONTH, "forecast"
-        ),
-    ]
-    return union_by_name(parts)
-
+def long_forecast_from(result: ForecastResult) -> DataFrame:
+    return result.forecast.select(*SERIES_KEYS, MONTH, "forecast")
 
-def _labelled_uplifts(results: dict[int, ForecastResult]) -> DataFrame:
-    cols = ["year", "growth", "uplift"]
-    parts = [
-        results[ED].uplifts.select(F.lit(ED).alias("section"), series_label("department_type", "site").alias("segment"), *cols),
-        results[SATELLITE].uplifts.select(
-            F.lit(SATELLITE).alias("section"), series_label("department_type", "site").alias("segment"), *cols
-        ),
-        results[AMBULANCE].uplifts.select(F.lit(AMBULANCE).alias("section"), F.col("series").alias("segment"), *cols),
-        results[ADMISSIONS].uplifts.select(F.lit(ADMISSIONS).alias("section"), F.col("stay_band").alias("segment"), *cols),
-    ]
-    return union_by_name(parts).select("section", "segment", F.col("year").cast("int"), "growth", "uplift")
 
-
-def dataset_forecasts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> dict[int, ForecastResult]:
-    """The four forecasting jobs, by section."""
-    return forecasts_from(dataset_histories(spark, base_dir, run), run)
+def uplifts_from(result: ForecastResult) -> DataFrame:
+    return result.uplifts.select(*SEGMENT_KEYS, F.col("year").cast("int"), "growth", "uplift")
 
 
 def combined_long_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
-    """The four forecasts stacked: ``section, series, month_start, forecast``."""
-    return _labelled_forecasts(dataset_forecasts(spark, base_dir, run))
+    """The four forecasts stacked: ``section, series, month_start, forecast``.
+
+    Computed as one plan over the stacked histories; each section's rows
+    equal those of its own forecasting job.
+    """
+    return long_forecast_from(sectioned_forecast(spark, base_dir, run))
 
 
 def combined_uplifts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Every growth segment's growth and compounded uplift per horizon year."""
-    return _labelled_uplifts(dataset_forecasts(spark, base_dir, run))
+    return uplifts_from(sectioned_forecast(spark, base_dir, run))
 
 
 def combined_wide_forecast_from(long: DataFrame, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
@@ -210,65 +204,31 @@ def admissions_band_forecast(spark: SparkSession, base_dir: str, run: PlanningRu
     return band_forecast_from(D.admissions_forecast(spark, base_dir, run))
 
 
-def year_grid_from(histories: dict[int, DataFrame], results: dict[int, ForecastResult]) -> DataFrame:
+def year_grid_from(history: DataFrame, result: ForecastResult) -> DataFrame:
     """History and forecast per series and year, one column per month of year.
 
-    ``histories`` holds the four clean histories by section (admissions at
-    specialty level). Admissions appear at stay-band level in the grid. A
-    year that has both actuals and forecasts gives one row of each kind.
+    ``history`` is the stacked history and ``result`` its sectioned
+    forecast. Admissions appear at stay-band level: both their actuals and
+    their (already truncated) forecasts are summed over specialties. A year
+    that has both actuals and forecasts gives one row of each kind.
     """
-    label = series_label("department_type", "site")
-    band_history = histories[ADMISSIONS].groupBy("stay_band", MONTH).agg(F.sum("attendances").alias("attendances"))
-    actual = union_by_name(
-        [
-            histories[ED].select(F.lit(ED).alias("section"), label.alias("series"), MONTH, F.col("attendances").alias("value")),
-            histories[SATELLITE].select(
-                F.lit(SATELLITE).alias("section"), label.alias("series"), MONTH, F.col("attendances").alias("value")
-            ),
-            histories[AMBULANCE].select(
-                F.lit(AMBULANCE).alias("section"), F.col("series"), MONTH, F.col("attendances").alias("value")
-            ),
-            band_history.select(
-                F.lit(ADMISSIONS).alias("section"), F.col("stay_band").alias("series"), MONTH, F.col("attendances").alias("value")
-            ),
-        ]
-    ).withColumn("kind", F.lit("actual"))
-    long = _labelled_forecasts(results)
-    forecast = union_by_name(
-        [
-            long.filter(F.col("section") != ADMISSIONS).select("section", "series", MONTH, F.col("forecast").alias("value")),
-            band_forecast_from(results[ADMISSIONS]).select(
-                F.lit(ADMISSIONS).alias("section"), F.col("stay_band").alias("series"), MONTH, F.col("forecast").alias("value")
-            ),
-        ]
-    ).withColumn("kind", F.lit("forecast"))
-    grid = pivot_year_grid(actual.unionByName(forecast), ["section", "series", "kind"], "value")
+    by_band = F.col("section") == ADMISSIONS
+    grid_series = F.when(by_band, F.col("segment")).otherwise(F.col("series"))
+    actual = history.select("section", grid_series.alias("series"), MONTH, F.col("attendances").alias("value"))
+    forecast = result.forecast.select("section", grid_series.alias("series"), MONTH, F.col("forecast").alias("value"))
+    cells = (
+        actual.withColumn("kind", F.lit("actual"))
+        .unionByName(forecast.withColumn("kind", F.lit("forecast")))
+        .groupBy("section", "series", "kind", MONTH)
+        .agg(F.sum("value").cast("long").alias("value"))
+    )
+    grid = pivot_year_grid(cells, ["section", "series", "kind"], "value")
     return grid.select("section", "series", "year", "kind", *[f"m{m:02d}" for m in range(1, 13)])
 
 
-def dataset_histories(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> dict[int, DataFrame]:
-    """The four clean histories, by section (admissions at specialty level)."""
-    return {
-        ED: D.ed_history(spark, base_dir, run),
-        SATELLITE: D.satellite_history(spark, base_dir, run),
-        AMBULANCE: D.ambulance_history(spark, base_dir, run),
-        ADMISSIONS: D.admissions_history(spark, base_dir, run),
-    }
-
-
-def forecasts_from(histories: dict[int, DataFrame], run: PlanningRun = DEFAULT_RUN) -> dict[int, ForecastResult]:
-    """The four forecasting jobs run on given histories, by section."""
-    return {
-        ED: D.ed_forecast_from(histories[ED], run),
-        SATELLITE: D.satellite_forecast_from(histories[SATELLITE], run),
-        AMBULANCE: D.ambulance_forecast_from(histories[AMBULANCE], run),
-        ADMISSIONS: D.admissions_forecast_from(histories[ADMISSIONS], run),
-    }
-
-
 def combined_year_grid(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
-    histories = dataset_histories(spark, base_dir, run)
-    return year_grid_from(histories, forecasts_from(histories, run))
+    history = sectioned_history(spark, base_dir, run)
+    return year_grid_from(history, sectioned_forecast_from(history, run))
 
 
 def grid_row_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:

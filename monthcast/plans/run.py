@@ -2,8 +2,8 @@
 
 Stored outputs are kept per run date (see ``monthcast.sources.sinks``): a
 rerun for the same date replaces that run's outputs and leaves other runs
-intact. The monthly run first stores the four clean histories and then
-forecasts from the stored copies, which cuts the lineage back to the event
+intact. The monthly run first stores the stacked clean histories and then
+forecasts from the stored copy, which cuts the lineage back to the event
 scans: each source table is scanned once per run however many outputs use
 it.
 """
@@ -23,14 +23,6 @@ from monthcast.plans.config import DEFAULT_RUN, PlanningRun
 from monthcast.sources.sinks import read_run_table, write_run_table
 from monthcast.sources.storage import store_root
 
-HISTORY_TABLES = {
-    R.ED: "ed_history",
-    R.SATELLITE: "satellite_history",
-    R.AMBULANCE: "ambulance_history",
-    R.ADMISSIONS: "admissions_history",
-}
-
-
 def _store_and_reload(spark: SparkSession, df: DataFrame, root: str, name: str, run_date: date, **kw) -> DataFrame:
     write_run_table(df, root, name, run_date, **kw)
     return read_run_table(spark, root, name, df.schema, run_date).drop("run_date")
@@ -97,38 +89,27 @@ def monthly_forecast_run(
 ) -> DataFrame:
     """Runs the whole monthly job and reports the row count of each stored output.
 
-    Stores the four histories, then the wide forecast, the year grid (one
-    folder per series) and the uplifts under the run date. A run date whose
-    month lies after the first horizon month is rejected before anything is
-    read or written.
+    Stores the stacked clean history, then the wide forecast, the year grid
+    (one folder per series) and the uplifts under the run date. A run date
+    whose month lies after the first horizon month is rejected before
+    anything is read or written.
     """
     run.horizon.check_run_date(run.as_of)
     root = store_root(spark, output_dir)
-    histories = {
-        section: _store_and_reload(spark, hist, root, HISTORY_TABLES[section], run.as_of)
-        for section, hist in R.dataset_histories(spark, base_dir, run).items()
+    history = R.sectioned_history(spark, base_dir, run, materialized=False)
+    history = _store_and_reload(spark, history, root, "history", run.as_of)
+    result = R.sectioned_forecast_from(history, run)
+    outputs = {
+        "wide_forecast": (R.combined_wide_forecast_from(R.long_forecast_from(result), run), ()),
+        "year_grid": (R.year_grid_from(history, result), ("series",)),
+        "uplifts": (R.uplifts_from(result), ()),
     }
-    results = R.forecasts_from(histories, run)
-    long = R._labelled_forecasts(results)
-    write_run_table(R.combined_wide_forecast_from(long, run), root, "wide_forecast", run.as_of)
-    grid = R.year_grid_from(histories, results)
-    write_run_table(grid, root, "year_grid", run.as_of, partition_by=("series",))
-    uplifts = R._labelled_uplifts(results)
-    write_run_table(uplifts, root, "uplifts", run.as_of)
-
-    def stored_rows(name: str, schema) -> DataFrame:
-        return read_run_table(spark, root, name, schema, run.as_of).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name if name != "year_grid" else "year_grid").alias("output"), "rows"
-        )
-
-    wide_schema = R.combined_wide_forecast_from(long, run).schema
-    return union_by_name(
-        [
-            stored_rows("wide_forecast", wide_schema),
-            stored_rows("year_grid", grid.schema),
-            stored_rows("uplifts", uplifts.schema),
-        ]
-    )
+    counts = []
+    for name, (df, partition_by) in outputs.items():
+        write_run_table(df, root, name, run.as_of, partition_by=partition_by)
+        stored = read_run_table(spark, root, name, df.schema, run.as_of)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
+    return union_by_name(counts)
 
 
 def history_restatement(

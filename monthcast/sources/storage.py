@@ -11,7 +11,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -43,3 +43,15 @@ def store_root(spark: SparkSession, output_dir: str | None = None) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named working folder in the shared dir, one per call."""
     return posixpath.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder and returns a DataFrame over it.
+
+    Used for small intermediate tables (one row per series and month) that
+    several branches of a plan read: the sources behind them are scanned once
+    and the lineage is cut, so a lost executor recomputes from the
+    checkpoint rather than from the event tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
