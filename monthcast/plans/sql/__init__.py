@@ -499,6 +499,159 @@ ED_COUNTS_STREAM = _with(ED_COUNTS_CTE) + (
     "SELECT month_start, department_type, attendances FROM ed_counts WHERE source = 'current'"
 )
 
+FORECAST_SPINE = _SECTIONED + f""",
+series AS (SELECT DISTINCT section, series, {_SECTION_ANCHOR} AS anchor_month FROM sh)
+SELECT x.section, x.series, CAST(d AS DATE) AS month_start, CAST(month(d) AS INTEGER) AS moy,
+       CASE WHEN d < TIMESTAMP '2025-04-01' THEN 'interim' ELSE 'forecast' END AS phase
+FROM series x,
+     LATERAL generate_series(CAST(x.anchor_month AS TIMESTAMP) + INTERVAL 1 MONTH, TIMESTAMP '2031-03-01',
+                             INTERVAL 1 MONTH) t(d)"""
+
+CHAINED_BASE = _SECTIONED + f""",
+prof AS (SELECT section, series, moy, avg(attendances) AS seasonal_mean FROM sh GROUP BY section, series, moy),
+ratio AS (
+    SELECT section, series, moy,
+           seasonal_mean / coalesce(lag(seasonal_mean) OVER (PARTITION BY section, series ORDER BY moy),
+                                    last(seasonal_mean) OVER (PARTITION BY section, series ORDER BY moy
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS ratio
+    FROM prof
+),
+anchors AS (
+    SELECT section, series, month_start AS anchor_month, attendances AS anchor_value
+    FROM sh WHERE month_start = {_SECTION_ANCHOR}
+),
+chainable AS (
+    SELECT a.* FROM anchors a
+    WHERE (SELECT count(*) FROM prof p WHERE p.section = a.section AND p.series = a.series) = 12
+),
+steps AS (
+    SELECT c.section, c.series, c.anchor_value, CAST(d AS DATE) AS month_start,
+           CASE WHEN CAST(d AS DATE) = c.anchor_month THEN 1.0 ELSE r.ratio END AS step
+    FROM chainable c,
+         LATERAL generate_series(CAST(c.anchor_month AS TIMESTAMP), TIMESTAMP '2031-03-01', INTERVAL 1 MONTH) t(d)
+    JOIN ratio r ON r.section = c.section AND r.series = c.series AND r.moy = month(d)
+)
+SELECT section, series, month_start,
+       anchor_value * exp(sum(ln(step)) OVER (PARTITION BY section, series ORDER BY month_start)) AS base
+FROM steps"""
+
+CLOSURE_WINDOW_REMOVED = _with(ALL_HISTORIES) + f"""
+SELECT 'ed' AS dataset, department_type || ' Main ED' AS series, month_start, CAST(sum(attendances) AS BIGINT) AS attendances
+FROM ed_counts
+WHERE {_KEEP_MONTH} AND department_type = '03' AND month_start BETWEEN DATE '2020-10-01' AND DATE '2023-06-01'
+GROUP BY department_type, month_start
+UNION ALL
+SELECT 'satellite', department_type || ' ' || site, month_start, CAST(sum(attendances) AS BIGINT)
+FROM sat_counts
+WHERE {_KEEP_MONTH} AND department_type IS NOT NULL AND site = 'Westcombe MIU'
+  AND month_start BETWEEN DATE '2019-08-01' AND DATE '2020-02-01'
+GROUP BY department_type, site, month_start
+UNION ALL
+SELECT 'admissions', specialty || ' ' || stay_band, month_start, CAST(sum(admissions) AS BIGINT)
+FROM adm_counts
+WHERE {_KEEP_MONTH} AND specialty IS NOT NULL AND stay_band = '1+ Day LoS' AND month_start = DATE '2024-09-01'
+GROUP BY specialty, stay_band, month_start"""
+
+SOURCE_OVERLAP_MONTHS = _with(ED_COUNTS_CTE, SATELLITE_COUNTS_CTE, AMBULANCE_COUNTS_CTE) + """,
+stacked AS (
+    SELECT 'ed' AS dataset, department_type || ' Main ED' AS series, source, month_start, attendances
+    FROM ed_counts WHERE department_type IS NOT NULL
+    UNION ALL
+    SELECT 'satellite', department_type || ' ' || site, source, month_start, attendances
+    FROM sat_counts WHERE department_type IS NOT NULL AND site IS NOT NULL
+    UNION ALL
+    SELECT 'ambulance', 'Ambulance', source, month_start, arrivals FROM amb_counts
+)
+SELECT dataset, series, month_start, CAST(count(DISTINCT source) AS INTEGER) AS sources,
+       CAST(sum(attendances) AS BIGINT) AS attendances
+FROM stacked WHERE month_start IS NOT NULL
+GROUP BY dataset, series, month_start HAVING count(DISTINCT source) >= 2"""
+
+_FOLDED_HISTORY_CTE = f"""
+adm_folded AS (
+    SELECT lower(rtrim(specialty)) AS folded, stay_band, month_start, CAST(month(month_start) AS INTEGER) AS moy,
+           CAST(sum(admissions) AS BIGINT) AS attendances
+    FROM adm_counts
+    WHERE {_KEEP_MONTH} AND specialty IS NOT NULL AND stay_band IS NOT NULL
+      AND NOT (stay_band = '1+ Day LoS' AND month_start = DATE '2024-09-01')
+    GROUP BY lower(rtrim(specialty)), stay_band, month_start
+)"""
+
+ADMISSIONS_FORECAST_FOLDED_NAMES = _with(
+    COHORT_CTE,
+    _FOLDED_HISTORY_CTE,
+    _forecast_ctes("adm_folded", ["folded", "stay_band"], ["stay_band"], _ADMISSIONS_ANCHOR),
+) + "SELECT folded, stay_band, month_start, forecast FROM f_fc"
+
+_GRID_CTES = """,
+cells AS (
+    SELECT section, CASE WHEN section = 4 THEN segment ELSE series END AS series, 'actual' AS kind, month_start,
+           attendances AS value
+    FROM sh
+    UNION ALL
+    SELECT section, CASE WHEN section = 4 THEN segment ELSE series END, 'forecast', month_start, forecast FROM f_fc
+),
+summed AS (
+    SELECT section, series, kind, month_start, CAST(sum(value) AS BIGINT) AS value
+    FROM cells GROUP BY section, series, kind, month_start
+),
+grid AS (
+    SELECT section, series, CAST(year(month_start) AS INTEGER) AS year, kind,
+""" + ",\n".join(
+    f"           max(CASE WHEN month(month_start) = {m} THEN value END) AS m{m:02d}" for m in range(1, 13)
+) + """
+    FROM summed GROUP BY section, series, year(month_start), kind
+)
+"""
+
+COMBINED_YEAR_GRID = _SECTIONED_FORECAST + _GRID_CTES + "SELECT * FROM grid"
+
+GRID_ROW_COUNTS = _SECTIONED_FORECAST + _GRID_CTES + """
+SELECT section, series, count(*) FILTER (WHERE year <= 2024) AS past_rows, count(*) FILTER (WHERE year > 2024) AS future_rows
+FROM grid GROUP BY section, series"""
+
+YEAR_ORDINAL = _SECTIONED_FORECAST + _GRID_CTES + """
+SELECT section, series, year, CAST(dense_rank() OVER (PARTITION BY section, series ORDER BY year) AS INTEGER) AS ordinal
+FROM (SELECT DISTINCT section, series, year FROM grid)"""
+
+
+def _horizon_labels() -> list[str]:
+    labels = []
+    for i in range(72):
+        y, m = divmod(3 + i, 12)
+        labels.append(f"{2025 + y}-{m + 1:02d}-01")
+    return labels
+
+
+COMBINED_WIDE_FORECAST = _SECTIONED_FORECAST + "SELECT section, series,\n" + ",\n".join(
+    f"    max(CASE WHEN month_start = DATE '{d}' THEN forecast END) AS \"{d}\"" for d in _horizon_labels()
+) + "\nFROM f_fc GROUP BY section, series"
+
+MONTHLY_FORECAST_RUN = _SECTIONED_FORECAST + _GRID_CTES + """
+SELECT 'wide_forecast' AS output, count(*) AS rows FROM (SELECT DISTINCT section, series FROM f_fc)
+UNION ALL
+SELECT 'year_grid', count(*) FROM grid
+UNION ALL
+SELECT 'uplifts', count(*) * 7 FROM f_growth"""
+
+HISTORY_RESTATEMENT = _with(
+    ED_COUNTS_CTE,
+    ED_HISTORY_CTE,
+    ED_COUNTS_CTE.replace("ed_counts AS", "ed_counts_prev AS").replace(
+        "FROM ed_attendances e LEFT JOIN date_dim c ON c.calendar_date = e.arrival_date\n",
+        "FROM ed_attendances e LEFT JOIN date_dim c ON c.calendar_date = e.arrival_date\n"
+        "    WHERE e.recorded_ts < TIMESTAMP '2024-09-15 00:00:00'\n",
+    ),
+    ED_HISTORY_CTE.replace("ed_hist AS", "ed_hist_prev AS")
+    .replace("FROM ed_counts", "FROM ed_counts_prev")
+    .replace("DATE '2024-10-01'", "DATE '2024-09-01'"),
+) + """
+SELECT coalesce(p.department_type, c.department_type) AS department_type, coalesce(p.site, c.site) AS site,
+       coalesce(p.month_start, c.month_start) AS month_start, p.attendances AS previous, c.attendances AS current,
+       p.attendances IS DISTINCT FROM c.attendances AS restated
+FROM ed_hist_prev p FULL OUTER JOIN ed_hist c
+  ON p.department_type = c.department_type AND p.site = c.site AND p.month_start = c.month_start"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every reference statement, by query name."""
@@ -542,4 +695,15 @@ def reference_sql() -> dict[str, str]:
         "year_exclusion_scenarios": YEAR_EXCLUSION_SCENARIOS,
         "forecast_backtest": FORECAST_BACKTEST,
         "ed_counts_stream": ED_COUNTS_STREAM,
+        "forecast_spine": FORECAST_SPINE,
+        "chained_base": CHAINED_BASE,
+        "closure_window_removed": CLOSURE_WINDOW_REMOVED,
+        "source_overlap_months": SOURCE_OVERLAP_MONTHS,
+        "admissions_forecast_folded_names": ADMISSIONS_FORECAST_FOLDED_NAMES,
+        "combined_year_grid": COMBINED_YEAR_GRID,
+        "grid_row_counts": GRID_ROW_COUNTS,
+        "year_ordinal": YEAR_ORDINAL,
+        "combined_wide_forecast": COMBINED_WIDE_FORECAST,
+        "monthly_forecast_run": MONTHLY_FORECAST_RUN,
+        "history_restatement": HISTORY_RESTATEMENT,
     }

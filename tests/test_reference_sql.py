@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
-from monthcast.plans import backtest, datasets, quality, report
+from monthcast.plans import backtest, datasets, quality, report, run
 from monthcast.plans.sql import reference_sql
 
 from .conftest import assert_same_rows, data_dir, duck_for
@@ -50,6 +51,17 @@ QUERIES = {
     "admissions_cohort_funnel": quality.admissions_cohort_funnel,
     "year_exclusion_scenarios": backtest.year_exclusion_scenarios,
     "forecast_backtest": backtest.forecast_backtest,
+    "forecast_spine": report.forecast_spine,
+    "chained_base": report.chained_base,
+    "closure_window_removed": quality.closure_window_removed,
+    "source_overlap_months": quality.source_overlap_months,
+    "admissions_forecast_folded_names": datasets.admissions_forecast_folded_names,
+    "combined_year_grid": report.combined_year_grid,
+    "grid_row_counts": report.grid_row_counts,
+    "year_ordinal": report.year_ordinal,
+    "combined_wide_forecast": report.combined_wide_forecast,
+    "monthly_forecast_run": lambda s, d: run.monthly_forecast_run(s, d, output_dir=tempfile.mkdtemp(prefix="run-")),
+    "history_restatement": lambda s, d: run.history_restatement(s, d, output_dir=tempfile.mkdtemp(prefix="restate-")),
 }
 
 FOLDERS = ["sf0.01", "odd"]
