@@ -25,7 +25,7 @@ from monthcast.operators.history import (
 )
 from monthcast.plans import config as C
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
-from monthcast.sources.tables import Tables
+from monthcast.sources.tables import Tables, open_tables
 
 
 def calendar(t: Tables) -> DataFrame:
@@ -56,7 +56,7 @@ def ed_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
     ``legacy`` is the legacy system from 2011-01 to 2017-11 (by its
     year-month text) at the main campus, dated by arrival time, all type 01.
     """
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     current = ed_current_rows(t, run).select(
         F.lit("current").alias("source"),
         F.col("department_type"),
@@ -105,7 +105,7 @@ def satellite_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRu
     Site codes are decoded by exact comparison; any other code gives a NULL
     site, which the history later drops.
     """
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     utc = t.utc_attendances.select(
         F.lit("utc").alias("source"),
         F.col("department_type"),
@@ -156,7 +156,7 @@ def ambulance_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRu
     dated by arrival date; ``legacy`` rows are arrival mode 1 at the main
     campus from 2011-01 to 2022-06. Both are kept where they overlap.
     """
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     current = (
         ed_current_rows(t, run)
         .filter(F.col("ambulance_arrival_ts") > timestamp_literal(C.AMBULANCE_CURRENT_AFTER))
@@ -231,7 +231,7 @@ def admissions_cohort(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
     One row per kept episode row (repeats kept) with its admission month
     (through the calendar), specialty name, national specialty and stay band.
     """
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     kept = episodes_with_specialty(t)
     for _, rule in cohort_rules():
         kept = kept.filter(rule)

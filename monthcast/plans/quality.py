@@ -15,7 +15,7 @@ from monthcast.operators.history import MONTH, decode_codes, union_by_name, wind
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
-from monthcast.sources.tables import Tables
+from monthcast.sources.tables import Tables, open_tables
 
 
 def event_dates(t: Tables) -> dict[str, Column]:
@@ -32,7 +32,7 @@ def event_dates(t: Tables) -> dict[str, Column]:
 
 def calendar_unmatched_events(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Per event table: all rows, rows with a NULL date, and dated rows the calendar lacks."""
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     cal = t.date_dim.select(F.col("calendar_date").alias("_cal_date"))
     parts = []
     for name, dt in event_dates(t).items():
@@ -49,7 +49,7 @@ def calendar_unmatched_events(spark: SparkSession, base_dir: str, run: PlanningR
 
 def rows_after_cutoff(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Per event table: rows dated in the incomplete run month, and rows dated after it."""
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     this_month = first_of_month(run.as_of)
     next_month = add_months(this_month, 1)
     parts = []
@@ -76,7 +76,7 @@ def duplicate_event_rows(spark: SparkSession, base_dir: str, run: PlanningRun =
     copies map-side, so however many copies one row has, each task ships it
     once.
     """
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     parts = []
     for name in event_dates(t):
         df = t[name]
@@ -97,7 +97,7 @@ def duplicate_event_rows(spark: SparkSession, base_dir: str, run: PlanningRun =
 
 def unmapped_site_codes(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Raw minor-injury site codes that decode to no site, with the rows they lose."""
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     miu = t.miu_attendances.select(
         F.lit("miu").alias("source"), "site_code", decode_codes("site_code", C.MIU_SITE_CODES).alias("_site")
     )
@@ -116,7 +116,7 @@ def unmapped_site_codes(spark: SparkSession, base_dir: str, run: PlanningRun = D
 
 def unmapped_specialties(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Local specialty codes with no national specialty, so their admissions never count."""
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     per_code = t.inpatient_episodes.groupBy("local_specialty").agg(F.count(F.lit(1)).alias("rows"))
     spec = t.specialty_map.select("local_specialty", "national_specialty", F.lit(True).alias("_mapped"))
     joined = per_code.join(spec, "local_specialty", "left")
@@ -129,7 +129,7 @@ def unmapped_specialties(spark: SparkSession, base_dir: str, run: PlanningRun =
 
 def specialty_name_variants(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Specialty names that differ only in case or trailing spaces (separate series)."""
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     per_name = (
         t.inpatient_episodes.filter(F.col("specialty").isNotNull())
         .groupBy("specialty")
@@ -142,7 +142,7 @@ def specialty_name_variants(spark: SparkSession, base_dir: str, run: PlanningRun
 
 def legacy_month_text_mismatch(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Legacy ED rows whose year-month text (used to select) disagrees with their arrival time."""
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     ts_month = F.date_format("arrival_ts", "yyyyMM")
     return (
         t.ed_legacy_attendances.filter(
@@ -227,7 +227,7 @@ def admissions_cohort_funnel(spark: SparkSession, base_dir: str, run: PlanningRu
     All steps are counted in one pass: each row carries the running AND of
     the rules, and one aggregate counts the rows still true at every step.
     """
-    t = Tables(spark, base_dir)
+    t = open_tables(spark, base_dir)
     rules = D.cohort_rules()
     counts = [F.count(F.lit(1)).alias("s0")]
     kept = F.lit(True)

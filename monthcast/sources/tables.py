@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthcast.sources.schemas import SCHEMAS
@@ -34,19 +35,69 @@ def read_table(
 
 
 class Tables:
-    """Lazy accessor for the extracts of one folder, e.g. ``Tables(spark, d).ed_attendances``."""
+    """Lazy accessor for the extracts of one folder, e.g. ``Tables(spark, d).ed_attendances``.
+
+    Plans take either a folder path or any object with this interface (such
+    as :class:`JdbcTables`) as their source.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
 
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.base_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        return self.read(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return self.read(name)
+
+
+class JdbcTables(Tables):
+    """The same extracts read from a database over JDBC.
+
+    Each table is read with its declared column names and types (columns are
+    cast after the read, so a database type such as ``VARCHAR`` or
+    ``INTEGER`` arrives as the declared Spark type). ``partitioning`` maps a
+    table name to ``(column, lower, upper, partitions)`` for parallel range
+    reads of large tables; filters and column pruning are pushed into the
+    generated queries by the JDBC source.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        partitioning: dict[str, tuple[str, int, int, int]] | None = None,
+        table_names: dict[str, str] | None = None,
+    ):
+        super().__init__(spark, url)
+        self.url = url
+        self.properties = dict(properties or {})
+        self.partitioning = dict(partitioning or {})
+        self.table_names = dict(table_names or {})
+
+    def read(self, name: str) -> DataFrame:
+        kw = {}
+        if name in self.partitioning:
+            col, lo, hi, n = self.partitioning[name]
+            kw = {"partition_column": col, "lower_bound": lo, "upper_bound": hi, "num_partitions": n}
+        df = read_jdbc(self.spark, self.url, self.table_names.get(name, name), properties=self.properties, **kw)
+        declared = SCHEMAS.get(name)
+        if declared is None:
+            return df
+        by_lower = {c.lower(): c for c in df.columns}
+        return df.select([F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """A table source from a folder path, or the given source unchanged."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
 
 
 def read_jdbc(

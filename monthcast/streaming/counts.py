@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.operators.history import MONTH, attach_month, count_by_month
 from monthcast.sources.schemas import ED_ATTENDANCES
-from monthcast.sources.tables import read_table
+from monthcast.sources.tables import Tables, open_tables
 
 
 def _upsert_batch(store_dir: str, keys: Sequence[str], value_name: str):
@@ -89,7 +89,7 @@ def read_count_store(
 def ed_counts_from_feed(
     spark: SparkSession,
     feed_dir: str,
-    base_dir: str,
+    base_dir: str | Tables,
     work_dir: str,
 ) -> DataFrame:
     """Brings the main-ED monthly counts up to date with the feed and returns the current totals.
@@ -99,7 +99,7 @@ def ed_counts_from_feed(
     stream's checkpoint and the count store between runs. Each call
     processes the files that arrived since the previous one.
     """
-    calendar = read_table(spark, base_dir, "date_dim").select("calendar_date", MONTH)
+    calendar = open_tables(spark, base_dir).date_dim.select("calendar_date", MONTH)
     store = posixpath.join(work_dir, "store")
     query = start_monthly_counts(
         spark,
