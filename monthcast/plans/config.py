@@ -56,6 +56,18 @@ EXCLUDED_UNIT_FLAGS = ("L", "O")
 FIRST_EPISODE_FLAG = "Y"
 ADMISSIONS_AFTER = "2013-03-31 23:59:59"
 
+# Identity column of each event table. The extracts promise that rows with
+# equal identity are exact copies, so distinct rows can be counted on this
+# one column instead of shuffling whole rows (free-text notes included).
+ROW_IDENTITY = {
+    "ed_attendances": "attendance_id",
+    "ed_legacy_attendances": "legacy_id",
+    "utc_attendances": "attendance_id",
+    "miu_attendances": "attendance_id",
+    "miu_legacy_attendances": "record_id",
+    "inpatient_episodes": "episode_id",
+}
+
 # Source windows of the legacy systems (inclusive, as text or dates).
 ED_LEGACY_MONTHS = ("201101", "201711")
 ED_LEGACY_CAMPUS = "MH"

@@ -6,6 +6,8 @@ aggregate per task and a small shuffle of partial results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,29 +70,39 @@ def rows_after_cutoff(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
     return union_by_name(parts)
 
 
-def duplicate_event_rows(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
-    """Per event table: rows, distinct rows over all columns (NULLs equal) and the repeats.
+def count_repeats(df: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+    """One row: ``rows``, ``distinct_rows`` (NULLs equal) and ``repeated = rows - distinct_rows``.
 
-    One grouping over all columns gives both numbers: the groups are the
-    distinct rows and their sizes add up to all rows. The grouping combines
-    copies map-side, so however many copies one row has, each task ships it
-    once.
+    One grouping gives both numbers: the groups are the distinct rows and
+    their sizes add up to all rows. The grouping combines copies map-side, so
+    however many copies one row has, each task ships it once. ``identity``
+    names columns that determine a whole row (a row id under which rows are
+    copies); grouping on them alone gives the same count and shuffles only
+    the id.
+    """
+    group = list(identity) if identity else df.columns
+    per_row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"))
+    total = F.coalesce(F.sum("_copies").cast("long"), F.lit(0))
+    return per_row.agg(total.alias("rows"), F.count(F.lit(1)).alias("distinct_rows")).withColumn(
+        "repeated", F.col("rows") - F.col("distinct_rows")
+    )
+
+
+def duplicate_event_rows(
+    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, trust_identity: bool = True
+) -> DataFrame:
+    """Per event table: rows, distinct rows over all columns and the repeats.
+
+    With ``trust_identity`` (the default) distinct rows are counted on each
+    table's identity column, which the extracts promise determines the whole
+    row; otherwise on all columns.
     """
     t = open_tables(spark, base_dir)
     parts = []
     for name in event_dates(t):
-        df = t[name]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        identity = [C.ROW_IDENTITY[name]] if trust_identity else None
         parts.append(
-            per_row.agg(
-                F.sum("_copies").cast("long").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.coalesce("rows", F.lit(0)).alias("rows"),
-                "distinct_rows",
-                (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("repeated"),
-            )
+            count_repeats(t[name], identity).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "repeated")
         )
     return union_by_name(parts)
 

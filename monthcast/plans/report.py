@@ -69,7 +69,11 @@ def sectioned_history(
             _sectioned(adm, ADMISSIONS, adm_label, F.col("stay_band")),
         ]
     )
-    return materialize(stacked) if materialized else stacked
+    if not materialized:
+        return stacked
+    # Clustered by series before the checkpoint: the profile, the windows over
+    # each series and the grid all group by (section, series, ...) and reuse it.
+    return materialize(stacked.repartition(*SERIES_KEYS))
 
 
 def section_anchor_month(run: PlanningRun = DEFAULT_RUN) -> Column:

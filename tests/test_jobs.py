@@ -121,3 +121,11 @@ def test_horizon_months_follow_the_parameter(spark, sf001):
         date(2025, 5, 1),
         date(2025, 6, 1),
     }
+
+
+def test_repeats_on_identity_equal_repeats_on_all_columns(spark, sf001):
+    from monthcast.plans import quality
+
+    by_id = sorted(quality.duplicate_event_rows(spark, sf001).collect())
+    by_row = sorted(quality.duplicate_event_rows(spark, sf001, trust_identity=False).collect())
+    assert by_id == by_row
