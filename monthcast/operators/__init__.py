@@ -20,9 +20,12 @@ from monthcast.operators.history import (
     exclude_windows,
     exclude_years,
     filter_complete_months,
+    latest_month,
+    sort_series,
     tag_constant,
     tidy_history,
     union_by_name,
+    upsert_rows,
     window_matches,
 )
 from monthcast.operators.reshape import (
@@ -56,6 +59,7 @@ __all__ = [
     "forecast_demand",
     "forecast_spine",
     "grid_row_counts",
+    "latest_month",
     "mean_growth",
     "month_spine",
     "pivot_forecast_wide",
@@ -65,9 +69,11 @@ __all__ = [
     "series_anchor",
     "series_catalogue",
     "series_coverage",
+    "sort_series",
     "tag_constant",
     "tidy_history",
     "union_by_name",
+    "upsert_rows",
     "window_matches",
     "year_ordinal",
     "yoy_growth",

@@ -39,9 +39,16 @@ def conform_columns(
     return df
 
 
-def decode_codes(code: str | Column, mapping: Mapping[str, str]) -> Column:
-    """Maps codes to labels by exact comparison; any other value (or NULL) gives NULL."""
+def decode_codes(code: str | Column, mapping: Mapping[str, str], collation: str | None = None) -> Column:
+    """Maps codes to labels; any other value (or NULL) gives NULL.
+
+    Codes are compared exactly, as stored. With a ``collation`` such as
+    ``'UTF8_LCASE_RTRIM'`` the comparison ignores what that collation
+    ignores (case and trailing spaces), for sources that key codes by hand.
+    """
     col = F.col(code) if isinstance(code, str) else code
+    if collation:
+        col = F.collate(col, collation)
     expr = None
     for raw, label in mapping.items():
         expr = F.when(col == F.lit(raw), F.lit(label)) if expr is None else expr.when(col == F.lit(raw), F.lit(label))
@@ -197,6 +204,19 @@ def tidy_history(
     return exclude_windows(hist, windows)
 
 
+def latest_month(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's last month present and the month after it (where its interim would start)."""
+    return history.groupBy(*keys).agg(F.max(MONTH).alias("last_month")).withColumn(
+        "next_month", F.add_months("last_month", 1)
+    )
+
+
+def sort_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Orders a final output by its series keys and month, for people reading it."""
+    order = [*keys, MONTH] if MONTH in df.columns else list(keys)
+    return df.orderBy(*order)
+
+
 def upsert_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``incoming`` replace stored rows with the same keys; other stored rows stay.
 
