@@ -14,6 +14,7 @@ from monthcast.operators.history import MONTH
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.sources.storage import materialize
 
 
 def abs_pct_error(forecast: str = "forecast", actual: str = "actual"):
@@ -34,7 +35,8 @@ def forecast_backtest(
     cut off); the actuals come from the current run's history.
     """
     past = run.with_(as_of=backtest_as_of, horizon=backtest_horizon)
-    fc = forecast_demand(D.ed_history(spark, base_dir, past), D.ED_KEYS, past.as_of, past.horizon).forecast
+    history = materialize(D.ed_history(spark, base_dir, past))
+    fc = forecast_demand(history, D.ED_KEYS, past.as_of, past.horizon).forecast
     actual = D.ed_history(spark, base_dir, run).select(*D.ED_KEYS, MONTH, F.col("attendances").alias("actual"))
     return fc.join(actual, [*D.ED_KEYS, MONTH], "left").select(
         *D.ED_KEYS, MONTH, "forecast", "actual", abs_pct_error().alias("abs_pct_error")

@@ -25,6 +25,7 @@ from monthcast.operators.history import (
 )
 from monthcast.plans import config as C
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.sources.storage import materialize
 from monthcast.sources.tables import Tables, open_tables
 
 
@@ -329,16 +330,21 @@ def admissions_forecast_from(
     )
 
 
+# The forecasts below checkpoint the clean history first: it is small (one
+# row per series and month) and feeds both the seasonal profile and the
+# growth estimate, so the event tables behind it are scanned once.
+
+
 def ed_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
-    return ed_forecast_from(ed_history(spark, base_dir, run), run)
+    return ed_forecast_from(materialize(ed_history(spark, base_dir, run)), run)
 
 
 def satellite_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
-    return satellite_forecast_from(satellite_history(spark, base_dir, run), run)
+    return satellite_forecast_from(materialize(satellite_history(spark, base_dir, run)), run)
 
 
 def ambulance_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
-    return ambulance_forecast_from(ambulance_history(spark, base_dir, run), run)
+    return ambulance_forecast_from(materialize(ambulance_history(spark, base_dir, run)), run)
 
 
 def admissions_forecast(
@@ -349,7 +355,8 @@ def admissions_forecast(
     fold_names: bool = False,
 ) -> ForecastResult:
     name = "folded" if fold_names else "specialty"
-    return admissions_forecast_from(admissions_history(spark, base_dir, run, fold_names=fold_names), run, pooled, name)
+    history = materialize(admissions_history(spark, base_dir, run, fold_names=fold_names))
+    return admissions_forecast_from(history, run, pooled, name)
 
 
 def admissions_forecast_own_growth(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
