@@ -19,6 +19,9 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
       (series x month) stages produce, and splits skewed ones.
     * A session time zone of UTC: all event times are zone-free, so nothing
       should depend on the machine's zone.
+    * Large scan splits: event scans feed a partial aggregate whose state is
+      one row per (month, key), so a task's memory does not grow with its
+      split; bigger splits mean fewer tasks to schedule over a large table.
     """
     return {
         "spark.sql.ansi.enabled": "true",
@@ -27,6 +30,7 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.files.maxPartitionBytes": "512m",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
 
