@@ -18,7 +18,12 @@ def _configured_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext handle (Spark Connect) only
+        # know the setting through the conf read above.
+        return None
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,7 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = _configured_dir(spark)
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
         )
