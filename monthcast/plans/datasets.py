@@ -186,6 +186,76 @@ def ambulance_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
     )
 
 
+def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Main ED attendances and ambulance arrivals counted in one pass over each ED system.
+
+    Columns ``source, month_start, department_type, attendances, arrivals``.
+    ``attendances`` counts the rows :func:`ed_monthly_counts` counts and
+    ``arrivals`` those :func:`ambulance_monthly_counts` counts; the legacy scan
+    reads the union of both source windows once instead of twice.
+    """
+    t = open_tables(spark, base_dir)
+    after = timestamp_literal(C.AMBULANCE_CURRENT_AFTER)
+    current = ed_current_rows(t, run).select(
+        F.lit("current").alias("source"),
+        F.col("department_type"),
+        F.col("arrival_date").alias("_date"),
+        F.lit(True).alias("_ed"),
+        F.coalesce(F.col("ambulance_arrival_ts") > after, F.lit(False)).alias("_amb"),
+    )
+    ed_lo, ed_hi = C.ED_LEGACY_MONTHS
+    amb_lo, amb_hi = C.AMBULANCE_LEGACY_MONTHS
+    ym = F.col("arrival_year_month")
+    legacy = t.ed_legacy_attendances.filter(
+        (ym.between(min(ed_lo, amb_lo), max(ed_hi, amb_hi))) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
+    ).select(
+        F.lit("legacy").alias("source"),
+        F.lit(C.ED_LEGACY_TYPE).alias("department_type"),
+        event_date("arrival_ts").alias("_date"),
+        ym.between(ed_lo, ed_hi).alias("_ed"),
+        (ym.between(amb_lo, amb_hi) & (F.col("arrival_mode") == C.AMBULANCE_LEGACY_MODE)).alias("_amb"),
+    )
+    dated = attach_month(current.unionByName(legacy), F.col("_date"), calendar(t))
+    return dated.groupBy("source", "month_start", "department_type").agg(
+        F.count_if("_ed").alias("attendances"), F.count_if("_amb").alias("arrivals")
+    )
+
+
+def main_ed_and_ambulance_histories(
+    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN
+) -> tuple[DataFrame, DataFrame]:
+    """The clean main-ED and ambulance histories from one shared count of the ED systems.
+
+    The shared count (sources x months x types) is checkpointed: the two
+    histories filter it differently, and those filters would otherwise be
+    pushed into two separate scans of the ED systems.
+    """
+    both = materialize(main_ed_and_ambulance_counts(spark, base_dir, run))
+    ed_counts = both.filter(F.col("attendances") > 0).select("source", "month_start", "department_type", "attendances")
+    amb_counts = (
+        both.groupBy("source", "month_start")
+        .agg(F.sum("arrivals").alias("arrivals"))
+        .filter(F.col("arrivals") > 0)
+    )
+    ed = tidy_history(
+        ed_counts,
+        ["department_type"],
+        run.as_of,
+        exclude_year_list=run.exclude_years,
+        windows=run.ed_windows,
+        constants={"site": C.MAIN_ED_SITE},
+    )
+    amb = tidy_history(
+        amb_counts,
+        [],
+        run.as_of,
+        value_col="arrivals",
+        exclude_year_list=run.exclude_years,
+        constants={"series": C.AMBULANCE_SERIES},
+    )
+    return ed, amb
+
+
 # ---------------------------------------------------------------- admissions
 
 

@@ -54,9 +54,8 @@ def sectioned_history(
     grid), so by default it is computed once and checkpointed; it holds one
     row per series and month, however many events lie behind it.
     """
-    ed = D.ed_history(spark, base_dir, run)
+    ed, amb = D.main_ed_and_ambulance_histories(spark, base_dir, run)
     sat = D.satellite_history(spark, base_dir, run)
-    amb = D.ambulance_history(spark, base_dir, run)
     adm = D.admissions_history(spark, base_dir, run)
     ed_label = series_label("department_type", "site")
     sat_label = series_label("department_type", "site")

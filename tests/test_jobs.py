@@ -129,3 +129,9 @@ def test_repeats_on_identity_equal_repeats_on_all_columns(spark, sf001):
     by_id = sorted(quality.duplicate_event_rows(spark, sf001).collect())
     by_row = sorted(quality.duplicate_event_rows(spark, sf001, trust_identity=False).collect())
     assert by_id == by_row
+
+
+def test_shared_ed_count_gives_the_same_histories(spark, sf001):
+    ed, amb = datasets.main_ed_and_ambulance_histories(spark, sf001)
+    assert sorted(ed.collect()) == sorted(datasets.ed_history(spark, sf001).collect())
+    assert sorted(amb.collect()) == sorted(datasets.ambulance_history(spark, sf001).collect())
