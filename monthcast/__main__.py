@@ -29,6 +29,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs the chosen job."""
     parser = argparse.ArgumentParser(prog="monthcast")
     sub = parser.add_subparsers(dest="command", required=True)
 

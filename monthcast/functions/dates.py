@@ -68,6 +68,7 @@ def timestamp_literal(text: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def first_of_month(d: date) -> date:
+    """The first day of the month of ``d``."""
     return d.replace(day=1)
 
 

@@ -374,14 +374,17 @@ ADMISSIONS_KEYS = ["specialty", "stay_band"]
 
 
 def ed_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+    """The main-ED forecast rule (per department type, growth per series) on a given history."""
     return forecast_demand(history, ED_KEYS, run.as_of, run.horizon)
 
 
 def satellite_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+    """The satellite-site forecast rule (per type and site, growth per series) on a given history."""
     return forecast_demand(history, SATELLITE_KEYS, run.as_of, run.horizon)
 
 
 def ambulance_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+    """The ambulance forecast rule (one series) on a given history."""
     return forecast_demand(history, AMBULANCE_KEYS, run.as_of, run.horizon)
 
 
@@ -406,14 +409,17 @@ def admissions_forecast_from(
 
 
 def ed_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+    """Main-ED attendances per department type over the horizon, from both ED systems."""
     return ed_forecast_from(materialize(ed_history(spark, base_dir, run)), run)
 
 
 def satellite_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+    """Satellite-site attendances per department type and site over the horizon, from three sources."""
     return satellite_forecast_from(materialize(satellite_history(spark, base_dir, run)), run)
 
 
 def ambulance_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+    """Ambulance arrivals at the main ED over the horizon, from both ED systems."""
     return ambulance_forecast_from(materialize(ambulance_history(spark, base_dir, run)), run)
 
 
@@ -424,6 +430,7 @@ def admissions_forecast(
     pooled: bool = True,
     fold_names: bool = False,
 ) -> ForecastResult:
+    """Non-elective admissions per specialty (or folded name) and stay band over the horizon."""
     name = "folded" if fold_names else "specialty"
     history = materialize(admissions_history(spark, base_dir, run, fold_names=fold_names))
     return admissions_forecast_from(history, run, pooled, name)

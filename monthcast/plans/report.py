@@ -104,31 +104,38 @@ def sectioned_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN,
 
 
 def series_catalogue(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Every series of the four histories with its first and last month, month count and total."""
     return _series_catalogue(sectioned_history(spark, base_dir, run), SERIES_KEYS)
 
 
 def seasonal_profile(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each series' mean per month of year and its ratio to the previous present month's mean."""
     return _seasonal_profile(sectioned_history(spark, base_dir, run), SERIES_KEYS)
 
 
 def series_anchors(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each series' starting actual: its value in its anchor month (no row when it has none)."""
     return series_anchor(sectioned_history(spark, base_dir, run), SERIES_KEYS, section_anchor_month(run))
 
 
 def series_coverage(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Distinct months of year per series, and whether the seasonal chain can be used."""
     return _series_coverage(sectioned_history(spark, base_dir, run), SERIES_KEYS)
 
 
 def annualised_segment_totals(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each growth segment's yearly totals scaled to twelve months by its rows present."""
     return annualised_totals(sectioned_history(spark, base_dir, run), SEGMENT_KEYS)
 
 
 def segment_yoy_growth(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each segment's annualised total over that of its previous year present (gaps count as one step)."""
     annual = annualised_totals(sectioned_history(spark, base_dir, run), SEGMENT_KEYS)
     return yoy_growth(annual, SEGMENT_KEYS).select(*SEGMENT_KEYS, "year", F.col("previous_year").cast("int"), "ratio")
 
 
 def segment_mean_growth(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each segment's growth factor: the mean of its year-on-year ratios, with its number of years."""
     return mean_growth(sectioned_history(spark, base_dir, run), SEGMENT_KEYS)
 
 
@@ -144,18 +151,22 @@ def forecast_spine(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAUL
 
 
 def chained_base(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each chainable series projected month by month from its anchor by successive seasonal ratios."""
     return _chained_base(sectioned_history(spark, base_dir, run), SERIES_KEYS, section_anchor_month(run), run.horizon)
 
 
 def horizon_base(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each series' base per horizon month before growth, and whether it was chained or averaged."""
     return sectioned_forecast(spark, base_dir, run).base
 
 
 def mean_base_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Every series forecast from its seasonal means alone, ignoring anchors, with the same growth."""
     return sectioned_forecast(spark, base_dir, run, chain=False).forecast.select(*SERIES_KEYS, MONTH, "forecast")
 
 
 def forecast_diagnostics(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Per series: anchor present, months of year, method, growth and forecast rows (NULL ones counted)."""
     return sectioned_forecast(spark, base_dir, run).diagnostics
 
 
@@ -163,10 +174,12 @@ def forecast_diagnostics(spark: SparkSession, base_dir: str, run: PlanningRun =
 
 
 def long_forecast_from(result: ForecastResult) -> DataFrame:
+    """The forecast rows of a sectioned result: ``section, series, month_start, forecast``."""
     return result.forecast.select(*SERIES_KEYS, MONTH, "forecast")
 
 
 def uplifts_from(result: ForecastResult) -> DataFrame:
+    """The uplift rows of a sectioned result: ``section, segment, year, growth, uplift``."""
     return result.uplifts.select(*SEGMENT_KEYS, F.col("year").cast("int"), "growth", "uplift")
 
 
@@ -191,6 +204,7 @@ def combined_wide_forecast_from(long: DataFrame, run: PlanningRun = DEFAULT_RUN)
 
 
 def combined_wide_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """The four forecasts with one row per section and series and one column per horizon month."""
     return combined_wide_forecast_from(combined_long_forecast(spark, base_dir, run), run)
 
 
@@ -200,6 +214,7 @@ def band_forecast_from(admissions: ForecastResult) -> DataFrame:
 
 
 def admissions_band_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """The specialty-level admissions forecast summed per stay band and month."""
     return band_forecast_from(D.admissions_forecast(spark, base_dir, run))
 
 
@@ -226,13 +241,16 @@ def year_grid_from(history: DataFrame, result: ForecastResult) -> DataFrame:
 
 
 def combined_year_grid(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """History and forecast per series and year, one column per month of year (admissions by band)."""
     history = sectioned_history(spark, base_dir, run)
     return year_grid_from(history, sectioned_forecast_from(history, run))
 
 
 def grid_row_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each report series' grid rows up to and after the run year (both kinds)."""
     return _grid_row_counts(combined_year_grid(spark, base_dir, run), SERIES_KEYS, run.as_of.year)
 
 
 def year_ordinal(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Each report series' distinct years numbered in order for charting."""
     return _year_ordinal(combined_year_grid(spark, base_dir, run), SERIES_KEYS)

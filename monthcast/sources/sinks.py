@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 
 def run_path(root: str, name: str, run_date: date) -> str:
+    """The folder of output ``name`` for one run date."""
     return posixpath.join(root, name, f"run_date={run_date.isoformat()}")
 
 
