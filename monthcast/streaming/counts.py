@@ -18,6 +18,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,7 +82,11 @@ def read_count_store(
         + [T.StructField(k, t) for k, t in zip(keys, key_types, strict=True)]
         + [T.StructField(value_name, T.LongType()), T.StructField("batch_id", T.LongType())]
     )
-    log = spark.read.schema(schema).parquet(store_dir)
+    try:
+        log = spark.read.schema(schema).parquet(store_dir)
+    except AnalysisException:
+        # No micro-batch has produced counts yet: the store is empty.
+        log = spark.createDataFrame([], schema)
     latest = log.groupBy(MONTH, *keys).agg(F.max_by(value_name, "batch_id").alias(value_name))
     return latest.select(MONTH, *keys, value_name)
 

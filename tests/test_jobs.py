@@ -135,3 +135,33 @@ def test_shared_ed_count_gives_the_same_histories(spark, sf001):
     ed, amb = datasets.main_ed_and_ambulance_histories(spark, sf001)
     assert sorted(ed.collect()) == sorted(datasets.ed_history(spark, sf001).collect())
     assert sorted(amb.collect()) == sorted(datasets.ambulance_history(spark, sf001).collect())
+
+
+def test_rolling_origins_equal_one_forecast_per_origin(spark, sf001):
+    """The many-origin plan gives, for each origin, the forecast made from that origin alone."""
+    from monthcast.functions import add_months
+    from monthcast.operators import forecast_demand
+    from monthcast.plans.backtest import rolling_origin_errors
+
+    origins = [date(2019, 6, 1), date(2023, 1, 1)]
+    errors = rolling_origin_errors(spark, sf001, origins=origins, lead_months=12)
+    mature = DEFAULT_RUN.with_(admissions_immature_month=None, admissions_one_plus_anchor=None)
+    history = report.sectioned_history(spark, sf001, mature)
+    for origin in origins:
+        alone = forecast_demand(
+            history.filter(F.col("month_start") < F.lit(origin)),
+            report.SERIES_KEYS,
+            origin,
+            Horizon(origin, add_months(origin, 11)),
+            growth_keys=report.SEGMENT_KEYS,
+            anchor_month=add_months(origin, -1),
+        ).forecast.select(*report.SERIES_KEYS, "month_start", "forecast")
+        many = errors.filter(F.col("origin") == F.lit(origin)).select(*report.SERIES_KEYS, "month_start", "forecast")
+        assert sorted(many.collect(), key=key) == sorted(alone.collect(), key=key)
+        assert many.count() > 0
+
+
+def test_stream_over_an_empty_feed_gives_no_counts(spark, sf001, tmp_path):
+    feed = str(tmp_path / "feed")
+    read_table(spark, sf001, "ed_attendances").limit(0).write.parquet(feed)
+    assert ed_counts_from_feed(spark, feed, sf001, str(tmp_path / "work")).count() == 0
