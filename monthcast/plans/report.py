@@ -27,6 +27,7 @@ from monthcast.plans import config as C
 from monthcast.plans import datasets as D
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
 from monthcast.sources.storage import materialize
+from monthcast.sources.tables import open_tables
 
 SERIES_KEYS = ["section", "series"]
 SEGMENT_KEYS = ["section", "segment"]
@@ -254,3 +255,29 @@ def grid_row_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAU
 def year_ordinal(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Each report series' distinct years numbered in order for charting."""
     return _year_ordinal(combined_year_grid(spark, base_dir, run), SERIES_KEYS)
+
+
+def financial_year_totals(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """Actual and forecast totals per series and financial year (April to March).
+
+    The horizon runs April to March, the planning year, so this is the unit
+    in which the forecast is read. Each month is labelled with the calendar's
+    financial year. ``months`` counts the months present, ``total`` sums their
+    values (NULL forecasts ignored) and ``null_months`` counts NULL forecasts.
+    Admissions are at specialty level, as in the long forecast.
+    """
+    history = sectioned_history(spark, base_dir, run)
+    result = sectioned_forecast_from(history, run)
+    values = history.select(*SERIES_KEYS, MONTH, F.lit("actual").alias("kind"), F.col("attendances").alias("value")).unionByName(
+        result.forecast.select(*SERIES_KEYS, MONTH, F.lit("forecast").alias("kind"), F.col("forecast").alias("value"))
+    )
+    fy = open_tables(spark, base_dir).date_dim.select(F.col("calendar_date").alias(MONTH), "financial_year")
+    return (
+        values.join(fy, MONTH, "left")
+        .groupBy(*SERIES_KEYS, "kind", "financial_year")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.sum("value").cast("long").alias("total"),
+            F.count_if(F.col("value").isNull()).alias("null_months"),
+        )
+    )

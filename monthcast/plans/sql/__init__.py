@@ -652,6 +652,17 @@ SELECT coalesce(p.department_type, c.department_type) AS department_type, coales
 FROM ed_hist_prev p FULL OUTER JOIN ed_hist c
   ON p.department_type = c.department_type AND p.site = c.site AND p.month_start = c.month_start"""
 
+FINANCIAL_YEAR_TOTALS = _SECTIONED_FORECAST + """,
+vals AS (
+    SELECT section, series, month_start, 'actual' AS kind, attendances AS value FROM sh
+    UNION ALL
+    SELECT section, series, month_start, 'forecast', forecast FROM f_fc
+)
+SELECT v.section, v.series, v.kind, d.financial_year, count(*) AS months, CAST(sum(v.value) AS BIGINT) AS total,
+       count(*) FILTER (WHERE v.value IS NULL) AS null_months
+FROM vals v LEFT JOIN date_dim d ON d.calendar_date = v.month_start
+GROUP BY v.section, v.series, v.kind, d.financial_year"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every reference statement, by query name."""
@@ -706,4 +717,5 @@ def reference_sql() -> dict[str, str]:
         "combined_wide_forecast": COMBINED_WIDE_FORECAST,
         "monthly_forecast_run": MONTHLY_FORECAST_RUN,
         "history_restatement": HISTORY_RESTATEMENT,
+        "financial_year_totals": FINANCIAL_YEAR_TOTALS,
     }
