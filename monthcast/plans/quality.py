@@ -252,3 +252,46 @@ def admissions_cohort_funnel(spark: SparkSession, base_dir: str, run: PlanningRu
     return one_row.selectExpr(f"stack({len(labels)}, {stack}) as (step, rule, rows)").select(
         F.col("step").cast("int"), "rule", F.col("rows").cast("long")
     )
+
+
+# Lag buckets, in whole days from arrival to recording: (first day, last day).
+RECORDING_LAG_BUCKETS = ((0, 0), (1, 1), (2, 7), (8, 30), (31, 60), (61, 120), (121, None))
+
+
+def recording_lag_profile(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+    """How long current-system ED rows take to reach the warehouse, per department type.
+
+    The lag is whole days from arrival date to recording. Per type and lag
+    bucket: ``rows`` and ``cumulative_share``, the share of the type's dated
+    rows recorded within the bucket's last day. It shows how much of the
+    latest months is still missing at a run date, which is why the most
+    recent month of a series can be too immature to anchor on. Rows without
+    an arrival date are left out.
+    """
+    t = open_tables(spark, base_dir)
+    lag = F.datediff(F.to_date("recorded_ts"), F.col("arrival_date"))
+    bucket = None
+    for lo, hi in RECORDING_LAG_BUCKETS:
+        cond = lag >= lo if hi is None else lag.between(lo, hi)
+        value = F.lit(lo)
+        bucket = F.when(cond, value) if bucket is None else bucket.when(cond, value)
+    # Recorded before arrival (a keying error) counts in the first bucket.
+    bucket = bucket.otherwise(F.lit(0))
+    per_bucket = (
+        t.ed_attendances.filter(F.col("arrival_date").isNotNull())
+        .groupBy("department_type", bucket.alias("lag_days_from"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    to_col = None
+    for lo, hi in RECORDING_LAG_BUCKETS:
+        v = F.lit(hi).cast("int")
+        to_col = F.when(F.col("lag_days_from") == lo, v) if to_col is None else to_col.when(F.col("lag_days_from") == lo, v)
+    w_type = Window.partitionBy("department_type")
+    w_running = w_type.orderBy("lag_days_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_bucket.select(
+        "department_type",
+        F.col("lag_days_from").cast("int").alias("lag_days_from"),
+        to_col.alias("lag_days_to"),
+        "rows",
+        (F.sum("rows").over(w_running) / F.sum("rows").over(w_type)).alias("cumulative_share"),
+    )

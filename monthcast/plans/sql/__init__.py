@@ -663,6 +663,27 @@ SELECT v.section, v.series, v.kind, d.financial_year, count(*) AS months, CAST(s
 FROM vals v LEFT JOIN date_dim d ON d.calendar_date = v.month_start
 GROUP BY v.section, v.series, v.kind, d.financial_year"""
 
+RECORDING_LAG_PROFILE = """
+WITH lags AS (
+    SELECT department_type, date_diff('day', arrival_date, CAST(recorded_ts AS DATE)) AS lag
+    FROM ed_attendances WHERE arrival_date IS NOT NULL
+),
+buckets AS (
+    SELECT department_type,
+           CASE WHEN lag = 0 THEN 0 WHEN lag = 1 THEN 1 WHEN lag BETWEEN 2 AND 7 THEN 2 WHEN lag BETWEEN 8 AND 30 THEN 8
+                WHEN lag BETWEEN 31 AND 60 THEN 31 WHEN lag BETWEEN 61 AND 120 THEN 61 WHEN lag >= 121 THEN 121
+                ELSE 0 END AS lag_days_from
+    FROM lags
+),
+counted AS (SELECT department_type, lag_days_from, count(*) AS rows FROM buckets GROUP BY ALL)
+SELECT department_type, CAST(lag_days_from AS INTEGER) AS lag_days_from,
+       CAST(CASE lag_days_from WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN 7 WHEN 8 THEN 30 WHEN 31 THEN 60
+                               WHEN 61 THEN 120 END AS INTEGER) AS lag_days_to,
+       rows,
+       sum(rows) OVER (PARTITION BY department_type ORDER BY lag_days_from) * 1.0
+           / sum(rows) OVER (PARTITION BY department_type) AS cumulative_share
+FROM counted"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every reference statement, by query name."""
@@ -718,4 +739,5 @@ def reference_sql() -> dict[str, str]:
         "monthly_forecast_run": MONTHLY_FORECAST_RUN,
         "history_restatement": HISTORY_RESTATEMENT,
         "financial_year_totals": FINANCIAL_YEAR_TOTALS,
+        "recording_lag_profile": RECORDING_LAG_PROFILE,
     }

@@ -61,6 +61,7 @@ QUERIES = {
     "year_ordinal": report.year_ordinal,
     "combined_wide_forecast": report.combined_wide_forecast,
     "financial_year_totals": report.financial_year_totals,
+    "recording_lag_profile": quality.recording_lag_profile,
     "monthly_forecast_run": lambda s, d: run.monthly_forecast_run(s, d, output_dir=tempfile.mkdtemp(prefix="run-")),
     "history_restatement": lambda s, d: run.history_restatement(s, d, output_dir=tempfile.mkdtemp(prefix="restate-")),
 }
