@@ -14,6 +14,7 @@ from monthcast.operators.history import MONTH
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.sources.tables import TableSource
 from monthcast.sources.storage import materialize
 
 
@@ -24,7 +25,7 @@ def abs_pct_error(forecast: str = "forecast", actual: str = "actual"):
 
 def forecast_backtest(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     backtest_as_of: date = date(2023, 10, 15),
     backtest_horizon: Horizon = Horizon(date(2024, 4, 1), date(2024, 9, 1)),
@@ -43,7 +44,7 @@ def forecast_backtest(
     )
 
 
-def year_exclusion_scenarios(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def year_exclusion_scenarios(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """The main-ED forecast with the abnormal year excluded (as planned) and kept."""
     excluded = D.ed_forecast(spark, base_dir, run).forecast.withColumn("scenario", F.lit("exclude_2020"))
     kept = D.ed_forecast(spark, base_dir, run.with_(exclude_years=())).forecast.withColumn(
@@ -63,7 +64,7 @@ def monthly_origins(first: date, last: date) -> list[date]:
 
 def rolling_origin_errors(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     origins: Sequence[date] | None = None,
     lead_months: int = 12,
@@ -104,7 +105,7 @@ def rolling_origin_errors(
 
 def rolling_origin_accuracy(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     origins: Sequence[date] | None = None,
     lead_months: int = 12,

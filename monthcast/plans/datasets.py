@@ -26,7 +26,7 @@ from monthcast.operators.history import (
 from monthcast.plans import config as C
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
 from monthcast.sources.storage import materialize
-from monthcast.sources.tables import Tables, open_tables
+from monthcast.sources.tables import TableSource, Tables, open_tables
 
 
 def calendar(t: Tables) -> DataFrame:
@@ -50,7 +50,7 @@ def ed_current_rows(t: Tables, run: PlanningRun) -> DataFrame:
     return rows
 
 
-def ed_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def ed_monthly_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Main ED attendances per source system, month and department type, before cleaning.
 
     ``current`` is every row of the current system, dated by arrival date.
@@ -81,7 +81,7 @@ def ed_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
 
 
 def ed_history(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, apply_windows: bool = True
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, apply_windows: bool = True
 ) -> DataFrame:
     """Clean monthly history per department type at the main ED.
 
@@ -100,7 +100,7 @@ def ed_history(
 # ---------------------------------------------------------------- satellite sites
 
 
-def satellite_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def satellite_monthly_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Treatment-centre and minor-injury attendances per source, month, type and site.
 
     Site codes are decoded by exact comparison; any other code gives a NULL
@@ -135,7 +135,7 @@ def satellite_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRu
 
 
 def satellite_history(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, apply_windows: bool = True
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, apply_windows: bool = True
 ) -> DataFrame:
     """Clean monthly history per department type and satellite site."""
     return tidy_history(
@@ -150,7 +150,7 @@ def satellite_history(
 # ---------------------------------------------------------------- ambulance arrivals
 
 
-def ambulance_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def ambulance_monthly_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Ambulance arrivals at the main ED per source system and month, before cleaning.
 
     ``current`` rows have an ambulance time after 2022-06-01 23:59:59 and are
@@ -174,7 +174,7 @@ def ambulance_monthly_counts(spark: SparkSession, base_dir: str, run: PlanningRu
     )
 
 
-def ambulance_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def ambulance_history(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Clean monthly history of ambulance arrivals as the single series ``'Ambulance'``."""
     return tidy_history(
         ambulance_monthly_counts(spark, base_dir, run),
@@ -186,7 +186,7 @@ def ambulance_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
     )
 
 
-def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Main ED attendances and ambulance arrivals counted in one pass over each ED system.
 
     Columns ``source, month_start, department_type, attendances, arrivals``.
@@ -222,7 +222,7 @@ def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: str, run: Planni
 
 
 def main_ed_and_ambulance_histories(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN
 ) -> tuple[DataFrame, DataFrame]:
     """The clean main-ED and ambulance histories from one shared count of the ED systems.
 
@@ -296,7 +296,7 @@ def stay_band(length_of_stay: str = "length_of_stay") -> Column:
     )
 
 
-def admissions_cohort(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_cohort(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Episodes counting as non-elective admissions at the main hospital.
 
     One row per kept episode row (repeats kept) with its admission month
@@ -313,7 +313,7 @@ def admissions_cohort(spark: SparkSession, base_dir: str, run: PlanningRun = DEF
 
 
 def admissions_monthly_counts(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, fold_names: bool = False
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, fold_names: bool = False
 ) -> DataFrame:
     """Non-elective admissions per month, specialty name and stay band, before cleaning.
 
@@ -330,7 +330,7 @@ def admissions_monthly_counts(
 
 def admissions_history(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     fold_names: bool = False,
     apply_windows: bool = True,
@@ -350,7 +350,7 @@ def admissions_history(
     )
 
 
-def admissions_band_history(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_band_history(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """The admissions history rolled up from specialty to stay band."""
     hist = admissions_history(spark, base_dir, run)
     return hist.groupBy("stay_band", "month_start").agg(
@@ -408,24 +408,24 @@ def admissions_forecast_from(
 # growth estimate, so the event tables behind it are scanned once.
 
 
-def ed_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def ed_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
     """Main-ED attendances per department type over the horizon, from both ED systems."""
     return ed_forecast_from(materialize(ed_history(spark, base_dir, run)), run)
 
 
-def satellite_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def satellite_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
     """Satellite-site attendances per department type and site over the horizon, from three sources."""
     return satellite_forecast_from(materialize(satellite_history(spark, base_dir, run)), run)
 
 
-def ambulance_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def ambulance_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
     """Ambulance arrivals at the main ED over the horizon, from both ED systems."""
     return ambulance_forecast_from(materialize(ambulance_history(spark, base_dir, run)), run)
 
 
 def admissions_forecast(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     pooled: bool = True,
     fold_names: bool = False,
@@ -436,11 +436,11 @@ def admissions_forecast(
     return admissions_forecast_from(history, run, pooled, name)
 
 
-def admissions_forecast_own_growth(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_forecast_own_growth(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Admissions per specialty and stay band with growth estimated per series, not per band."""
     return admissions_forecast(spark, base_dir, run, pooled=False).forecast
 
 
-def admissions_forecast_folded_names(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_forecast_folded_names(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Admissions forecast with specialty names that differ only in case or trailing spaces pooled."""
     return admissions_forecast(spark, base_dir, run, fold_names=True).forecast

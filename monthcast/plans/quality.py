@@ -17,7 +17,7 @@ from monthcast.operators.history import MONTH, decode_codes, union_by_name, wind
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
-from monthcast.sources.tables import Tables, open_tables
+from monthcast.sources.tables import TableSource, Tables, open_tables
 
 
 def event_dates(t: Tables) -> dict[str, Column]:
@@ -32,7 +32,7 @@ def event_dates(t: Tables) -> dict[str, Column]:
     }
 
 
-def calendar_unmatched_events(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def calendar_unmatched_events(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Per event table: all rows, rows with a NULL date, and dated rows the calendar lacks."""
     t = open_tables(spark, base_dir)
     cal = t.date_dim.select(F.col("calendar_date").alias("_cal_date"))
@@ -49,7 +49,7 @@ def calendar_unmatched_events(spark: SparkSession, base_dir: str, run: PlanningR
     return union_by_name(parts)
 
 
-def rows_after_cutoff(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def rows_after_cutoff(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Per event table: rows dated in the incomplete run month, and rows dated after it."""
     t = open_tables(spark, base_dir)
     this_month = first_of_month(run.as_of)
@@ -89,7 +89,7 @@ def count_repeats(df: DataFrame, identity: Sequence[str] | None = None) -> DataF
 
 
 def duplicate_event_rows(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, trust_identity: bool = True
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, trust_identity: bool = True
 ) -> DataFrame:
     """Per event table: rows, distinct rows over all columns and the repeats.
 
@@ -107,7 +107,7 @@ def duplicate_event_rows(
     return union_by_name(parts)
 
 
-def unmapped_site_codes(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def unmapped_site_codes(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Raw minor-injury site codes that decode to no site, with the rows they lose."""
     t = open_tables(spark, base_dir)
     miu = t.miu_attendances.select(
@@ -126,7 +126,7 @@ def unmapped_site_codes(spark: SparkSession, base_dir: str, run: PlanningRun = D
     )
 
 
-def unmapped_specialties(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def unmapped_specialties(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Local specialty codes with no national specialty, so their admissions never count."""
     t = open_tables(spark, base_dir)
     per_code = t.inpatient_episodes.groupBy("local_specialty").agg(F.count(F.lit(1)).alias("rows"))
@@ -139,7 +139,7 @@ def unmapped_specialties(spark: SparkSession, base_dir: str, run: PlanningRun =
     )
 
 
-def specialty_name_variants(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def specialty_name_variants(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Specialty names that differ only in case or trailing spaces (separate series)."""
     t = open_tables(spark, base_dir)
     per_name = (
@@ -152,7 +152,7 @@ def specialty_name_variants(spark: SparkSession, base_dir: str, run: PlanningRun
     return per_name.withColumn("_n", spellings).filter(F.col("_n") > 1).select("folded", "specialty", "rows")
 
 
-def legacy_month_text_mismatch(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def legacy_month_text_mismatch(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Legacy ED rows whose year-month text (used to select) disagrees with their arrival time."""
     t = open_tables(spark, base_dir)
     ts_month = F.date_format("arrival_ts", "yyyyMM")
@@ -165,7 +165,7 @@ def legacy_month_text_mismatch(spark: SparkSession, base_dir: str, run: Planning
     )
 
 
-def source_overlap_months(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def source_overlap_months(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Months in which two or more source systems count the same series."""
     ed = D.ed_monthly_counts(spark, base_dir, run).filter(F.col("department_type").isNotNull())
     sat = D.satellite_monthly_counts(spark, base_dir, run).filter(
@@ -208,7 +208,7 @@ def source_overlap_months(spark: SparkSession, base_dir: str, run: PlanningRun =
     )
 
 
-def closure_window_removed(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def closure_window_removed(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """History months that the closure and immature-data windows remove, with their values."""
     ed = D.ed_history(spark, base_dir, run, apply_windows=False)
     sat = D.satellite_history(spark, base_dir, run, apply_windows=False)
@@ -233,7 +233,7 @@ def closure_window_removed(spark: SparkSession, base_dir: str, run: PlanningRun
     return union_by_name(parts)
 
 
-def admissions_cohort_funnel(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_cohort_funnel(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Episode rows remaining after each admission-cohort rule, applied in order.
 
     All steps are counted in one pass: each row carries the running AND of
@@ -258,7 +258,7 @@ def admissions_cohort_funnel(spark: SparkSession, base_dir: str, run: PlanningRu
 RECORDING_LAG_BUCKETS = ((0, 0), (1, 1), (2, 7), (8, 30), (31, 60), (61, 120), (121, None))
 
 
-def recording_lag_profile(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def recording_lag_profile(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """How long current-system ED rows take to reach the warehouse, per department type.
 
     The lag is whole days from arrival date to recording. Per type and lag

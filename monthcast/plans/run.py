@@ -20,6 +20,7 @@ from monthcast.operators.history import MONTH, upsert_rows, union_by_name
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
 from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.sources.tables import TableSource
 from monthcast.sources.sinks import read_run_table, write_run_table
 from monthcast.sources.storage import store_root
 
@@ -41,38 +42,38 @@ def store_forecast(
     return _store_and_reload(spark, result.forecast, root, f"{dataset}_forecast", run.as_of)
 
 
-def ed_type_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def ed_type_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
     """Main ED attendances per department type over the horizon, stored under the run date."""
     return store_forecast(spark, D.ed_forecast(spark, base_dir, run), "ed", run, output_dir)
 
 
 def satellite_site_forecast(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None
 ):
     """Satellite-site attendances per department type and site, stored under the run date."""
     return store_forecast(spark, D.satellite_forecast(spark, base_dir, run), "satellite", run, output_dir)
 
 
 def ambulance_arrivals_forecast(
-    spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None
 ):
     """Ambulance arrivals at the main ED, stored under the run date."""
     return store_forecast(spark, D.ambulance_forecast(spark, base_dir, run), "ambulance", run, output_dir)
 
 
-def admissions_forecast(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def admissions_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
     """Non-elective admissions per specialty and stay band (growth pooled per band), stored."""
     return store_forecast(spark, D.admissions_forecast(spark, base_dir, run), "admissions", run, output_dir)
 
 
-def combined_uplifts(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def combined_uplifts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
     """Every segment's uplift per horizon year, stored under the run date."""
     root = store_root(spark, output_dir)
     uplifts = R.combined_uplifts(spark, base_dir, run)
     return _store_and_reload(spark, uplifts, root, "uplifts", run.as_of)
 
 
-def combined_year_grid(spark: SparkSession, base_dir: str, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
     """The history-and-forecast grid, stored with one partition folder per series."""
     root = store_root(spark, output_dir)
     grid = R.combined_year_grid(spark, base_dir, run)
@@ -83,7 +84,7 @@ def combined_year_grid(spark: SparkSession, base_dir: str, run: PlanningRun = DE
 
 def monthly_forecast_run(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -114,7 +115,7 @@ def monthly_forecast_run(
 
 def history_restatement(
     spark: SparkSession,
-    base_dir: str,
+    base_dir: TableSource,
     run: PlanningRun = DEFAULT_RUN,
     previous_as_of: date = date(2024, 9, 15),
     output_dir: str | None = None,

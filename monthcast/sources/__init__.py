@@ -3,12 +3,13 @@
 from monthcast.sources.schemas import EVENT_TABLES, SCHEMAS
 from monthcast.sources.sinks import read_run_table, run_path, write_run_table
 from monthcast.sources.storage import scratch_dir, shared_dir, store_root
-from monthcast.sources.tables import JdbcTables, Tables, open_tables, read_jdbc, read_table, table_path
+from monthcast.sources.tables import JdbcTables, TableSource, Tables, open_tables, read_jdbc, read_table, table_path
 
 __all__ = [
     "EVENT_TABLES",
     "JdbcTables",
     "SCHEMAS",
+    "TableSource",
     "Tables",
     "open_tables",
     "read_jdbc",

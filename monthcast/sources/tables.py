@@ -95,7 +95,11 @@ class JdbcTables(Tables):
         return df.select([F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+TableSource = str | Tables
+"""Where a plan reads its extracts: a folder of ``<table>.parquet`` or a :class:`Tables`."""
+
+
+def open_tables(spark: SparkSession, source: TableSource) -> Tables:
     """A table source from a folder path, or the given source unchanged."""
     return source if isinstance(source, Tables) else Tables(spark, source)
 

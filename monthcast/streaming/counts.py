@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.operators.history import MONTH, attach_month, count_by_month
 from monthcast.sources.schemas import ED_ATTENDANCES
-from monthcast.sources.tables import Tables, open_tables
+from monthcast.sources.tables import TableSource, open_tables
 
 
 def _upsert_batch(store_dir: str, keys: Sequence[str], value_name: str):
@@ -94,7 +94,7 @@ def read_count_store(
 def ed_counts_from_feed(
     spark: SparkSession,
     feed_dir: str,
-    base_dir: str | Tables,
+    base_dir: TableSource,
     work_dir: str,
 ) -> DataFrame:
     """Brings the main-ED monthly counts up to date with the feed and returns the current totals.
