@@ -19,6 +19,10 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
       (series x month) stages produce, and splits skewed ones.
     * A session time zone of UTC: all event times are zone-free, so nothing
       should depend on the machine's zone.
+    * AQE sizes coalesced shuffle partitions by the advisory size rather
+      than keeping the default parallelism: after the first aggregate every
+      stage holds series-sized data, which would otherwise run as many
+      near-empty tasks.
     * Large scan splits: event scans feed a partial aggregate whose state is
       one row per (month, key), so a task's memory does not grow with its
       split; bigger splits mean fewer tasks to schedule over a large table.
@@ -27,6 +31,7 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.ansi.enabled": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
