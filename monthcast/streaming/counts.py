@@ -48,12 +48,14 @@ def start_monthly_counts(
     checkpoint_dir: str,
     value_name: str = "attendances",
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> StreamingQuery:
     """Starts the counting stream over ``feed_dir`` and returns the running query.
 
     With ``available_now`` the query processes every file present and stops,
     which suits scheduled runs; otherwise it keeps polling for new files.
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in several batches and a failure repeats only one of them.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -96,6 +98,7 @@ def ed_counts_from_feed(
     feed_dir: str,
     base_dir: TableSource,
     work_dir: str,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """Brings the main-ED monthly counts up to date with the feed and returns the current totals.
 
@@ -115,6 +118,7 @@ def ed_counts_from_feed(
         calendar,
         store,
         posixpath.join(work_dir, "checkpoint"),
+        max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
     return read_count_store(spark, store, ["department_type"], [T.StringType()])

@@ -165,3 +165,14 @@ def test_stream_over_an_empty_feed_gives_no_counts(spark, sf001, tmp_path):
     feed = str(tmp_path / "feed")
     read_table(spark, sf001, "ed_attendances").limit(0).write.parquet(feed)
     assert ed_counts_from_feed(spark, feed, sf001, str(tmp_path / "work")).count() == 0
+
+
+def test_stream_in_many_small_batches_counts_every_row_once(spark, sf001, tmp_path):
+    feed = str(tmp_path / "feed")
+    events = read_table(spark, sf001, "ed_attendances")
+    events.repartition(6).write.parquet(feed)
+    streamed = ed_counts_from_feed(spark, feed, sf001, str(tmp_path / "work"), max_files_per_trigger=1)
+    batch = datasets.ed_monthly_counts(spark, sf001).filter(F.col("source") == "current").drop("source")
+    assert sorted(streamed.collect(), key=key) == sorted(batch.select(*streamed.columns).collect(), key=key)
+    batches = [p.name for p in (tmp_path / "work" / "store").iterdir() if p.name.startswith("batch_id=")]
+    assert len(batches) == 6
