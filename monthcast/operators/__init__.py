@@ -21,6 +21,7 @@ from monthcast.operators.history import (
     exclude_years,
     filter_complete_months,
     latest_month,
+    monthly_counts,
     sort_series,
     tag_constant,
     tidy_history,
@@ -62,6 +63,7 @@ __all__ = [
     "latest_month",
     "mean_growth",
     "month_spine",
+    "monthly_counts",
     "pivot_forecast_wide",
     "pivot_year_grid",
     "rollup",

@@ -86,6 +86,22 @@ def count_by_month(events: DataFrame, keys: Sequence[str], name: str = "attendan
     return events.groupBy(MONTH, *keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def monthly_counts(
+    events: DataFrame,
+    event_date: str | Column,
+    keys: Sequence[str],
+    calendar: DataFrame | None = None,
+    name: str = "attendances",
+) -> DataFrame:
+    """Events counted per month and key: ``month_start, keys..., <name>``.
+
+    ``event_date`` is a date column (a timestamp is cut to its day); months
+    come from ``calendar`` (``calendar_date, month_start``) when given.
+    """
+    day = F.to_date(F.col(event_date) if isinstance(event_date, str) else event_date)
+    return count_by_month(attach_month(events, day, calendar), keys, name)
+
+
 def filter_complete_months(df: DataFrame, as_of: date) -> DataFrame:
     """Keeps months strictly before the month of ``as_of``; drops NULL months."""
     cut = first_of_month(as_of)

@@ -142,3 +142,14 @@ def test_union_by_name_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, "x")], "n long, s string")
     b = spark.createDataFrame([(2,)], "n long")
     assert sorted(tuple(r) for r in union_by_name([a, b]).collect()) == [(1, "x"), (2, None)]
+
+
+def test_monthly_counts_on_timestamps(spark):
+    df = spark.createDataFrame(
+        [(datetime(2024, 1, 31, 23, 59), "a"), (datetime(2024, 2, 1, 0, 0), "a"), (None, "b")],
+        "ts timestamp_ntz, k string",
+    )
+    from monthcast.operators import monthly_counts
+
+    got = {(r["month_start"], r["k"]): r["n"] for r in monthly_counts(df, "ts", ["k"], name="n").collect()}
+    assert got == {(date(2024, 1, 1), "a"): 1, (date(2024, 2, 1), "a"): 1, (None, "b"): 1}
