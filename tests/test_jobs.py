@@ -176,3 +176,20 @@ def test_stream_in_many_small_batches_counts_every_row_once(spark, sf001, tmp_pa
     assert sorted(streamed.collect(), key=key) == sorted(batch.select(*streamed.columns).collect(), key=key)
     batches = [p.name for p in (tmp_path / "work" / "store").iterdir() if p.name.startswith("batch_id=")]
     assert len(batches) == 6
+
+
+def _scanned_tables(df) -> list[str]:
+    import re
+
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sorted(re.findall(r"/(\w+)\.parquet\]", plan))
+
+
+def test_each_event_table_is_read_once_for_the_stacked_history(spark, sf001):
+    shared = _scanned_tables(datasets.main_ed_and_ambulance_counts(spark, sf001))
+    assert shared.count("ed_attendances") == 1 and shared.count("ed_legacy_attendances") == 1
+    rest = _scanned_tables(report.sectioned_history(spark, sf001, materialized=False))
+    for table in ("utc_attendances", "miu_attendances", "miu_legacy_attendances", "inpatient_episodes"):
+        assert rest.count(table) == 1, rest
+    assert "ed_attendances" not in rest and "ed_legacy_attendances" not in rest
