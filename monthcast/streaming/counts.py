@@ -93,32 +93,64 @@ def read_count_store(
     return latest.select(MONTH, *keys, value_name)
 
 
-def ed_counts_from_feed(
+def monthly_counts_from_feed(
     spark: SparkSession,
     feed_dir: str,
+    schema: T.StructType,
+    event_date: Column,
+    keys: Sequence[str],
+    key_types: Sequence[T.DataType],
     base_dir: TableSource,
     work_dir: str,
+    value_name: str = "attendances",
     max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
-    """Brings the main-ED monthly counts up to date with the feed and returns the current totals.
+    """Brings monthly counts of any event feed up to date and returns the current totals.
 
-    ``feed_dir`` receives current-system ED attendance files as they are
-    recorded; ``base_dir`` holds the calendar; ``work_dir`` keeps the
-    stream's checkpoint and the count store between runs. Each call
-    processes the files that arrived since the previous one.
+    ``feed_dir`` receives event files with ``schema`` as they are recorded;
+    events are dated by ``event_date`` through the calendar of ``base_dir``
+    and counted per month and ``keys``. ``work_dir`` keeps the stream's
+    checkpoint and the count store between runs, so each call processes only
+    the files that arrived since the previous one.
     """
     calendar = open_tables(spark, base_dir).date_dim.select("calendar_date", MONTH)
     store = posixpath.join(work_dir, "store")
     query = start_monthly_counts(
         spark,
         feed_dir,
-        ED_ATTENDANCES,
-        F.col("arrival_date"),
-        ["department_type"],
+        schema,
+        event_date,
+        keys,
         calendar,
         store,
         posixpath.join(work_dir, "checkpoint"),
+        value_name=value_name,
         max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
-    return read_count_store(spark, store, ["department_type"], [T.StringType()])
+    return read_count_store(spark, store, keys, key_types, value_name)
+
+
+def ed_counts_from_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    base_dir: TableSource,
+    work_dir: str,
+    max_files_per_trigger: int | None = 1000,
+) -> DataFrame:
+    """Main-ED attendances per month and department type, kept up to date from the current system's feed.
+
+    Rows are dated by arrival date, so a row recorded late adds to its
+    arrival month however old.
+    """
+    return monthly_counts_from_feed(
+        spark,
+        feed_dir,
+        ED_ATTENDANCES,
+        F.col("arrival_date"),
+        ["department_type"],
+        [T.StringType()],
+        base_dir,
+        work_dir,
+        max_files_per_trigger=max_files_per_trigger,
+    )
