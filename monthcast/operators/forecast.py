@@ -253,7 +253,9 @@ def forecast_demand(
     )
     base_out = expanded.select(*keys, MONTH, "method", "base")
 
-    n_months = F.coalesce(F.size("_months"), F.lit(0))
+    # An empty horizon for a month of year is a NULL array; size() of NULL is
+    # -1 in sessions with legacy settings, so it is spelled out.
+    n_months = F.when(F.col("_months").isNull(), F.lit(0)).otherwise(F.size("_months"))
     diagnostics = base_g.groupBy(*keys).agg(
         F.max(F.col("anchor_value").isNotNull()).alias("has_anchor"),
         F.max("months_of_year").cast("int").alias("months_of_year"),

@@ -135,3 +135,16 @@ def test_run_date_in_first_horizon_month_is_allowed(spark):
     history = tidy_history(counts_df(spark, year_rows("a", 2023, 1)), ["series"], date(2024, 4, 3))
     result = forecast_demand(history, ["series"], date(2024, 4, 3), HORIZON)
     assert result.forecast.count() == 12
+
+
+def test_diagnostics_do_not_depend_on_ansi_mode(spark):
+    rows = year_rows("a", 2022, 5) + year_rows("a", 2023, 6)
+    history = tidy_history(counts_df(spark, rows), ["series"], AS_OF)
+    short = Horizon(date(2024, 4, 1), date(2024, 5, 1))
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        [row] = forecast_demand(history, ["series"], AS_OF, short).diagnostics.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert row["forecast_rows"] == 2 and row["null_forecasts"] == 0
