@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.dates import event_date, timestamp_literal
+from monthcast.functions.dates import event_date, first_of_month, timestamp_literal
 from monthcast.functions.keys import fold_name
 from monthcast.operators.forecast import ForecastResult, anchor_month_column, forecast_demand
 from monthcast.operators.history import (
@@ -34,6 +34,29 @@ def calendar(t: Tables) -> DataFrame:
     return t.date_dim.select("calendar_date", "month_start")
 
 
+def in_history(raw: str, run: PlanningRun, timestamp: bool = False) -> Column:
+    """Events that can reach the clean history: dated before the run's month, outside excluded years.
+
+    Stated on the raw date or timestamp column as plain range comparisons, so
+    the scan can skip row groups (and date partitions) that hold only later
+    or excluded events. The history drops the same rows again by month, so
+    this only saves reading them.
+    """
+
+    def bound(d: date) -> Column:
+        return F.lit(d.isoformat()).cast("timestamp_ntz") if timestamp else F.lit(d)
+
+    col = F.col(raw)
+    cond = col < bound(first_of_month(run.as_of))
+    for year in run.exclude_years:
+        cond = cond & ((col < bound(date(year, 1, 1))) | (col >= bound(date(year + 1, 1, 1))))
+    return cond
+
+
+def _keep(df: DataFrame, raw: str, run: PlanningRun, complete_only: bool, timestamp: bool = False) -> DataFrame:
+    return df.filter(in_history(raw, run, timestamp)) if complete_only else df
+
+
 def _count(events: DataFrame, t: Tables, keys: list[str], name: str, out_order: list[str]) -> DataFrame:
     dated = attach_month(events, F.col("_date"), calendar(t)).drop("_date")
     return count_by_month(dated, keys, name).select(*out_order)
@@ -50,21 +73,25 @@ def ed_current_rows(t: Tables, run: PlanningRun) -> DataFrame:
     return rows
 
 
-def ed_monthly_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def ed_monthly_counts(
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+) -> DataFrame:
     """Main ED attendances per source system, month and department type, before cleaning.
 
     ``current`` is every row of the current system, dated by arrival date.
+    With ``complete_only`` the scans skip events that cannot reach the clean
+    history (see :func:`in_history`).
     ``legacy`` is the legacy system from 2011-01 to 2017-11 (by its
     year-month text) at the main campus, dated by arrival time, all type 01.
     """
     t = open_tables(spark, base_dir)
-    current = ed_current_rows(t, run).select(
+    current = _keep(ed_current_rows(t, run), "arrival_date", run, complete_only).select(
         F.lit("current").alias("source"),
         F.col("department_type"),
         F.col("arrival_date").alias("_date"),
     )
     lo, hi = C.ED_LEGACY_MONTHS
-    legacy = t.ed_legacy_attendances.filter(
+    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
         F.col("arrival_year_month").between(lo, hi) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
     ).select(
         F.lit("legacy").alias("source"),
@@ -88,7 +115,7 @@ def ed_history(
     Columns ``department_type, site, month_start, moy, attendances``.
     """
     return tidy_history(
-        ed_monthly_counts(spark, base_dir, run),
+        ed_monthly_counts(spark, base_dir, run, complete_only=True),
         ["department_type"],
         run.as_of,
         exclude_year_list=run.exclude_years,
@@ -100,26 +127,30 @@ def ed_history(
 # ---------------------------------------------------------------- satellite sites
 
 
-def satellite_monthly_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def satellite_monthly_counts(
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+) -> DataFrame:
     """Treatment-centre and minor-injury attendances per source, month, type and site.
 
     Site codes are decoded by exact comparison; any other code gives a NULL
     site, which the history later drops.
     """
     t = open_tables(spark, base_dir)
-    utc = t.utc_attendances.select(
+    utc = _keep(t.utc_attendances, "arrival_date", run, complete_only).select(
         F.lit("utc").alias("source"),
         F.col("department_type"),
         F.lit(C.UTC_SITE).alias("site"),
         F.col("arrival_date").alias("_date"),
     )
-    miu = t.miu_attendances.select(
+    miu = _keep(t.miu_attendances, "arrival_date", run, complete_only).select(
         F.lit("miu").alias("source"),
         F.col("department_type"),
         decode_codes("site_code", C.MIU_SITE_CODES).alias("site"),
         F.col("arrival_date").alias("_date"),
     )
-    legacy = t.miu_legacy_attendances.filter(F.col("arrival_date") >= F.lit(C.MIU_LEGACY_FROM)).select(
+    legacy = _keep(t.miu_legacy_attendances, "arrival_date", run, complete_only).filter(
+        F.col("arrival_date") >= F.lit(C.MIU_LEGACY_FROM)
+    ).select(
         F.lit("miu_legacy").alias("source"),
         F.lit(C.MIU_LEGACY_TYPE).alias("department_type"),
         decode_codes("site_code", C.MIU_LEGACY_SITE_CODES).alias("site"),
@@ -139,7 +170,7 @@ def satellite_history(
 ) -> DataFrame:
     """Clean monthly history per department type and satellite site."""
     return tidy_history(
-        satellite_monthly_counts(spark, base_dir, run),
+        satellite_monthly_counts(spark, base_dir, run, complete_only=True),
         ["department_type", "site"],
         run.as_of,
         exclude_year_list=run.exclude_years,
@@ -150,7 +181,9 @@ def satellite_history(
 # ---------------------------------------------------------------- ambulance arrivals
 
 
-def ambulance_monthly_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def ambulance_monthly_counts(
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+) -> DataFrame:
     """Ambulance arrivals at the main ED per source system and month, before cleaning.
 
     ``current`` rows have an ambulance time after 2022-06-01 23:59:59 and are
@@ -159,12 +192,12 @@ def ambulance_monthly_counts(spark: SparkSession, base_dir: TableSource, run: Pl
     """
     t = open_tables(spark, base_dir)
     current = (
-        ed_current_rows(t, run)
+        _keep(ed_current_rows(t, run), "arrival_date", run, complete_only)
         .filter(F.col("ambulance_arrival_ts") > timestamp_literal(C.AMBULANCE_CURRENT_AFTER))
         .select(F.lit("current").alias("source"), F.col("arrival_date").alias("_date"))
     )
     lo, hi = C.AMBULANCE_LEGACY_MONTHS
-    legacy = t.ed_legacy_attendances.filter(
+    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
         F.col("arrival_year_month").between(lo, hi)
         & (F.col("campus") == C.ED_LEGACY_CAMPUS)
         & (F.col("arrival_mode") == C.AMBULANCE_LEGACY_MODE)
@@ -177,7 +210,7 @@ def ambulance_monthly_counts(spark: SparkSession, base_dir: TableSource, run: Pl
 def ambulance_history(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
     """Clean monthly history of ambulance arrivals as the single series ``'Ambulance'``."""
     return tidy_history(
-        ambulance_monthly_counts(spark, base_dir, run),
+        ambulance_monthly_counts(spark, base_dir, run, complete_only=True),
         [],
         run.as_of,
         value_col="arrivals",
@@ -186,7 +219,9 @@ def ambulance_history(spark: SparkSession, base_dir: TableSource, run: PlanningR
     )
 
 
-def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def main_ed_and_ambulance_counts(
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+) -> DataFrame:
     """Main ED attendances and ambulance arrivals counted in one pass over each ED system.
 
     Columns ``source, month_start, department_type, attendances, arrivals``.
@@ -196,7 +231,7 @@ def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: TableSource, run
     """
     t = open_tables(spark, base_dir)
     after = timestamp_literal(C.AMBULANCE_CURRENT_AFTER)
-    current = ed_current_rows(t, run).select(
+    current = _keep(ed_current_rows(t, run), "arrival_date", run, complete_only).select(
         F.lit("current").alias("source"),
         F.col("department_type"),
         F.col("arrival_date").alias("_date"),
@@ -206,7 +241,7 @@ def main_ed_and_ambulance_counts(spark: SparkSession, base_dir: TableSource, run
     ed_lo, ed_hi = C.ED_LEGACY_MONTHS
     amb_lo, amb_hi = C.AMBULANCE_LEGACY_MONTHS
     ym = F.col("arrival_year_month")
-    legacy = t.ed_legacy_attendances.filter(
+    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
         (ym.between(min(ed_lo, amb_lo), max(ed_hi, amb_hi))) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
     ).select(
         F.lit("legacy").alias("source"),
@@ -230,7 +265,7 @@ def main_ed_and_ambulance_histories(
     histories filter it differently, and those filters would otherwise be
     pushed into two separate scans of the ED systems.
     """
-    both = materialize(main_ed_and_ambulance_counts(spark, base_dir, run))
+    both = materialize(main_ed_and_ambulance_counts(spark, base_dir, run, complete_only=True))
     ed_counts = both.filter(F.col("attendances") > 0).select("source", "month_start", "department_type", "attendances")
     amb_counts = (
         both.groupBy("source", "month_start")
@@ -296,14 +331,16 @@ def stay_band(length_of_stay: str = "length_of_stay") -> Column:
     )
 
 
-def admissions_cohort(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_cohort(
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+) -> DataFrame:
     """Episodes counting as non-elective admissions at the main hospital.
 
     One row per kept episode row (repeats kept) with its admission month
     (through the calendar), specialty name, national specialty and stay band.
     """
     t = open_tables(spark, base_dir)
-    kept = episodes_with_specialty(t)
+    kept = _keep(episodes_with_specialty(t), "admit_ts", run, complete_only, timestamp=True)
     for _, rule in cohort_rules():
         kept = kept.filter(rule)
     dated = attach_month(kept, event_date("admit_ts"), calendar(t))
@@ -313,14 +350,18 @@ def admissions_cohort(spark: SparkSession, base_dir: TableSource, run: PlanningR
 
 
 def admissions_monthly_counts(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, fold_names: bool = False
+    spark: SparkSession,
+    base_dir: TableSource,
+    run: PlanningRun = DEFAULT_RUN,
+    fold_names: bool = False,
+    complete_only: bool = False,
 ) -> DataFrame:
     """Non-elective admissions per month, specialty name and stay band, before cleaning.
 
     With ``fold_names`` the specialty is replaced by ``folded``: the name with
     trailing spaces removed and lower-cased, so spelling variants pool.
     """
-    cohort = admissions_cohort(spark, base_dir, run)
+    cohort = admissions_cohort(spark, base_dir, run, complete_only)
     name = "specialty"
     if fold_names:
         cohort = cohort.withColumn("folded", fold_name("specialty"))
@@ -341,7 +382,7 @@ def admissions_history(
     """
     name = "folded" if fold_names else "specialty"
     return tidy_history(
-        admissions_monthly_counts(spark, base_dir, run, fold_names),
+        admissions_monthly_counts(spark, base_dir, run, fold_names, complete_only=True),
         [name, "stay_band"],
         run.as_of,
         value_col="admissions",

@@ -193,3 +193,12 @@ def test_each_event_table_is_read_once_for_the_stacked_history(spark, sf001):
     for table in ("utc_attendances", "miu_attendances", "miu_legacy_attendances", "inpatient_episodes"):
         assert rest.count(table) == 1, rest
     assert "ed_attendances" not in rest and "ed_legacy_attendances" not in rest
+
+
+def test_history_cutoff_reaches_the_event_scans(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = datasets.ed_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(arrival_date,2024-10-01)" in plan
+    assert "Or(LessThan(arrival_date,2020-01-01),GreaterThanOrEqual(arrival_date,2021-01-01))" in plan
+    raw = datasets.ed_monthly_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(arrival_date,2024-10-01)" not in raw
