@@ -14,23 +14,35 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _configured_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
+def _context_dir(spark: SparkSession) -> str | None:
     try:
         return spark.sparkContext.getCheckpointDir()
     except Exception:
         # Sessions without a local SparkContext handle (Spark Connect) only
-        # know the setting through the conf read above.
+        # know the setting through the session conf.
         return None
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder for stored tables and checkpoints."""
-    configured = _configured_dir(spark)
+    """The session's shared folder for stored tables and checkpoints.
+
+    It is the session's ``spark.checkpoint.dir``; checkpoints are pointed at
+    it too when the context has none yet. Only a local session without the
+    setting gets a private temporary folder of its own.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    in_context = _context_dir(spark)
     if configured:
+        if in_context is None:
+            try:
+                spark.sparkContext.setCheckpointDir(configured)
+            except Exception:
+                # A Spark Connect session cannot set it; its server
+                # checkpoints to the same configured folder.
+                return configured
         return configured
+    if in_context:
+        return in_context
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
