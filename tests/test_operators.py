@@ -153,3 +153,17 @@ def test_monthly_counts_on_timestamps(spark):
 
     got = {(r["month_start"], r["k"]): r["n"] for r in monthly_counts(df, "ts", ["k"], name="n").collect()}
     assert got == {(date(2024, 1, 1), "a"): 1, (date(2024, 2, 1), "a"): 1, (None, "b"): 1}
+
+
+def test_counts_combine_map_side_before_any_shuffle(spark, calendar):
+    # One key holds a third of the rows.
+    rows = [(i, date(2024, 1, 1 + i % 28), "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(3000)]
+    events = spark.createDataFrame(rows, "id long, d date, k string")
+    counts = count_by_month(attach_month(events, F.col("d"), calendar), ["k"], "n")
+    counts.write.format("noop").mode("overwrite").save()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    partial = plan.find("partial_count")
+    exchange = plan.rfind("Exchange hashpartitioning")
+    # The tree string lists parents first: the partial aggregate sits below (after) the exchange.
+    assert 0 <= exchange < partial
+    assert {r["n"] for r in counts.filter(F.col("k") == "hot").collect()} and counts.agg(F.sum("n")).first()[0] == 3000
