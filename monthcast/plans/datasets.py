@@ -256,39 +256,48 @@ def main_ed_and_ambulance_counts(
     )
 
 
-def main_ed_and_ambulance_histories(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN
-) -> tuple[DataFrame, DataFrame]:
-    """The clean main-ED and ambulance histories from one shared count of the ED systems.
-
-    The shared count (sources x months x types) is checkpointed: the two
-    histories filter it differently, and those filters would otherwise be
-    pushed into two separate scans of the ED systems.
+def main_ed_and_ambulance_history(
+    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, ed_section: int = 1, ambulance_section: int = 3
+) -> DataFrame:
+    """The clean main-ED and ambulance histories in one plan: ``section, key, month_start, moy, attendances``.
+
+    Both come from one shared count of the ED systems (each table is read
+    once). Each count row is unpivoted into its ED row (key: department type)
+    and its ambulance row (key: the ambulance series) and the two are cleaned
+    together, so no filter differs between them and nothing forces a second
+    scan. The department-type window applies to the ED section only.
     """
-    both = materialize(main_ed_and_ambulance_counts(spark, base_dir, run, complete_only=True))
-    ed_counts = both.filter(F.col("attendances") > 0).select("source", "month_start", "department_type", "attendances")
-    amb_counts = (
-        both.groupBy("source", "month_start")
-        .agg(F.sum("arrivals").alias("arrivals"))
-        .filter(F.col("arrivals") > 0)
+    both = main_ed_and_ambulance_counts(spark, base_dir, run, complete_only=True)
+    unpivoted = both.select(
+        "source",
+        "month_start",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit(ed_section).alias("section"),
+                    F.col("department_type").alias("key"),
+                    F.col("attendances").alias("value"),
+                ),
+                F.struct(
+                    F.lit(ambulance_section).alias("section"),
+                    F.lit(C.AMBULANCE_SERIES).alias("key"),
+                    F.col("arrivals").alias("value"),
+                ),
+            )
+        ).alias("r"),
+    ).select("source", "month_start", "r.*")
+    rules = spark.createDataFrame(
+        [(ed_section, w.value, w.first_month, w.last_month) for w in run.ed_windows],
+        "section int, key string, first_month date, last_month date",
     )
-    ed = tidy_history(
-        ed_counts,
-        ["department_type"],
-        run.as_of,
-        exclude_year_list=run.exclude_years,
-        windows=run.ed_windows,
-        constants={"site": C.MAIN_ED_SITE},
-    )
-    amb = tidy_history(
-        amb_counts,
-        [],
+    return tidy_history(
+        unpivoted.filter(F.col("value") > 0),
+        ["section", "key"],
         run.as_of,
-        value_col="arrivals",
+        value_col="value",
         exclude_year_list=run.exclude_years,
-        constants={"series": C.AMBULANCE_SERIES},
+        windows=rules,
     )
-    return ed, amb
 
 
 # ---------------------------------------------------------------- admissions

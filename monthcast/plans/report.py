@@ -55,17 +55,20 @@ def sectioned_history(
     grid), so by default it is computed once and checkpointed; it holds one
     row per series and month, however many events lie behind it.
     """
-    ed, amb = D.main_ed_and_ambulance_histories(spark, base_dir, run)
+    ed_amb = D.main_ed_and_ambulance_history(spark, base_dir, run, ED, AMBULANCE)
     sat = D.satellite_history(spark, base_dir, run)
     adm = D.admissions_history(spark, base_dir, run)
-    ed_label = series_label("department_type", "site")
+    ed_amb_label = F.when(
+        F.col("section") == ED, series_label("key", F.lit(C.MAIN_ED_SITE))
+    ).otherwise(F.col("key"))
     sat_label = series_label("department_type", "site")
     adm_label = series_label("specialty", "stay_band")
     stacked = union_by_name(
         [
-            _sectioned(ed, ED, ed_label, ed_label),
+            ed_amb.select(
+                "section", ed_amb_label.alias("series"), ed_amb_label.alias("segment"), MONTH, MOY, "attendances"
+            ),
             _sectioned(sat, SATELLITE, sat_label, sat_label),
-            _sectioned(amb, AMBULANCE, F.col("series"), F.col("series")),
             _sectioned(adm, ADMISSIONS, adm_label, F.col("stay_band")),
         ]
     )

@@ -132,7 +132,11 @@ def test_repeats_on_identity_equal_repeats_on_all_columns(spark, sf001):
 
 
 def test_shared_ed_count_gives_the_same_histories(spark, sf001):
-    ed, amb = datasets.main_ed_and_ambulance_histories(spark, sf001)
+    both = datasets.main_ed_and_ambulance_history(spark, sf001)
+    ed = both.filter(F.col("section") == 1).select(
+        F.col("key").alias("department_type"), F.lit("Main ED").alias("site"), "month_start", "moy", "attendances"
+    )
+    amb = both.filter(F.col("section") == 3).select(F.col("key").alias("series"), "month_start", "moy", "attendances")
     assert sorted(ed.collect()) == sorted(datasets.ed_history(spark, sf001).collect())
     assert sorted(amb.collect()) == sorted(datasets.ambulance_history(spark, sf001).collect())
 
@@ -187,12 +191,16 @@ def _scanned_tables(df) -> list[str]:
 
 
 def test_each_event_table_is_read_once_for_the_stacked_history(spark, sf001):
-    shared = _scanned_tables(datasets.main_ed_and_ambulance_counts(spark, sf001))
-    assert shared.count("ed_attendances") == 1 and shared.count("ed_legacy_attendances") == 1
-    rest = _scanned_tables(report.sectioned_history(spark, sf001, materialized=False))
-    for table in ("utc_attendances", "miu_attendances", "miu_legacy_attendances", "inpatient_episodes"):
-        assert rest.count(table) == 1, rest
-    assert "ed_attendances" not in rest and "ed_legacy_attendances" not in rest
+    scanned = _scanned_tables(report.sectioned_history(spark, sf001, materialized=False))
+    for table in (
+        "ed_attendances",
+        "ed_legacy_attendances",
+        "utc_attendances",
+        "miu_attendances",
+        "miu_legacy_attendances",
+        "inpatient_episodes",
+    ):
+        assert scanned.count(table) == 1, scanned
 
 
 def test_history_cutoff_reaches_the_event_scans(spark, sf001):
