@@ -118,18 +118,26 @@ def exclude_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
 
 @dataclass(frozen=True)
 class MonthWindow:
-    """An inclusive run of months to remove for rows whose ``column`` equals ``value``."""
+    """An inclusive run of months to remove for rows whose ``column`` equals ``value``.
+
+    ``where`` adds further ``(column, value)`` equalities that a row must
+    also meet (for instance, the section a window belongs to).
+    """
 
     column: str
     value: str
     first_month: date
     last_month: date
+    where: tuple[tuple[str, object], ...] = ()
 
     def matches(self) -> Column:
         # Null-safe: a NULL key never matches, so the row is kept.
-        return F.col(self.column).eqNullSafe(F.lit(self.value)) & F.col(MONTH).between(
+        cond = F.col(self.column).eqNullSafe(F.lit(self.value)) & F.col(MONTH).between(
             F.lit(self.first_month), F.lit(self.last_month)
         )
+        for col, value in self.where:
+            cond = cond & F.col(col).eqNullSafe(F.lit(value))
+        return cond
 
 
 def window_matches(windows: Sequence[MonthWindow]) -> Column:

@@ -17,6 +17,7 @@ from monthcast.functions.dates import event_date, first_of_month, timestamp_lite
 from monthcast.functions.keys import fold_name
 from monthcast.operators.forecast import ForecastResult, anchor_month_column, forecast_demand
 from monthcast.operators.history import (
+    MonthWindow,
     attach_month,
     count_by_month,
     decode_codes,
@@ -286,17 +287,17 @@ def main_ed_and_ambulance_history(
             )
         ).alias("r"),
     ).select("source", "month_start", "r.*")
-    rules = spark.createDataFrame(
-        [(ed_section, w.value, w.first_month, w.last_month) for w in run.ed_windows],
-        "section int, key string, first_month date, last_month date",
-    )
+    windows = [
+        MonthWindow("key", w.value, w.first_month, w.last_month, where=(("section", ed_section),))
+        for w in run.ed_windows
+    ]
     return tidy_history(
         unpivoted.filter(F.col("value") > 0),
         ["section", "key"],
         run.as_of,
         value_col="value",
         exclude_year_list=run.exclude_years,
-        windows=rules,
+        windows=windows,
     )
 
 

@@ -167,3 +167,11 @@ def test_counts_combine_map_side_before_any_shuffle(spark, calendar):
     # The tree string lists parents first: the partial aggregate sits below (after) the exchange.
     assert 0 <= exchange < partial
     assert {r["n"] for r in counts.filter(F.col("k") == "hot").collect()} and counts.agg(F.sum("n")).first()[0] == 3000
+
+
+def test_window_with_extra_conditions(spark):
+    hist = spark.createDataFrame(
+        [(1, "03", date(2021, 1, 1), 1), (3, "03", date(2021, 1, 1), 2)], "section int, k string, month_start date, v long"
+    )
+    w = MonthWindow("k", "03", date(2020, 10, 1), date(2023, 6, 1), where=(("section", 1),))
+    assert [r["v"] for r in exclude_windows(hist, [w]).collect()] == [2]
