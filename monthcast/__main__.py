@@ -22,6 +22,9 @@ from monthcast.streaming.counts import ed_counts_from_feed
 
 
 def _session() -> SparkSession:
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName("monthcast").config("spark.ui.enabled", "false")
     for k, v in recommended_conf().items():
         builder = builder.config(k, v)

@@ -20,3 +20,9 @@ def test_cli_rejects_a_run_date_after_the_horizon_start(spark, sf001, out_dir):
     with pytest.raises(ValueError):
         main(["run", "--tables", sf001, "--as-of", "2025-05-02", "--output", out_dir])
     assert os.listdir(out_dir) == []
+
+
+def test_cli_keeps_the_active_sessions_settings(spark, sf001, out_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    main(["run", "--tables", sf001, "--as-of", "2024-10-15", "--output", out_dir])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
