@@ -19,7 +19,10 @@ TABLES = ("date_dim", "utc_attendances", "miu_attendances", "miu_legacy_attendan
 
 
 @pytest.fixture(scope="module")
-def derby(spark, sf001):
+def derby(spark, sf001, tmp_path_factory):
+    # Derby writes its log to the working folder unless told otherwise.
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
     for name in TABLES:
         df = read_table(spark, sf001, name)
         df.write.format("jdbc").option("url", URL).option("dbtable", name).options(**DRIVER).mode("overwrite").save()
