@@ -87,7 +87,10 @@ class JdbcTables(Tables):
         if name in self.partitioning:
             col, lo, hi, n = self.partitioning[name]
             kw = {"partition_column": col, "lower_bound": lo, "upper_bound": hi, "num_partitions": n}
-        df = read_jdbc(self.spark, self.url, self.table_names.get(name, name), properties=self.properties, **kw)
+        # Event times are zone-free: read database TIMESTAMPs as such, with no
+        # shift through the session time zone.
+        props = {"preferTimestampNTZ": "true", **self.properties}
+        df = read_jdbc(self.spark, self.url, self.table_names.get(name, name), properties=props, **kw)
         declared = SCHEMAS.get(name)
         if declared is None:
             return df

@@ -15,7 +15,14 @@ from monthcast.sources import JdbcTables, read_jdbc, read_table
 
 URL = "jdbc:derby:memory:monthcast_test;create=true"
 DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-TABLES = ("date_dim", "utc_attendances", "miu_attendances", "miu_legacy_attendances")
+TABLES = (
+    "date_dim",
+    "utc_attendances",
+    "miu_attendances",
+    "miu_legacy_attendances",
+    "ed_attendances",
+    "ed_legacy_attendances",
+)
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +33,12 @@ def derby(spark, sf001, tmp_path_factory):
     for name in TABLES:
         df = read_table(spark, sf001, name)
         df.write.format("jdbc").option("url", URL).option("dbtable", name).options(**DRIVER).mode("overwrite").save()
+    # Spark creates text columns in Derby as CLOB, which Derby cannot compare,
+    # so filters on text are evaluated by Spark rather than pushed down.
     return JdbcTables(
         spark,
         URL,
-        properties=DRIVER,
+        properties={**DRIVER, "pushDownPredicate": "false"},
         partitioning={"miu_legacy_attendances": ("record_id", 1, 100_000, 4)},
     )
 
@@ -40,6 +49,14 @@ def test_history_from_jdbc_equals_history_from_parquet(spark, sf001, derby):
     assert from_db == from_files
 
 
+def test_timestamps_survive_the_database(spark, sf001, derby):
+    from_db = sorted(datasets.ed_history(spark, derby).collect())
+    from_files = sorted(datasets.ed_history(spark, sf001).collect())
+    assert from_db == from_files
+    legacy = derby.ed_legacy_attendances
+    assert dict(legacy.dtypes)["arrival_ts"] == "timestamp_ntz"
+
+
 def test_aggregating_subquery_counts_at_the_source(spark, sf001, derby):
     # Text columns are stored as CLOB, which Derby only groups after a cast.
     code = 'CAST("site_code" AS VARCHAR(64))'
