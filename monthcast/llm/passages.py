@@ -8,12 +8,17 @@ within each window of the next length, the one with the least hash is counted.
 Equal long windows choose equal short ones, so nothing that repeats is missed,
 and only about a quarter of the positions is counted.
 
+A document with the same text as an earlier one loses every word that a window
+covers, so it needs no comparison and is set aside before the windows are
+counted.
+
 Windows are compared by 64-bit hashes. Counting combines before the shuffle,
 so a passage that a third of all documents share is no burden on one task.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from itertools import compress
 
@@ -25,6 +30,8 @@ from pyspark.sql import functions as F
 from monthcast.llm.tables import restored_id, texts_by_id
 from monthcast.llm.words import Words, belongs, find_words, pieces, sliding_min, span_hashes, whole, window_hashes
 
+#: Bits of the hashes on the shortest level. It only chooses candidates, so a rare wrong match does no harm.
+COARSE_BITS = 48
 #: Windows are halved down to a length below this one.
 SHORTEST = 12
 
@@ -60,14 +67,33 @@ def _candidates(words: Words, lengths: list[int], level: int, found: pa.Array |
 
 def _representatives(hashes: np.ndarray, lengths: list[int]) -> np.ndarray:
     """For every window of the second level, the least hash of the first-level windows within it."""
-    return sliding_min(window_hashes(hashes, lengths[0]), lengths[1] - lengths[0] + 1)
+    short = window_hashes(hashes, lengths[0]) >> np.uint64(64 - COARSE_BITS)
+    return sliding_min(short, lengths[1] - lengths[0] + 1)
+
+
+def _is_copy(piece: pa.RecordBatch) -> np.ndarray:
+    """Which texts are among those that an earlier document has as well."""
+    marked = np.zeros(piece.num_rows, bool)
+    for row in np.flatnonzero(piece["copies"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+        marked[row] = hashlib.sha1(piece["body"][row].as_buffer()).hexdigest() in piece["copies"][row].as_py()
+    return marked
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """For each document that has the text of an earlier one, the digests of such texts."""
+    digests = texts.select("rid", F.sha1("body").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("rid").alias("first_rid"), F.max("rid").alias("last_rid"))
+    again = first.where("first_rid < last_rid").select("digest", "first_rid")
+    later = digests.join(again, "digest").where("rid > first_rid")
+    return later.groupBy("rid").agg(F.collect_set("digest").alias("copies"))
 
 
 def _window_keys(lengths: list[int], level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Lists (hash, document) of a level's candidate windows, each once per text."""
+    """Lists (hash, document) of a level's candidate windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "body"):
+            piece = piece.filter(pa.array(~_is_copy(piece)))
             words = find_words(piece["body"])
             _, rows, keys = _candidates(words, lengths, level, piece["found"] if level else None)
             order = np.lexsort((keys, rows)) if level else np.arange(len(keys))
@@ -86,6 +112,7 @@ def _strip(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "body"):
             lost: dict[int, np.ndarray] = {}
+            copy = _is_copy(piece)
             marked = np.flatnonzero(piece["found"].is_valid().to_numpy(zero_copy_only=False))
             if len(marked):
                 part = piece.take(pa.array(marked))
@@ -101,6 +128,8 @@ def _strip(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             kept, total, removed = [], [], []
             for row, body in enumerate(piece["body"].cast(pa.binary()).to_pylist()):
                 parts = body.split()
+                if copy[row] and len(parts) >= window:
+                    lost[row] = np.ones(len(parts), bool)
                 total.append(len(parts))
                 gone = lost.get(row)
                 removed.append(0 if gone is None else int(gone.sum()))
@@ -132,6 +161,7 @@ def remove_repeated_passages(
     ignored. Ids must be whole numbers.
     """
     texts = texts_by_id(docs, id_column, text_column)
+    texts = texts.join(_copies(texts), "rid", "left")
     lengths = level_lengths(window)
     found = None
     for level in range(len(lengths)):
