@@ -74,7 +74,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
             F.struct(F.lit(bit).alias("bit"), F.shiftleft(F.lit(1).cast("long"), bit).alias("change"))
             for bit in range(start, end)
         ]
-    entries = prints.select("fp", F.explode(F.array(*ball)).alias("near")).select(
+    # A few bytes become 65 rows each; a fixed number of partitions keeps them from being merged by their size.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = prints.repartition(tasks, "fp").select("fp", F.explode(F.array(*ball)).alias("near")).select(
         F.col("fp").bitwiseXOR(F.col("near.change")).alias("entry"), F.col("near.change").alias("change")
     )
     filed = (

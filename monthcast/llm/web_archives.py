@@ -284,4 +284,5 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     kinds += [("intact", pa.bool_())] + ([("payload", pa.binary())] if with_payload else [])
     schema = pa.schema(kinds)
     ranges = archives.select("path").distinct().mapInArrow(locate, "path string, start long, length long")
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORD_FIELDS + ", payload binary" * with_payload)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, _RECORD_FIELDS + ", payload binary" * with_payload)
