@@ -58,7 +58,7 @@ def find_lines(texts: pa.Array, words: Words, offsets: np.ndarray) -> Lines:
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     starts = starts[starts < len(data)]
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts, len(data))[1:]
     ends -= (ends > starts) & (data[ends - 1] == 10)
     first = np.searchsorted(words.starts, np.append(starts, len(data)))
     n = np.diff(first)
@@ -93,15 +93,17 @@ class LineModel(NamedTuple):
     def label(self, features: np.ndarray) -> np.ndarray:
         """The most likely labels of one text's lines, by Viterbi decoding."""
         (cc, cb), (bc, bb) = self.pairs.tolist()
-        content, boiler, back = 0.0, 0.0, []
-        for score in self.unary[features].sum(axis=1).tolist():
+        scores, back = self.unary[features].sum(axis=1).tolist(), []
+        content, boiler = 0.0, scores[0]
+        for score in scores[1:]:
             from_content, from_boiler = (content + cc, boiler + bc), (content + cb, boiler + bb)
             back.append((from_content[1] > from_content[0], from_boiler[1] > from_boiler[0]))
             content, boiler = max(from_content), max(from_boiler) + score
-        at, labels = int(boiler > content), []
+        at = int(boiler > content)
+        labels = [at]
         for step in reversed(back):
-            labels.append(at)
             at = int(step[at])
+            labels.append(at)
         return np.array(labels[::-1], np.int64)
 
 

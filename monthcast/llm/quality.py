@@ -81,8 +81,14 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(rows[covered], minlength=len(words.first) - 1)
 
 
-def _measure(model: LineModel | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _measure(
+    model: LineModel | None, carried_text: str | None = None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Measures the texts in ``body``, or in that field of the carried columns, so that no text is sent twice."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if carried_text:
+            batches = (b.append_column("body", b["carried"].field(carried_text).fill_null("")) for b in batches)
         leads = ((np.arange(256) & 0xC0) != 0x80).astype(np.int64)
         for piece in pieces(batches, "body"):
             _, offsets = utf8(piece["body"])
@@ -139,7 +145,8 @@ def rate_documents(
     fields = T.StructType([T.StructField(c, T.LongType()) for c in ("rid", *COUNTS)]).add("content_share", "double")
     if carry:
         fields = fields.add(texts.schema["carried"])
-    measured = texts.mapInArrow(_measure(model), fields)
+    carried_text = text_column if text_column in carry else None
+    measured = (texts.drop("body") if carried_text else texts).mapInArrow(_measure(model, carried_text), fields)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return measured.select(
         restored_id().alias(id_column),

@@ -53,8 +53,8 @@ def test_shards_are_contiguous_and_balanced(spark):
         ids = [-1 if r["doc_id"] is None else r["doc_id"] for r in shards[s]]
         assert min(ids) >= ends
         ends = max(ids)
-    texts = dict(rows)
-    assert all(r["text_crc32"] == zlib.crc32((texts[r["doc_id"]] or "").encode()) for r in got)
+    sums = Counter((i, zlib.crc32((text or "").encode())) for i, text in rows)
+    assert Counter((r["doc_id"], r["text_crc32"]) for r in got) == sums
 
 
 def test_fewer_documents_than_shards(spark):
@@ -86,6 +86,15 @@ def test_quality_counts_match_brute_force(spark):
         assert row["kept"] == (not row["base_failed"])
 
 
+def test_carried_columns_come_back_unchanged(spark):
+    rows = [(i, text, "x") for i, text in enumerate(ODD)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    plain = {r["doc_id"]: tuple(r) for r in rate_documents(docs, None).collect()}
+    for row in rate_documents(docs, None, carry=docs.columns).collect():
+        assert tuple(row["carried"]) == rows[row["doc_id"]]
+        assert tuple(row)[:-1] == plain[row["doc_id"]]
+
+
 def test_quality_verdict_agrees_with_labels(spark, sf001):
     """Of labelled documents that pass the simple rules, nearly all good ones are kept and poor ones dropped."""
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
