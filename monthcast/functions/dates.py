@@ -18,26 +18,11 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_start(c: ColumnOrName) -> Column:
-    """First day of the month of a date or timestamp, as a DATE."""
-    return F.trunc(_col(c), "month")
-
-
-def month_of_year(c: ColumnOrName) -> Column:
-    """Month number 1-12."""
-    return F.month(_col(c))
-
-
 def event_date(c: ColumnOrName) -> Column:
     """Calendar day of a date or a time-zone-free timestamp."""
     return F.to_date(_col(c))
 
 
-def shift_months(c: ColumnOrName, months: int) -> Column:
-    """Moves a date by whole months."""
-    return F.add_months(_col(c), months)
-
-
 def month_sequence(start: Column, stop: Column, step_months: int = 1) -> Column:
     """Array of month starts from ``start`` to ``stop`` inclusive.
 
@@ -76,8 +61,3 @@ def add_months(d: date, months: int) -> date:
     """Adds whole months to a first-of-month date."""
     index = d.year * 12 + (d.month - 1) + months
     return date(index // 12, index % 12 + 1, 1)
-
-
-def months_between(a: date, b: date) -> int:
-    """Whole months from month ``a`` to month ``b``."""
-    return (b.year * 12 + b.month) - (a.year * 12 + a.month)

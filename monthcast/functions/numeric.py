@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator, denominator)
-
-
 def truncate_count(c: Column, places: int = 6) -> Column:
     """Truncates a forecast to a whole number.
 

@@ -3,7 +3,6 @@
 from monthcast.operators.forecast import (
     ForecastResult,
     Horizon,
-    RollingHorizon,
     anchor_month_column,
     default_anchor_month,
     forecast_demand,
@@ -13,7 +12,6 @@ from monthcast.operators.growth import annualised_totals, compound_uplift, mean_
 from monthcast.operators.history import (
     MonthWindow,
     attach_month,
-    conform_columns,
     consolidate_months,
     count_by_month,
     decode_codes,
@@ -23,7 +21,6 @@ from monthcast.operators.history import (
     latest_month,
     monthly_counts,
     sort_series,
-    tag_constant,
     tidy_history,
     union_by_name,
     upsert_rows,
@@ -37,19 +34,17 @@ from monthcast.operators.reshape import (
     year_ordinal,
 )
 from monthcast.operators.seasonal import seasonal_profile, series_catalogue, series_coverage
-from monthcast.operators.spine import chained_base, forecast_spine, month_spine
+from monthcast.operators.spine import chained_base, forecast_spine
 
 __all__ = [
     "ForecastResult",
     "Horizon",
     "MonthWindow",
-    "RollingHorizon",
     "anchor_month_column",
     "annualised_totals",
     "attach_month",
     "chained_base",
     "compound_uplift",
-    "conform_columns",
     "consolidate_months",
     "count_by_month",
     "decode_codes",
@@ -62,7 +57,6 @@ __all__ = [
     "grid_row_counts",
     "latest_month",
     "mean_growth",
-    "month_spine",
     "monthly_counts",
     "pivot_forecast_wide",
     "pivot_year_grid",
@@ -72,7 +66,6 @@ __all__ = [
     "series_catalogue",
     "series_coverage",
     "sort_series",
-    "tag_constant",
     "tidy_history",
     "union_by_name",
     "upsert_rows",

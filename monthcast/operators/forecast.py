@@ -73,26 +73,6 @@ class Horizon:
         return F.lit(self.start), F.lit(self.end), F.lit(self.base_year)
 
 
-@dataclass(frozen=True)
-class RollingHorizon:
-    """A horizon that starts at each row's own run month, for backtests over many run dates.
-
-    ``origin`` names a first-of-month date column (one of the series keys);
-    the horizon is the ``months`` months from it, and the uplift exponent is
-    1 in the origin's year.
-    """
-
-    origin: str
-    months: int
-
-    def check_run_date(self, as_of: date) -> None:
-        return None
-
-    def bounds(self) -> tuple[Column, Column, Column]:
-        start = F.col(self.origin)
-        return start, F.add_months(start, self.months - 1), F.year(start) - F.lit(1)
-
-
 def default_anchor_month(as_of: date) -> date:
     """The last complete month before the run date."""
     return add_months(first_of_month(as_of), -1)
@@ -199,7 +179,7 @@ def forecast_demand(
     history: DataFrame,
     keys: Sequence[str],
     as_of: date,
-    horizon: Horizon | RollingHorizon,
+    horizon: Horizon,
     growth_keys: Sequence[str] | None = None,
     anchor_month: date | Column | None = None,
     value_col: str = "attendances",

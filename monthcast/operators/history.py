@@ -1,9 +1,8 @@
 """From events to a clean monthly history.
 
-The only operators here that see event-sized data are :func:`attach_month`
-and :func:`count_by_month`: a scan, a map-side lookup of the calendar and a
-partial aggregate per task, so only (month, key) partial counts cross the
-shuffle. Everything after works on one row per series and month.
+Only :func:`count_by_month` sees event-sized data: a scan and a partial
+aggregate per task, so only (day, key) partial counts cross the shuffle and
+meet the calendar. Everything after works on one row per series and month.
 """
 
 from __future__ import annotations
@@ -21,24 +20,6 @@ MONTH = "month_start"
 MOY = "moy"
 
 
-def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
-    """Adds a literal column (a site, type, phase or section)."""
-    return df.withColumn(name, F.lit(value))
-
-
-def conform_columns(
-    df: DataFrame,
-    renames: Mapping[str, str] | None = None,
-    keep: Sequence[str] | None = None,
-) -> DataFrame:
-    """Renames columns to common names, then keeps ``keep`` in that order."""
-    if renames:
-        df = df.withColumnsRenamed(dict(renames))
-    if keep is not None:
-        df = df.select(*keep)
-    return df
-
-
 def decode_codes(code: str | Column, mapping: Mapping[str, str], collation: str | None = None) -> Column:
     """Maps codes to labels; any other value (or NULL) gives NULL.
 
@@ -81,9 +62,24 @@ def attach_month(
     )
 
 
-def count_by_month(events: DataFrame, keys: Sequence[str], name: str = "attendances") -> DataFrame:
-    """Counts rows per ``month_start`` and key; NULL months and keys form their own groups."""
-    return events.groupBy(MONTH, *keys).agg(F.count(F.lit(1)).alias(name))
+def count_by_month(
+    events: DataFrame,
+    event_date: Column,
+    keys: Sequence[str],
+    calendar: DataFrame | None = None,
+    name: str = "attendances",
+    counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Counts events per ``month_start`` and key; NULL months and keys form their own groups.
+
+    Events are counted per day first, so the calendar is looked up for a few
+    rows per day and key instead of for every event. ``counts`` names several
+    counts with their conditions, in place of the single count ``name``.
+    """
+    conditions = dict(counts or {name: F.lit(True)})
+    days = events.groupBy(event_date.alias("_day"), *keys).agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
+    dated = attach_month(days, F.col("_day"), calendar)
+    return dated.groupBy(MONTH, *keys).agg(*(F.sum(n).cast("long").alias(n) for n in conditions))
 
 
 def monthly_counts(
@@ -99,7 +95,7 @@ def monthly_counts(
     come from ``calendar`` (``calendar_date, month_start``) when given.
     """
     day = F.to_date(F.col(event_date) if isinstance(event_date, str) else event_date)
-    return count_by_month(attach_month(events, day, calendar), keys, name)
+    return count_by_month(events, day, keys, calendar, name)
 
 
 def filter_complete_months(df: DataFrame, as_of: date) -> DataFrame:
@@ -148,20 +144,8 @@ def window_matches(windows: Sequence[MonthWindow]) -> Column:
     return cond
 
 
-def exclude_windows(df: DataFrame, windows: Sequence[MonthWindow] | DataFrame) -> DataFrame:
-    """Removes rows inside closure or immature-data windows.
-
-    A short list of windows becomes one filter predicate. A rules table with
-    the key columns plus ``first_month`` and ``last_month`` (a NULL key
-    matching any value) is applied as a left anti join instead.
-    """
-    if isinstance(windows, DataFrame):
-        key_cols = [c for c in windows.columns if c not in ("first_month", "last_month")]
-        r = windows.alias("_r")
-        cond = F.col(MONTH).between(F.col("_r.first_month"), F.col("_r.last_month"))
-        for k in key_cols:
-            cond = cond & (F.col(f"_r.{k}").isNull() | (F.col(f"_l.{k}") == F.col(f"_r.{k}")))
-        return df.alias("_l").join(r, cond, "left_anti")
+def exclude_windows(df: DataFrame, windows: Sequence[MonthWindow]) -> DataFrame:
+    """Removes rows inside closure or immature-data windows, by one filter predicate."""
     if not windows:
         return df
     return df.filter(~window_matches(windows))
@@ -211,7 +195,7 @@ def tidy_history(
     as_of: date,
     value_col: str = "attendances",
     exclude_year_list: Iterable[int] = (2020,),
-    windows: Sequence[MonthWindow] | DataFrame = (),
+    windows: Sequence[MonthWindow] = (),
     value_name: str = "attendances",
     constants: Mapping[str, str] | None = None,
 ) -> DataFrame:

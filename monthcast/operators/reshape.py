@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.functions.dates import add_months
@@ -31,6 +32,16 @@ def _no_duplicate_cells(n_rows, n_cells, what: str):
     return F.when(n_rows != n_cells, F.raise_error(F.lit(f"duplicate cells in {what}"))).otherwise(F.lit(True))
 
 
+def _distinct_count(number: Column, limit: int) -> Column:
+    """Distinct values of a number from 0 to ``limit``, from bit masks: it combines like a sum, without a further shuffle."""
+    one = F.lit(1).cast("long")
+    masks = [
+        F.bit_count(F.coalesce(F.bit_or(F.when(number.between(at, at + 59), F.call_function("shiftleft", one, number - at))), F.lit(0)))
+        for at in range(0, limit + 1, 60)
+    ]
+    return reduce(Column.__add__, masks)
+
+
 def pivot_year_grid(
     df: DataFrame,
     index: Sequence[str],
@@ -46,7 +57,7 @@ def pivot_year_grid(
     grid = with_parts.groupBy(*index, "year").agg(
         *cells,
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("_moy").alias("_cells"),
+        _distinct_count(F.col("_moy"), 12).alias("_cells"),
     )
     return grid.filter(_no_duplicate_cells(F.col("_rows"), F.col("_cells"), "year grid")).select(
         *index, "year", *[f"m{m:02d}" for m in range(1, 13)]
@@ -75,10 +86,12 @@ def pivot_forecast_wide(
         F.max(F.when(F.col(MONTH) == F.lit(date.fromisoformat(lab)), F.col(value_col))).cast("long").alias(lab)
         for lab in labels
     ]
+    place = F.months_between(MONTH, F.lit(start)).cast("int")
+    inside = F.col(MONTH).between(F.lit(start), F.lit(end))
     wide = df.groupBy(*index).agg(
         *cells,
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(MONTH).alias("_cells"),
+        F.count_if(inside).alias("_rows"),
+        _distinct_count(F.when(inside, place), len(labels)).alias("_cells"),
     )
     return wide.filter(_no_duplicate_cells(F.col("_rows"), F.col("_cells"), "wide forecast")).select(
         *index, *[F.col(f"`{lab}`") for lab in labels]

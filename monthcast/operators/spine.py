@@ -19,11 +19,6 @@ from monthcast.operators.history import MONTH, MOY
 from monthcast.operators.seasonal import seasonal_profile
 
 
-def month_spine(start: date, end: date) -> Column:
-    """Array of month starts from ``start`` to ``end`` inclusive (NULL when empty)."""
-    return month_sequence(F.lit(start), F.lit(end))
-
-
 def forecast_spine(series_anchors: DataFrame, keys: Sequence[str], horizon: Horizon) -> DataFrame:
     """Every month after each series' anchor month up to the horizon end, labelled by phase.
 

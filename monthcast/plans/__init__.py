@@ -1,4 +1,4 @@
-"""The urgent-care and admissions planning job, built on the generic operators.
+"""The urgent-care and admissions forecasting job, built on the generic operators.
 
 * ``config``: run parameters (run date, horizon, excluded years, closure and
   immature-data windows) and the business rules (site codes, cohort rules,

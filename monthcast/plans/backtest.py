@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.functions.dates import add_months
-from monthcast.operators.forecast import Horizon, RollingHorizon, forecast_demand
-from monthcast.operators.history import MONTH
+from monthcast.operators.forecast import Horizon, forecast_demand
+from monthcast.operators.history import MONTH, exclude_years, filter_complete_months
+from monthcast.operators.rolling import rolling_forecasts
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
-from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.plans.config import DEFAULT_RUN, ForecastRun
 from monthcast.sources.tables import TableSource
 from monthcast.sources.storage import materialize
 
@@ -26,88 +26,62 @@ def abs_pct_error(forecast: str = "forecast", actual: str = "actual"):
 def forecast_backtest(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
+    run: ForecastRun = DEFAULT_RUN,
     backtest_as_of: date = date(2023, 10, 15),
     backtest_horizon: Horizon = Horizon(date(2024, 4, 1), date(2024, 9, 1)),
 ) -> DataFrame:
     """Reruns the main-ED forecast at an earlier run date and compares it with what happened.
 
-    The history is built with the earlier run date (its later months are
-    cut off); the actuals come from the current run's history.
+    The earlier run sees the current history up to the month before its date.
     """
-    past = run.with_(as_of=backtest_as_of, horizon=backtest_horizon)
-    history = materialize(D.ed_history(spark, base_dir, past))
-    fc = forecast_demand(history, D.ED_KEYS, past.as_of, past.horizon).forecast
-    actual = D.ed_history(spark, base_dir, run).select(*D.ED_KEYS, MONTH, F.col("attendances").alias("actual"))
+    history = materialize(D.ed_history(spark, base_dir, run))
+    past = filter_complete_months(history, backtest_as_of)
+    fc = forecast_demand(past, D.ED_KEYS, backtest_as_of, backtest_horizon).forecast
+    actual = history.select(*D.ED_KEYS, MONTH, F.col("attendances").alias("actual"))
     return fc.join(actual, [*D.ED_KEYS, MONTH], "left").select(
         *D.ED_KEYS, MONTH, "forecast", "actual", abs_pct_error().alias("abs_pct_error")
     )
 
 
-def year_exclusion_scenarios(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
-    """The main-ED forecast with the abnormal year excluded (as planned) and kept."""
-    excluded = D.ed_forecast(spark, base_dir, run).forecast.withColumn("scenario", F.lit("exclude_2020"))
-    kept = D.ed_forecast(spark, base_dir, run.with_(exclude_years=())).forecast.withColumn(
-        "scenario", F.lit("keep_2020")
+def year_exclusion_scenarios(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """The main-ED forecast with the abnormal year excluded (as in the monthly run) and kept."""
+    whole = materialize(D.ed_history(spark, base_dir, run.with_(exclude_years=())))
+    excluded = D.ed_forecast_from(exclude_years(whole, run.exclude_years), run).forecast
+    kept = D.ed_forecast_from(whole, run).forecast
+    return (
+        excluded.withColumn("scenario", F.lit("exclude_2020"))
+        .unionByName(kept.withColumn("scenario", F.lit("keep_2020")))
+        .select("scenario", *D.ED_KEYS, MONTH, "forecast")
     )
-    return excluded.unionByName(kept).select("scenario", *D.ED_KEYS, MONTH, "forecast")
 
 
-def monthly_origins(first: date, last: date) -> list[date]:
-    """First days of every month from ``first`` to ``last``."""
-    out, m = [], first.replace(day=1)
-    while m <= last:
-        out.append(m)
-        m = add_months(m, 1)
-    return out
+def rolling_errors_from(history: DataFrame, last_origin: date, lead_months: int = 12) -> DataFrame:
+    """Forecasts of every series of a stacked history from every month up to ``last_origin``, next to the actuals."""
+    fc = rolling_forecasts(history, R.SERIES_KEYS, R.SEGMENT_KEYS, last_origin, lead_months)
+    actual = history.select(*R.SERIES_KEYS, MONTH, F.col("attendances").alias("actual"))
+    return fc.join(actual, [*R.SERIES_KEYS, MONTH], "left").select(
+        "origin", *R.SERIES_KEYS, "lead", MONTH, "forecast", "actual", abs_pct_error().alias("abs_pct_error")
+    )
 
 
 def rolling_origin_errors(
-    spark: SparkSession,
-    base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
-    origins: Sequence[date] | None = None,
-    lead_months: int = 12,
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, lead_months: int = 12
 ) -> DataFrame:
-    """Forecasts of every series from many past run months, next to the actuals.
-
-    Each history row is copied to every run month (``origin``) after it,
-    by a generator rather than a join, and the origin becomes one more
-    series key: one plan forecasts all origins at once. The run-specific
-    immature-month rule and anchor override are not applied, since past run
-    months saw mature data; the anchor is the month before each origin.
-    Only origins whose whole lead window is already observed are used.
+    """Forecasts of every series from every past run month (``origin``), next to the actuals.
+
+    A series is forecast from its second month on, up to the last origin whose
+    whole lead lies before the run month. The month that is incomplete at
+    the run date is no actual and no anchor; other months have matured since,
+    so every forecast is anchored on the month before its origin.
     """
-    mature = run.with_(admissions_immature_month=None, admissions_one_plus_anchor=None)
-    if origins is None:
-        last_origin = add_months(mature.anchor_month, -(lead_months - 1))
-        origins = monthly_origins(date(2016, 1, 1), last_origin)
-    origins = sorted(set(origins))
-    hist = R.sectioned_history(spark, base_dir, mature)
-    origin_array = F.array(*[F.lit(o) for o in origins])
-    replicated = hist.withColumn("origin", F.explode(F.filter(origin_array, lambda o: o > F.col(MONTH))))
-    keys = ["origin", *R.SERIES_KEYS]
-    fc = forecast_demand(
-        replicated,
-        keys,
-        mature.as_of,
-        RollingHorizon("origin", lead_months),
-        growth_keys=["origin", *R.SEGMENT_KEYS],
-        anchor_month=F.add_months(F.col("origin"), -1),
-    ).forecast
-    actual = hist.select(*R.SERIES_KEYS, MONTH, F.col("attendances").alias("actual"))
-    return (
-        fc.join(actual, [*R.SERIES_KEYS, MONTH], "left")
-        .withColumn("lead", (F.months_between(MONTH, "origin").cast("int") + 1))
-        .select(*keys, "lead", MONTH, "forecast", "actual", abs_pct_error().alias("abs_pct_error"))
-    )
+    history = R.sectioned_history(spark, base_dir, run)
+    return rolling_errors_from(history, add_months(run.anchor_month, 1 - lead_months), lead_months)
 
 
 def rolling_origin_accuracy(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
-    origins: Sequence[date] | None = None,
+    run: ForecastRun = DEFAULT_RUN,
     lead_months: int = 12,
 ) -> DataFrame:
     """Forecast error per section and lead month over many past run months.
@@ -117,9 +91,12 @@ def rolling_origin_accuracy(
     of absolute errors over the sum of actuals and ``bias`` the sum of
     errors over the sum of actuals (positive when the method over-forecasts).
     """
-    errors = rolling_origin_errors(spark, base_dir, run, origins, lead_months).filter(
-        F.col("forecast").isNotNull() & F.col("actual").isNotNull()
-    )
+    return accuracy_of(rolling_origin_errors(spark, base_dir, run, lead_months))
+
+
+def accuracy_of(errors: DataFrame) -> DataFrame:
+    """The error measures of :func:`rolling_origin_accuracy` for given forecasts and actuals."""
+    errors = errors.filter(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
     err = (F.col("forecast") - F.col("actual")).cast("double")
     return (
         errors.groupBy("section", "lead")

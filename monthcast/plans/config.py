@@ -1,4 +1,4 @@
-"""Parameters and business rules of the urgent-care and admissions planning job.
+"""Parameters and business rules of the urgent-care and admissions forecasting job.
 
 Everything that the job used to hard-code (run date, horizon, closures,
 code lists) is a value here, passed explicitly to the plans.
@@ -78,22 +78,31 @@ MIU_LEGACY_FROM = date(2011, 1, 1)
 MIU_LEGACY_TYPE = "03"
 ED_LEGACY_TYPE = "01"
 
+# First day of the current main-ED system.
+ED_CURRENT_FROM = date(2017, 11, 20)
+
 
 @dataclass(frozen=True)
-class PlanningRun:
-    """One run of the planning job.
+class ForecastRun:
+    """One run of the forecasting job.
 
     ``as_of`` is the run date: its month is incomplete and never used, and the
     anchor month is the month before it. Months of ``exclude_years`` are
-    dropped from every history. ``admissions_immature_month`` is removed from
-    the 1+ day band, which is then anchored on ``admissions_one_plus_anchor``.
+    dropped from every history.
+
+    Longer stays reach the warehouse late, so the 1+ day band is not complete
+    in the month before the run date. That month is removed from the band,
+    which is then anchored on the month before it. ``immature_month`` and
+    ``one_plus_anchor`` name other months; ``drop_immature_month=False`` keeps
+    every month and anchors the band like all others.
     """
 
     as_of: date = date(2024, 10, 15)
     horizon: Horizon = field(default_factory=lambda: Horizon(date(2025, 4, 1), date(2031, 3, 1)))
     exclude_years: tuple[int, ...] = (2020,)
-    admissions_immature_month: date | None = date(2024, 9, 1)
-    admissions_one_plus_anchor: date | None = date(2024, 8, 1)
+    immature_month: date | None = None
+    one_plus_anchor: date | None = None
+    drop_immature_month: bool = True
     ed_windows: tuple[MonthWindow, ...] = (
         # The on-site GP stream was almost closed from October 2020 to June 2023.
         MonthWindow("department_type", "03", date(2020, 10, 1), date(2023, 6, 1)),
@@ -102,22 +111,32 @@ class PlanningRun:
         # Westcombe minor injury unit was closed from August 2019 to February 2020.
         MonthWindow("site", "Westcombe MIU", date(2019, 8, 1), date(2020, 2, 1)),
     )
-    recorded_before: date | None = None
-    """When set, only current-system ED rows recorded before this day are read."""
 
     @property
     def anchor_month(self) -> date:
         return add_months(first_of_month(self.as_of), -1)
 
+    @property
+    def admissions_immature_month(self) -> date | None:
+        """The month to remove from the 1+ day band, if any."""
+        return (self.immature_month or self.anchor_month) if self.drop_immature_month else None
+
+    @property
+    def admissions_one_plus_anchor(self) -> date:
+        """The anchor month of the 1+ day band."""
+        immature = self.admissions_immature_month
+        default = add_months(immature, -1) if immature == self.anchor_month else self.anchor_month
+        return self.one_plus_anchor or default
+
     @property
     def admissions_windows(self) -> tuple[MonthWindow, ...]:
-        if self.admissions_immature_month is None:
-            return ()
         m = self.admissions_immature_month
+        if m is None:
+            return ()
         return (MonthWindow("stay_band", ONE_PLUS_DAY_BAND, m, m),)
 
-    def with_(self, **changes) -> PlanningRun:
+    def with_(self, **changes) -> ForecastRun:
         return replace(self, **changes)
 
 
-DEFAULT_RUN = PlanningRun()
+DEFAULT_RUN = ForecastRun()

@@ -1,4 +1,4 @@
-"""The four datasets of the planning job: source counts, clean histories, forecasts.
+"""The four datasets of the forecasting job: source counts, clean histories, forecasts.
 
 Each dataset reads its source systems with declared schemas, dates every
 event through the calendar, counts per source, month and key, and then
@@ -25,7 +25,7 @@ from monthcast.operators.history import (
     union_by_name,
 )
 from monthcast.plans import config as C
-from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.plans.config import DEFAULT_RUN, ForecastRun
 from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, Tables, open_tables
 
@@ -35,7 +35,7 @@ def calendar(t: Tables) -> DataFrame:
     return t.date_dim.select("calendar_date", "month_start")
 
 
-def in_history(raw: str, run: PlanningRun, timestamp: bool = False) -> Column:
+def in_history(raw: str, run: ForecastRun, timestamp: bool = False) -> Column:
     """Events that can reach the clean history: dated before the run's month, outside excluded years.
 
     Stated on the raw date or timestamp column as plain range comparisons, so
@@ -54,28 +54,36 @@ def in_history(raw: str, run: PlanningRun, timestamp: bool = False) -> Column:
     return cond
 
 
-def _keep(df: DataFrame, raw: str, run: PlanningRun, complete_only: bool, timestamp: bool = False) -> DataFrame:
+def _keep(df: DataFrame, raw: str, run: ForecastRun, complete_only: bool, timestamp: bool = False) -> DataFrame:
     return df.filter(in_history(raw, run, timestamp)) if complete_only else df
 
 
 def _count(events: DataFrame, t: Tables, keys: list[str], name: str, out_order: list[str]) -> DataFrame:
-    dated = attach_month(events, F.col("_date"), calendar(t)).drop("_date")
-    return count_by_month(dated, keys, name).select(*out_order)
+    return count_by_month(events, F.col("_date"), keys, calendar(t), name).select(*out_order)
 
 
 # ---------------------------------------------------------------- main ED
 
 
-def ed_current_rows(t: Tables, run: PlanningRun) -> DataFrame:
-    """Current-system ED attendances, optionally only those recorded before a cut-off day."""
-    rows = t.ed_attendances
-    if run.recorded_before is not None:
-        rows = rows.filter(F.col("recorded_ts") < F.lit(run.recorded_before.isoformat()).cast("timestamp_ntz"))
-    return rows
+def _ed_events(t: Tables, run: ForecastRun, complete_only: bool) -> DataFrame:
+    """Main ED attendances of both systems: ``source, department_type, _date, recorded_ts`` (NULL for the legacy system)."""
+    current = _keep(t.ed_attendances, "arrival_date", run, complete_only).select(
+        F.lit("current").alias("source"), "department_type", F.col("arrival_date").alias("_date"), "recorded_ts"
+    )
+    lo, hi = C.ED_LEGACY_MONTHS
+    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
+        F.col("arrival_year_month").between(lo, hi) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
+    ).select(
+        F.lit("legacy").alias("source"),
+        F.lit(C.ED_LEGACY_TYPE).alias("department_type"),
+        event_date("arrival_ts").alias("_date"),
+        F.lit(None).cast("timestamp_ntz").alias("recorded_ts"),
+    )
+    return current.unionByName(legacy)
 
 
 def ed_monthly_counts(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, complete_only: bool = False
 ) -> DataFrame:
     """Main ED attendances per source system, month and department type, before cleaning.
 
@@ -86,21 +94,8 @@ def ed_monthly_counts(
     year-month text) at the main campus, dated by arrival time, all type 01.
     """
     t = open_tables(spark, base_dir)
-    current = _keep(ed_current_rows(t, run), "arrival_date", run, complete_only).select(
-        F.lit("current").alias("source"),
-        F.col("department_type"),
-        F.col("arrival_date").alias("_date"),
-    )
-    lo, hi = C.ED_LEGACY_MONTHS
-    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
-        F.col("arrival_year_month").between(lo, hi) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
-    ).select(
-        F.lit("legacy").alias("source"),
-        F.lit(C.ED_LEGACY_TYPE).alias("department_type"),
-        event_date("arrival_ts").alias("_date"),
-    )
     return _count(
-        current.unionByName(legacy),
+        _ed_events(t, run, complete_only),
         t,
         ["source", "department_type"],
         "attendances",
@@ -108,28 +103,59 @@ def ed_monthly_counts(
     )
 
 
-def ed_history(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, apply_windows: bool = True
-) -> DataFrame:
-    """Clean monthly history per department type at the main ED.
+def ed_histories_before_and_now(
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun, previous_as_of: date
+) -> tuple[DataFrame, DataFrame]:
+    """The main-ED history as a run on ``previous_as_of`` saw it, and as ``run`` sees it, from one pass over each table.
 
-    Columns ``department_type, site, month_start, moy, attendances``.
+    The earlier run saw only current-system rows recorded before its date.
     """
+    t = open_tables(spark, base_dir)
+    seen = F.col("recorded_ts") < F.lit(previous_as_of.isoformat()).cast("timestamp_ntz")
+    events = _ed_events(t, run, complete_only=True)
+    counts = materialize(
+        count_by_month(
+            events,
+            F.col("_date"),
+            ["source", "department_type"],
+            calendar(t),
+            counts={"attendances": F.lit(True), "before": (F.col("source") == "legacy") | seen},
+        )
+    )
+    previous = run.with_(as_of=previous_as_of)
+    return (
+        _tidy_ed(counts.where("before > 0").drop("attendances"), previous, value_col="before"),
+        _tidy_ed(counts.drop("before"), run),
+    )
+
+
+def _tidy_ed(counts: DataFrame, run: ForecastRun, apply_windows: bool = True, value_col: str = "attendances") -> DataFrame:
     return tidy_history(
-        ed_monthly_counts(spark, base_dir, run, complete_only=True),
+        counts,
         ["department_type"],
         run.as_of,
+        value_col=value_col,
         exclude_year_list=run.exclude_years,
         windows=run.ed_windows if apply_windows else (),
         constants={"site": C.MAIN_ED_SITE},
     )
 
 
+def ed_history(
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, apply_windows: bool = True
+) -> DataFrame:
+    """Clean monthly history per department type at the main ED.
+
+    Columns ``department_type, site, month_start, moy, attendances``.
+    """
+    return _tidy_ed(ed_monthly_counts(spark, base_dir, run, complete_only=True), run, apply_windows)
+
+
 # ---------------------------------------------------------------- satellite sites
 
 
 def satellite_monthly_counts(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, complete_only: bool = False
 ) -> DataFrame:
     """Treatment-centre and minor-injury attendances per source, month, type and site.
 
@@ -167,7 +193,7 @@ def satellite_monthly_counts(
 
 
 def satellite_history(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, apply_windows: bool = True
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, apply_windows: bool = True
 ) -> DataFrame:
     """Clean monthly history per department type and satellite site."""
     return tidy_history(
@@ -183,7 +209,7 @@ def satellite_history(
 
 
 def ambulance_monthly_counts(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, complete_only: bool = False
 ) -> DataFrame:
     """Ambulance arrivals at the main ED per source system and month, before cleaning.
 
@@ -193,7 +219,7 @@ def ambulance_monthly_counts(
     """
     t = open_tables(spark, base_dir)
     current = (
-        _keep(ed_current_rows(t, run), "arrival_date", run, complete_only)
+        _keep(t.ed_attendances, "arrival_date", run, complete_only)
         .filter(F.col("ambulance_arrival_ts") > timestamp_literal(C.AMBULANCE_CURRENT_AFTER))
         .select(F.lit("current").alias("source"), F.col("arrival_date").alias("_date"))
     )
@@ -208,7 +234,7 @@ def ambulance_monthly_counts(
     )
 
 
-def ambulance_history(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def ambulance_history(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Clean monthly history of ambulance arrivals as the single series ``'Ambulance'``."""
     return tidy_history(
         ambulance_monthly_counts(spark, base_dir, run, complete_only=True),
@@ -221,7 +247,7 @@ def ambulance_history(spark: SparkSession, base_dir: TableSource, run: PlanningR
 
 
 def main_ed_and_ambulance_counts(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, complete_only: bool = False
 ) -> DataFrame:
     """Main ED attendances and ambulance arrivals counted in one pass over each ED system.
 
@@ -232,7 +258,7 @@ def main_ed_and_ambulance_counts(
     """
     t = open_tables(spark, base_dir)
     after = timestamp_literal(C.AMBULANCE_CURRENT_AFTER)
-    current = _keep(ed_current_rows(t, run), "arrival_date", run, complete_only).select(
+    current = _keep(t.ed_attendances, "arrival_date", run, complete_only).select(
         F.lit("current").alias("source"),
         F.col("department_type"),
         F.col("arrival_date").alias("_date"),
@@ -251,14 +277,17 @@ def main_ed_and_ambulance_counts(
         ym.between(ed_lo, ed_hi).alias("_ed"),
         (ym.between(amb_lo, amb_hi) & (F.col("arrival_mode") == C.AMBULANCE_LEGACY_MODE)).alias("_amb"),
     )
-    dated = attach_month(current.unionByName(legacy), F.col("_date"), calendar(t))
-    return dated.groupBy("source", "month_start", "department_type").agg(
-        F.count_if("_ed").alias("attendances"), F.count_if("_amb").alias("arrivals")
+    return count_by_month(
+        current.unionByName(legacy),
+        F.col("_date"),
+        ["source", "department_type"],
+        calendar(t),
+        counts={"attendances": F.col("_ed"), "arrivals": F.col("_amb")},
     )
 
 
 def main_ed_and_ambulance_history(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, ed_section: int = 1, ambulance_section: int = 3
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, ed_section: int = 1, ambulance_section: int = 3
 ) -> DataFrame:
     """The clean main-ED and ambulance histories in one plan: ``section, key, month_start, moy, attendances``.
 
@@ -341,8 +370,15 @@ def stay_band(length_of_stay: str = "length_of_stay") -> Column:
     )
 
 
+def _cohort_episodes(t: Tables, run: ForecastRun, complete_only: bool) -> DataFrame:
+    kept = _keep(episodes_with_specialty(t), "admit_ts", run, complete_only, timestamp=True)
+    for _, rule in cohort_rules():
+        kept = kept.filter(rule)
+    return kept
+
+
 def admissions_cohort(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, complete_only: bool = False
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, complete_only: bool = False
 ) -> DataFrame:
     """Episodes counting as non-elective admissions at the main hospital.
 
@@ -350,10 +386,7 @@ def admissions_cohort(
     (through the calendar), specialty name, national specialty and stay band.
     """
     t = open_tables(spark, base_dir)
-    kept = _keep(episodes_with_specialty(t), "admit_ts", run, complete_only, timestamp=True)
-    for _, rule in cohort_rules():
-        kept = kept.filter(rule)
-    dated = attach_month(kept, event_date("admit_ts"), calendar(t))
+    dated = attach_month(_cohort_episodes(t, run, complete_only), event_date("admit_ts"), calendar(t))
     return dated.select(
         "episode_id", "month_start", "specialty", "national_specialty", stay_band().alias("stay_band")
     )
@@ -362,7 +395,7 @@ def admissions_cohort(
 def admissions_monthly_counts(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
+    run: ForecastRun = DEFAULT_RUN,
     fold_names: bool = False,
     complete_only: bool = False,
 ) -> DataFrame:
@@ -371,18 +404,19 @@ def admissions_monthly_counts(
     With ``fold_names`` the specialty is replaced by ``folded``: the name with
     trailing spaces removed and lower-cased, so spelling variants pool.
     """
-    cohort = admissions_cohort(spark, base_dir, run, complete_only)
+    t = open_tables(spark, base_dir)
+    cohort = _cohort_episodes(t, run, complete_only).withColumn("stay_band", stay_band())
     name = "specialty"
     if fold_names:
         cohort = cohort.withColumn("folded", fold_name("specialty"))
         name = "folded"
-    return cohort.groupBy("month_start", name, "stay_band").agg(F.count(F.lit(1)).alias("admissions"))
+    return count_by_month(cohort, event_date("admit_ts"), [name, "stay_band"], calendar(t), "admissions")
 
 
 def admissions_history(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
+    run: ForecastRun = DEFAULT_RUN,
     fold_names: bool = False,
     apply_windows: bool = True,
 ) -> DataFrame:
@@ -401,7 +435,7 @@ def admissions_history(
     )
 
 
-def admissions_band_history(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_band_history(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """The admissions history rolled up from specialty to stay band."""
     hist = admissions_history(spark, base_dir, run)
     return hist.groupBy("stay_band", "month_start").agg(
@@ -409,10 +443,8 @@ def admissions_band_history(spark: SparkSession, base_dir: TableSource, run: Pla
     ).select("stay_band", "month_start", F.col("moy").cast("int"), "attendances")
 
 
-def admissions_anchor(run: PlanningRun) -> Column | date:
+def admissions_anchor(run: ForecastRun) -> Column | date:
     """Anchor month of each admissions series: the 1+ day band may start from an earlier month."""
-    if run.admissions_one_plus_anchor is None:
-        return run.anchor_month
     return anchor_month_column(run.anchor_month, [({"stay_band": C.ONE_PLUS_DAY_BAND}, run.admissions_one_plus_anchor)])
 
 
@@ -424,23 +456,23 @@ AMBULANCE_KEYS = ["series"]
 ADMISSIONS_KEYS = ["specialty", "stay_band"]
 
 
-def ed_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def ed_forecast_from(history: DataFrame, run: ForecastRun = DEFAULT_RUN) -> ForecastResult:
     """The main-ED forecast rule (per department type, growth per series) on a given history."""
     return forecast_demand(history, ED_KEYS, run.as_of, run.horizon)
 
 
-def satellite_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def satellite_forecast_from(history: DataFrame, run: ForecastRun = DEFAULT_RUN) -> ForecastResult:
     """The satellite-site forecast rule (per type and site, growth per series) on a given history."""
     return forecast_demand(history, SATELLITE_KEYS, run.as_of, run.horizon)
 
 
-def ambulance_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def ambulance_forecast_from(history: DataFrame, run: ForecastRun = DEFAULT_RUN) -> ForecastResult:
     """The ambulance forecast rule (one series) on a given history."""
     return forecast_demand(history, AMBULANCE_KEYS, run.as_of, run.horizon)
 
 
 def admissions_forecast_from(
-    history: DataFrame, run: PlanningRun = DEFAULT_RUN, pooled: bool = True, name: str = "specialty"
+    history: DataFrame, run: ForecastRun = DEFAULT_RUN, pooled: bool = True, name: str = "specialty"
 ) -> ForecastResult:
     """Admissions per specialty and stay band; growth pooled per band unless ``pooled`` is off."""
     keys = [name, "stay_band"]
@@ -459,17 +491,17 @@ def admissions_forecast_from(
 # growth estimate, so the event tables behind it are scanned once.
 
 
-def ed_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def ed_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> ForecastResult:
     """Main-ED attendances per department type over the horizon, from both ED systems."""
     return ed_forecast_from(materialize(ed_history(spark, base_dir, run)), run)
 
 
-def satellite_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def satellite_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> ForecastResult:
     """Satellite-site attendances per department type and site over the horizon, from three sources."""
     return satellite_forecast_from(materialize(satellite_history(spark, base_dir, run)), run)
 
 
-def ambulance_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> ForecastResult:
+def ambulance_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> ForecastResult:
     """Ambulance arrivals at the main ED over the horizon, from both ED systems."""
     return ambulance_forecast_from(materialize(ambulance_history(spark, base_dir, run)), run)
 
@@ -477,7 +509,7 @@ def ambulance_forecast(spark: SparkSession, base_dir: TableSource, run: Planning
 def admissions_forecast(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
+    run: ForecastRun = DEFAULT_RUN,
     pooled: bool = True,
     fold_names: bool = False,
 ) -> ForecastResult:
@@ -487,11 +519,11 @@ def admissions_forecast(
     return admissions_forecast_from(history, run, pooled, name)
 
 
-def admissions_forecast_own_growth(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_forecast_own_growth(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Admissions per specialty and stay band with growth estimated per series, not per band."""
     return admissions_forecast(spark, base_dir, run, pooled=False).forecast
 
 
-def admissions_forecast_folded_names(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_forecast_folded_names(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Admissions forecast with specialty names that differ only in case or trailing spaces pooled."""
     return admissions_forecast(spark, base_dir, run, fold_names=True).forecast

@@ -7,6 +7,7 @@ aggregate per task and a small shuffle of partial results.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from monthcast.functions.keys import fold_name, series_label
 from monthcast.operators.history import MONTH, decode_codes, union_by_name, window_matches
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
-from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.plans.config import DEFAULT_RUN, ForecastRun
+from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, Tables, open_tables
 
 
@@ -32,7 +34,7 @@ def event_dates(t: Tables) -> dict[str, Column]:
     }
 
 
-def calendar_unmatched_events(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def calendar_unmatched_events(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Per event table: all rows, rows with a NULL date, and dated rows the calendar lacks."""
     t = open_tables(spark, base_dir)
     cal = t.date_dim.select(F.col("calendar_date").alias("_cal_date"))
@@ -49,7 +51,7 @@ def calendar_unmatched_events(spark: SparkSession, base_dir: TableSource, run: P
     return union_by_name(parts)
 
 
-def rows_after_cutoff(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def rows_after_cutoff(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Per event table: rows dated in the incomplete run month, and rows dated after it."""
     t = open_tables(spark, base_dir)
     this_month = first_of_month(run.as_of)
@@ -89,7 +91,7 @@ def count_repeats(df: DataFrame, identity: Sequence[str] | None = None) -> DataF
 
 
 def duplicate_event_rows(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, trust_identity: bool = True
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, trust_identity: bool = True
 ) -> DataFrame:
     """Per event table: rows, distinct rows over all columns and the repeats.
 
@@ -107,7 +109,7 @@ def duplicate_event_rows(
     return union_by_name(parts)
 
 
-def unmapped_site_codes(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def unmapped_site_codes(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Raw minor-injury site codes that decode to no site, with the rows they lose."""
     t = open_tables(spark, base_dir)
     miu = t.miu_attendances.select(
@@ -126,7 +128,7 @@ def unmapped_site_codes(spark: SparkSession, base_dir: TableSource, run: Plannin
     )
 
 
-def unmapped_specialties(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def unmapped_specialties(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Local specialty codes with no national specialty, so their admissions never count."""
     t = open_tables(spark, base_dir)
     per_code = t.inpatient_episodes.groupBy("local_specialty").agg(F.count(F.lit(1)).alias("rows"))
@@ -139,7 +141,7 @@ def unmapped_specialties(spark: SparkSession, base_dir: TableSource, run: Planni
     )
 
 
-def specialty_name_variants(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def specialty_name_variants(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Specialty names that differ only in case or trailing spaces (separate series)."""
     t = open_tables(spark, base_dir)
     per_name = (
@@ -152,7 +154,7 @@ def specialty_name_variants(spark: SparkSession, base_dir: TableSource, run: Pla
     return per_name.withColumn("_n", spellings).filter(F.col("_n") > 1).select("folded", "specialty", "rows")
 
 
-def legacy_month_text_mismatch(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def legacy_month_text_mismatch(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Legacy ED rows whose year-month text (used to select) disagrees with their arrival time."""
     t = open_tables(spark, base_dir)
     ts_month = F.date_format("arrival_ts", "yyyyMM")
@@ -165,13 +167,14 @@ def legacy_month_text_mismatch(spark: SparkSession, base_dir: TableSource, run:
     )
 
 
-def source_overlap_months(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def source_overlap_months(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Months in which two or more source systems count the same series."""
-    ed = D.ed_monthly_counts(spark, base_dir, run).filter(F.col("department_type").isNotNull())
+    both = materialize(D.main_ed_and_ambulance_counts(spark, base_dir, run))
+    ed = both.filter(F.col("department_type").isNotNull() & (F.col("attendances") > 0))
     sat = D.satellite_monthly_counts(spark, base_dir, run).filter(
         F.col("department_type").isNotNull() & F.col("site").isNotNull()
     )
-    amb = D.ambulance_monthly_counts(spark, base_dir, run)
+    amb = both.filter(F.col("arrivals") > 0)
     stacked = union_by_name(
         [
             ed.select(
@@ -208,7 +211,7 @@ def source_overlap_months(spark: SparkSession, base_dir: TableSource, run: Plann
     )
 
 
-def closure_window_removed(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def closure_window_removed(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """History months that the closure and immature-data windows remove, with their values."""
     ed = D.ed_history(spark, base_dir, run, apply_windows=False)
     sat = D.satellite_history(spark, base_dir, run, apply_windows=False)
@@ -233,7 +236,7 @@ def closure_window_removed(spark: SparkSession, base_dir: TableSource, run: Plan
     return union_by_name(parts)
 
 
-def admissions_cohort_funnel(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_cohort_funnel(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Episode rows remaining after each admission-cohort rule, applied in order.
 
     All steps are counted in one pass: each row carries the running AND of
@@ -258,27 +261,30 @@ def admissions_cohort_funnel(spark: SparkSession, base_dir: TableSource, run: Pl
 RECORDING_LAG_BUCKETS = ((0, 0), (1, 1), (2, 7), (8, 30), (31, 60), (61, 120), (121, None))
 
 
-def recording_lag_profile(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def recording_lag_profile(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """How long current-system ED rows take to reach the warehouse, per department type.
 
     The lag is whole days from arrival date to recording. Per type and lag
-    bucket: ``rows`` and ``cumulative_share``, the share of the type's dated
+    bucket: ``rows`` and ``cumulative_share``, the share of the type's
     rows recorded within the bucket's last day. It shows how much of the
     latest months is still missing at a run date, which is why the most
-    recent month of a series can be too immature to anchor on. Rows without
-    an arrival date are left out.
+    recent month of a series can be too immature to anchor on.
+
+    Only arrivals old enough to have shown the longest lag are counted: a
+    recent one can only have been recorded soon. Dates before the system
+    began, or after the row was recorded, are typing errors and left out.
     """
     t = open_tables(spark, base_dir)
     lag = F.datediff(F.to_date("recorded_ts"), F.col("arrival_date"))
+    longest = RECORDING_LAG_BUCKETS[-1][0]
+    counted = F.col("arrival_date").between(F.lit(C.ED_CURRENT_FROM), F.lit(run.as_of - timedelta(days=longest))) & (lag >= 0)
     bucket = None
     for lo, hi in RECORDING_LAG_BUCKETS:
         cond = lag >= lo if hi is None else lag.between(lo, hi)
         value = F.lit(lo)
         bucket = F.when(cond, value) if bucket is None else bucket.when(cond, value)
-    # Recorded before arrival (a keying error) counts in the first bucket.
-    bucket = bucket.otherwise(F.lit(0))
     per_bucket = (
-        t.ed_attendances.filter(F.col("arrival_date").isNotNull())
+        t.ed_attendances.filter(counted)
         .groupBy("department_type", bucket.alias("lag_days_from"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )

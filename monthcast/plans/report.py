@@ -1,4 +1,4 @@
-"""The planning report: the four forecasts side by side, with their inputs explained.
+"""The forecast report: the four forecasts side by side, with their inputs explained.
 
 Sections are 1 main ED, 2 satellite sites, 3 ambulance arrivals and 4
 admissions (at specialty level). A series is labelled by its key values
@@ -25,7 +25,7 @@ from monthcast.operators.spine import chained_base as _chained_base
 from monthcast.operators.spine import forecast_spine as _forecast_spine
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
-from monthcast.plans.config import DEFAULT_RUN, PlanningRun
+from monthcast.plans.config import DEFAULT_RUN, ForecastRun
 from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, open_tables
 
@@ -47,7 +47,7 @@ def _sectioned(df: DataFrame, section: int, label: Column, segment: Column) -> D
 
 
 def sectioned_history(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, materialized: bool = True
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, materialized: bool = True
 ) -> DataFrame:
     """The four clean histories stacked: ``section, series, segment, month_start, moy, attendances``.
 
@@ -75,23 +75,21 @@ def sectioned_history(
     return materialize(stacked) if materialized else stacked
 
 
-def section_anchor_month(run: PlanningRun = DEFAULT_RUN) -> Column:
+def section_anchor_month(run: ForecastRun = DEFAULT_RUN) -> Column:
     """Anchor month per sectioned series: the run's anchor, or the override of the 1+ day band."""
     default = F.lit(run.anchor_month)
-    if run.admissions_one_plus_anchor is None:
-        return default
     override = (F.col("section") == ADMISSIONS) & (F.col("segment") == C.ONE_PLUS_DAY_BAND)
     return F.when(override, F.lit(run.admissions_one_plus_anchor)).otherwise(default)
 
 
 def sectioned_forecast(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, chain: bool = True
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, chain: bool = True
 ) -> ForecastResult:
     """All four forecasts as one plan over the stacked histories."""
     return sectioned_forecast_from(sectioned_history(spark, base_dir, run), run, chain)
 
 
-def sectioned_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN, chain: bool = True) -> ForecastResult:
+def sectioned_forecast_from(history: DataFrame, run: ForecastRun = DEFAULT_RUN, chain: bool = True) -> ForecastResult:
     """The forecast rule of each section applied to a stacked history."""
     return forecast_demand(
         history,
@@ -107,43 +105,43 @@ def sectioned_forecast_from(history: DataFrame, run: PlanningRun = DEFAULT_RUN,
 # ---------------------------------------------------------------- inputs explained
 
 
-def series_catalogue(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def series_catalogue(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Every series of the four histories with its first and last month, month count and total."""
     return _series_catalogue(sectioned_history(spark, base_dir, run), SERIES_KEYS)
 
 
-def seasonal_profile(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def seasonal_profile(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each series' mean per month of year and its ratio to the previous present month's mean."""
     return _seasonal_profile(sectioned_history(spark, base_dir, run), SERIES_KEYS)
 
 
-def series_anchors(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def series_anchors(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each series' starting actual: its value in its anchor month (no row when it has none)."""
     return series_anchor(sectioned_history(spark, base_dir, run), SERIES_KEYS, section_anchor_month(run))
 
 
-def series_coverage(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def series_coverage(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Distinct months of year per series, and whether the seasonal chain can be used."""
     return _series_coverage(sectioned_history(spark, base_dir, run), SERIES_KEYS)
 
 
-def annualised_segment_totals(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def annualised_segment_totals(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each growth segment's yearly totals scaled to twelve months by its rows present."""
     return annualised_totals(sectioned_history(spark, base_dir, run), SEGMENT_KEYS)
 
 
-def segment_yoy_growth(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def segment_yoy_growth(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each segment's annualised total over that of its previous year present (gaps count as one step)."""
     annual = annualised_totals(sectioned_history(spark, base_dir, run), SEGMENT_KEYS)
     return yoy_growth(annual, SEGMENT_KEYS).select(*SEGMENT_KEYS, "year", F.col("previous_year").cast("int"), "ratio")
 
 
-def segment_mean_growth(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def segment_mean_growth(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each segment's growth factor: the mean of its year-on-year ratios, with its number of years."""
     return mean_growth(sectioned_history(spark, base_dir, run), SEGMENT_KEYS)
 
 
-def forecast_spine(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def forecast_spine(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Every series' months after its anchor month to the horizon end, as interim or forecast."""
     series = (
         sectioned_history(spark, base_dir, run)
@@ -154,22 +152,22 @@ def forecast_spine(spark: SparkSession, base_dir: TableSource, run: PlanningRun
     return _forecast_spine(series, SERIES_KEYS, run.horizon)
 
 
-def chained_base(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def chained_base(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each chainable series projected month by month from its anchor by successive seasonal ratios."""
     return _chained_base(sectioned_history(spark, base_dir, run), SERIES_KEYS, section_anchor_month(run), run.horizon)
 
 
-def horizon_base(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def horizon_base(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each series' base per horizon month before growth, and whether it was chained or averaged."""
     return sectioned_forecast(spark, base_dir, run).base
 
 
-def mean_base_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def mean_base_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Every series forecast from its seasonal means alone, ignoring anchors, with the same growth."""
     return sectioned_forecast(spark, base_dir, run, chain=False).forecast.select(*SERIES_KEYS, MONTH, "forecast")
 
 
-def forecast_diagnostics(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def forecast_diagnostics(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Per series: anchor present, months of year, method, growth and forecast rows (NULL ones counted)."""
     return sectioned_forecast(spark, base_dir, run).diagnostics
 
@@ -187,7 +185,7 @@ def uplifts_from(result: ForecastResult) -> DataFrame:
     return result.uplifts.select(*SEGMENT_KEYS, F.col("year").cast("int"), "growth", "uplift")
 
 
-def combined_long_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def combined_long_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """The four forecasts stacked: ``section, series, month_start, forecast``.
 
     Computed as one plan over the stacked histories; each section's rows
@@ -196,18 +194,18 @@ def combined_long_forecast(spark: SparkSession, base_dir: TableSource, run: Plan
     return long_forecast_from(sectioned_forecast(spark, base_dir, run))
 
 
-def combined_uplifts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def combined_uplifts(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Every growth segment's growth and compounded uplift per horizon year."""
     return uplifts_from(sectioned_forecast(spark, base_dir, run))
 
 
-def combined_wide_forecast_from(long: DataFrame, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def combined_wide_forecast_from(long: DataFrame, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """One row per section and series, one column per horizon month, ordered by section then series."""
     wide = pivot_forecast_wide(long, SERIES_KEYS, run.horizon.start, run.horizon.end)
     return wide.orderBy("section", "series")
 
 
-def combined_wide_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def combined_wide_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """The four forecasts with one row per section and series and one column per horizon month."""
     return combined_wide_forecast_from(combined_long_forecast(spark, base_dir, run), run)
 
@@ -217,7 +215,7 @@ def band_forecast_from(admissions: ForecastResult) -> DataFrame:
     return rollup(admissions.forecast, ["stay_band", MONTH], "forecast")
 
 
-def admissions_band_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def admissions_band_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """The specialty-level admissions forecast summed per stay band and month."""
     return band_forecast_from(D.admissions_forecast(spark, base_dir, run))
 
@@ -244,26 +242,26 @@ def year_grid_from(history: DataFrame, result: ForecastResult) -> DataFrame:
     return grid.select("section", "series", "year", "kind", *[f"m{m:02d}" for m in range(1, 13)])
 
 
-def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """History and forecast per series and year, one column per month of year (admissions by band)."""
     history = sectioned_history(spark, base_dir, run)
     return year_grid_from(history, sectioned_forecast_from(history, run))
 
 
-def grid_row_counts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def grid_row_counts(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each report series' grid rows up to and after the run year (both kinds)."""
     return _grid_row_counts(combined_year_grid(spark, base_dir, run), SERIES_KEYS, run.as_of.year)
 
 
-def year_ordinal(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def year_ordinal(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Each report series' distinct years numbered in order for charting."""
     return _year_ordinal(combined_year_grid(spark, base_dir, run), SERIES_KEYS)
 
 
-def financial_year_totals(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN) -> DataFrame:
+def financial_year_totals(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Actual and forecast totals per series and financial year (April to March).
 
-    The horizon runs April to March, the planning year, so this is the unit
+    The horizon runs April to March, the financial year, so this is the unit
     in which the forecast is read. Each month is labelled with the calendar's
     financial year. ``months`` counts the months present, ``total`` sums their
     values (NULL forecasts ignored) and ``null_months`` counts NULL forecasts.

@@ -10,82 +10,85 @@ it.
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators.forecast import ForecastResult
-from monthcast.operators.history import MONTH, upsert_rows, union_by_name
+from monthcast.operators.history import MONTH, sort_series, upsert_rows
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
-from monthcast.plans.config import DEFAULT_RUN, PlanningRun
-from monthcast.sources.tables import TableSource
-from monthcast.sources.sinks import read_run_table, write_run_table
-from monthcast.sources.storage import store_root
+from monthcast.plans.config import DEFAULT_RUN, ForecastRun
+from monthcast.sources.tables import TableSource, source_name
+from monthcast.sources.sinks import write_run_table
+from monthcast.sources.storage import materialize, store_root
 
-def _store_and_reload(spark: SparkSession, df: DataFrame, root: str, name: str, run_date: date, **kw) -> DataFrame:
-    write_run_table(df, root, name, run_date, **kw)
-    return read_run_table(spark, root, name, df.schema, run_date).drop("run_date")
+
+def _root(spark: SparkSession, base_dir: TableSource, output_dir: str | None) -> str:
+    """Where a run stores its outputs: without ``output_dir``, a folder of its own for each source of tables."""
+    return output_dir or posixpath.join(store_root(spark), source_name(base_dir))
+
+
+def _store(df: DataFrame, root: str, name: str, run_date: date, **kw) -> DataFrame:
+    """Stores a small output and returns its rows, which do not change when a later run replaces the stored ones."""
+    rows = materialize(df)
+    keys = [c for c in ("section", "series", "segment", *D.ED_KEYS, "specialty", "stay_band", "year", "kind") if c in df.columns]
+    write_run_table(sort_series(rows, keys), root, name, run_date, **kw)
+    return rows
 
 
 def store_forecast(
-    spark: SparkSession,
-    result: ForecastResult,
-    dataset: str,
-    run: PlanningRun,
-    output_dir: str | None = None,
+    result: ForecastResult, dataset: str, run: ForecastRun, root: str
 ) -> DataFrame:
-    """Stores a dataset's forecast and uplift tables under the run date; returns the stored forecast."""
-    root = store_root(spark, output_dir)
-    write_run_table(result.uplifts, root, f"{dataset}_uplifts", run.as_of)
-    return _store_and_reload(spark, result.forecast, root, f"{dataset}_forecast", run.as_of)
+    """Stores a dataset's forecast and uplift tables under the run date; returns the forecast."""
+    _store(result.uplifts, root, f"{dataset}_uplifts", run.as_of)
+    return _store(result.forecast, root, f"{dataset}_forecast", run.as_of)
 
 
-def ed_type_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def ed_type_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Main ED attendances per department type over the horizon, stored under the run date."""
-    return store_forecast(spark, D.ed_forecast(spark, base_dir, run), "ed", run, output_dir)
+    return store_forecast(D.ed_forecast(spark, base_dir, run), "ed", run, _root(spark, base_dir, output_dir))
 
 
 def satellite_site_forecast(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None
 ):
     """Satellite-site attendances per department type and site, stored under the run date."""
-    return store_forecast(spark, D.satellite_forecast(spark, base_dir, run), "satellite", run, output_dir)
+    return store_forecast(D.satellite_forecast(spark, base_dir, run), "satellite", run, _root(spark, base_dir, output_dir))
 
 
 def ambulance_arrivals_forecast(
-    spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None
 ):
     """Ambulance arrivals at the main ED, stored under the run date."""
-    return store_forecast(spark, D.ambulance_forecast(spark, base_dir, run), "ambulance", run, output_dir)
+    return store_forecast(D.ambulance_forecast(spark, base_dir, run), "ambulance", run, _root(spark, base_dir, output_dir))
 
 
-def admissions_forecast(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def admissions_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Non-elective admissions per specialty and stay band (growth pooled per band), stored."""
-    return store_forecast(spark, D.admissions_forecast(spark, base_dir, run), "admissions", run, output_dir)
+    return store_forecast(D.admissions_forecast(spark, base_dir, run), "admissions", run, _root(spark, base_dir, output_dir))
 
 
-def combined_uplifts(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def combined_uplifts(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Every segment's uplift per horizon year, stored under the run date."""
-    root = store_root(spark, output_dir)
+    root = _root(spark, base_dir, output_dir)
     uplifts = R.combined_uplifts(spark, base_dir, run)
-    return _store_and_reload(spark, uplifts, root, "uplifts", run.as_of)
+    return _store(uplifts, root, "uplifts", run.as_of)
 
 
-def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: PlanningRun = DEFAULT_RUN, output_dir: str | None = None):
+def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """The history-and-forecast grid, stored with one partition folder per series."""
-    root = store_root(spark, output_dir)
+    root = _root(spark, base_dir, output_dir)
     grid = R.combined_year_grid(spark, base_dir, run)
-    return _store_and_reload(spark, grid, root, "year_grid", run.as_of, partition_by=("series",)).select(
-        *grid.columns
-    )
+    return _store(grid, root, "year_grid", run.as_of, partition_by=("series",))
 
 
 def monthly_forecast_run(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
+    run: ForecastRun = DEFAULT_RUN,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Runs the whole monthly job and reports the row count of each stored output.
@@ -96,10 +99,10 @@ def monthly_forecast_run(
     anything is read or written.
     """
     run.horizon.check_run_date(run.as_of)
-    root = store_root(spark, output_dir)
-    history = R.sectioned_history(spark, base_dir, run, materialized=False)
-    history = _store_and_reload(spark, history, root, "history", run.as_of)
+    root = _root(spark, base_dir, output_dir)
+    history = _store(R.sectioned_history(spark, base_dir, run, materialized=False), root, "history", run.as_of)
     result = R.sectioned_forecast_from(history, run)
+    result = result._replace(forecast=materialize(result.forecast))
     outputs = {
         "wide_forecast": (R.combined_wide_forecast_from(R.long_forecast_from(result), run), ()),
         "year_grid": (R.year_grid_from(history, result), ("series",)),
@@ -107,16 +110,15 @@ def monthly_forecast_run(
     }
     counts = []
     for name, (df, partition_by) in outputs.items():
-        write_run_table(df, root, name, run.as_of, partition_by=partition_by)
-        stored = read_run_table(spark, root, name, df.schema, run.as_of)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
-    return union_by_name(counts)
+        rows = _store(df, root, name, run.as_of, partition_by=partition_by)
+        counts.append((name, rows.count()))
+    return spark.createDataFrame(counts, "output string, rows long")
 
 
 def history_restatement(
     spark: SparkSession,
     base_dir: TableSource,
-    run: PlanningRun = DEFAULT_RUN,
+    run: ForecastRun = DEFAULT_RUN,
     previous_as_of: date = date(2024, 9, 15),
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -129,13 +131,11 @@ def history_restatement(
     date. A month is restated when its count differs, a missing side counting
     as different.
     """
-    root = store_root(spark, output_dir)
+    root = _root(spark, base_dir, output_dir)
     keys = [*D.ED_KEYS, MONTH]
-    previous_run = run.with_(as_of=previous_as_of, recorded_before=previous_as_of)
-    previous = _store_and_reload(spark, D.ed_history(spark, base_dir, previous_run), root, "ed_history", previous_as_of)
-    current = D.ed_history(spark, base_dir, run)
-    merged = upsert_rows(previous, current, keys)
-    write_run_table(merged, root, "ed_history", run.as_of)
+    previous, current = D.ed_histories_before_and_now(spark, base_dir, run, previous_as_of)
+    _store(previous, root, "ed_history", previous_as_of)
+    _store(upsert_rows(previous, current, keys), root, "ed_history", run.as_of)
     p = previous.select(*keys, F.col("attendances").alias("previous"))
     c = current.select(*keys, F.col("attendances").alias("current"))
     return p.join(c, keys, "full").select(

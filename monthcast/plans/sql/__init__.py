@@ -1,4 +1,4 @@
-"""Reference SQL for the planning queries (DuckDB dialect).
+"""Reference SQL for the forecasting queries (DuckDB dialect).
 
 Each constant states in plain SQL, over the source tables registered as
 views under their own names, what one query returns. The tests run the
@@ -666,13 +666,13 @@ GROUP BY v.section, v.series, v.kind, d.financial_year"""
 RECORDING_LAG_PROFILE = """
 WITH lags AS (
     SELECT department_type, date_diff('day', arrival_date, CAST(recorded_ts AS DATE)) AS lag
-    FROM ed_attendances WHERE arrival_date IS NOT NULL
+    FROM ed_attendances
+    WHERE arrival_date BETWEEN DATE '2017-11-20' AND DATE '2024-10-15' - 121 AND arrival_date <= CAST(recorded_ts AS DATE)
 ),
 buckets AS (
     SELECT department_type,
            CASE WHEN lag = 0 THEN 0 WHEN lag = 1 THEN 1 WHEN lag BETWEEN 2 AND 7 THEN 2 WHEN lag BETWEEN 8 AND 30 THEN 8
-                WHEN lag BETWEEN 31 AND 60 THEN 31 WHEN lag BETWEEN 61 AND 120 THEN 61 WHEN lag >= 121 THEN 121
-                ELSE 0 END AS lag_days_from
+                WHEN lag BETWEEN 31 AND 60 THEN 31 WHEN lag BETWEEN 61 AND 120 THEN 61 ELSE 121 END AS lag_days_from
     FROM lags
 ),
 counted AS (SELECT department_type, lag_days_from, count(*) AS rows FROM buckets GROUP BY ALL)

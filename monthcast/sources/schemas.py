@@ -99,11 +99,3 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # The six event tables and the column or expression that dates each event.
-EVENT_TABLES: tuple[str, ...] = (
-    "ed_attendances",
-    "ed_legacy_attendances",
-    "utc_attendances",
-    "miu_attendances",
-    "miu_legacy_attendances",
-    "inpatient_episodes",
-)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,12 @@ def open_tables(spark: SparkSession, source: TableSource) -> Tables:
     return source if isinstance(source, Tables) else Tables(spark, source)
 
 
+def source_name(source: TableSource) -> str:
+    """A folder name for what is derived from a source: its last path part and a checksum of the whole."""
+    place = (source.base_dir if isinstance(source, Tables) else source).rstrip("/")
+    return f"{re.sub(r'[^A-Za-z0-9.-]+', '-', place.rsplit('/', 1)[-1])}-{zlib.crc32(place.encode()):08x}"
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,

@@ -7,10 +7,12 @@ months x keys, so a row that arrives late simply adds to its month, however
 old. Each micro-batch upserts the changed totals into a stored table.
 
 The store is a log of upserts, one folder per micro-batch, and the current
-value of a key is its row from the latest batch. Replaying a micro-batch
-after a failure rewrites its own folder with the same totals, and the
-checkpoint records which files were read, so a restart after a stop resumes
-without losing or double-counting rows.
+value of a key is its row from the latest batch. Every so many batches one
+holds all totals, and readers start from the latest of those, so a read does not
+slow down as the log grows; older folders may be removed by whoever keeps the
+store. Replaying a micro-batch after a failure rewrites its own folder with the
+same totals, and the checkpoint records which files were read, so a restart
+after a stop resumes without losing or double-counting rows.
 """
 
 from __future__ import annotations
@@ -24,15 +26,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from monthcast.operators.history import MONTH, attach_month, count_by_month
+from monthcast.operators.history import MONTH, attach_month
 from monthcast.sources.schemas import ED_ATTENDANCES
 from monthcast.sources.tables import TableSource, open_tables
 
 
-def _upsert_batch(store_dir: str, keys: Sequence[str], value_name: str):
+#: One in so many micro-batches stores all totals instead of only the changed ones.
+WHOLE_EVERY = 20
+
+
+def _upsert_batch(store_dir: str, keys: Sequence[str], value_name: str, whole_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(MONTH, *keys, F.col(value_name).cast("long").alias(value_name))
-        out.write.mode("overwrite").parquet(posixpath.join(store_dir, f"batch_id={batch_id}"))
+        whole = int(batch_id % whole_every == whole_every - 1)
+        if whole:
+            types = [batch.schema[k].dataType for k in keys]
+            before = _latest(_read_log(batch.sparkSession, store_dir, keys, types, value_name, batch_id), keys, value_name)
+            tagged = before.withColumn("_new", F.lit(0)).unionByName(out.withColumn("_new", F.lit(1)))
+            out = tagged.groupBy(MONTH, *keys).agg(F.max_by(value_name, "_new").alias(value_name))
+        out.write.mode("overwrite").parquet(posixpath.join(store_dir, f"whole={whole}", f"batch_id={batch_id}"))
 
     return write
 
@@ -49,6 +61,7 @@ def start_monthly_counts(
     value_name: str = "attendances",
     available_now: bool = True,
     max_files_per_trigger: int | None = 1000,
+    whole_every: int = WHOLE_EVERY,
 ) -> StreamingQuery:
     """Starts the counting stream over ``feed_dir`` and returns the running query.
 
@@ -61,38 +74,60 @@ def start_monthly_counts(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     events = reader.parquet(feed_dir)
-    counts = count_by_month(attach_month(events, event_date, calendar), keys, value_name)
+    dated = attach_month(events, event_date, calendar)
+    counts = dated.groupBy(MONTH, *keys).agg(F.count(F.lit(1)).alias(value_name))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batch(store_dir, keys, value_name))
+        .foreachBatch(_upsert_batch(store_dir, keys, value_name, whole_every))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_count_store(
+def _read_log(
     spark: SparkSession,
     store_dir: str,
     keys: Sequence[str],
     key_types: Sequence[T.DataType],
-    value_name: str = "attendances",
+    value_name: str,
+    before: int | None = None,
 ) -> DataFrame:
-    """Current totals: for each month and key, its value from the latest micro-batch."""
+    """The stored rows from the latest whole batch on, optionally only of batches before one."""
     schema = T.StructType(
         [T.StructField(MONTH, T.DateType())]
         + [T.StructField(k, t) for k, t in zip(keys, key_types, strict=True)]
-        + [T.StructField(value_name, T.LongType()), T.StructField("batch_id", T.LongType())]
+        + [T.StructField(value_name, T.LongType()), T.StructField("whole", T.IntegerType()), T.StructField("batch_id", T.LongType())]
     )
     try:
         log = spark.read.schema(schema).parquet(store_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No micro-batch has produced counts yet: the store is empty.
-        log = spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    start = log.where("whole = 1").agg(F.max("batch_id")).first()[0]
+    return log if start is None else log.where(F.col("batch_id") >= start)
+
+
+def _latest(log: DataFrame, keys: Sequence[str], value_name: str) -> DataFrame:
     latest = log.groupBy(MONTH, *keys).agg(F.max_by(value_name, "batch_id").alias(value_name))
     return latest.select(MONTH, *keys, value_name)
 
 
+def read_count_store(
+    spark: SparkSession,
+    store_dir: str,
+    keys: Sequence[str],
+    key_types: Sequence[T.DataType],
+    value_name: str = "attendances",
+) -> DataFrame:
+    """Current totals: for each month and key, its value from the latest micro-batch."""
+    return _latest(_read_log(spark, store_dir, keys, key_types, value_name), keys, value_name)
+
+
 def monthly_counts_from_feed(
     spark: SparkSession,
     feed_dir: str,
@@ -104,6 +139,7 @@ def monthly_counts_from_feed(
     work_dir: str,
     value_name: str = "attendances",
     max_files_per_trigger: int | None = 1000,
+    whole_every: int = WHOLE_EVERY,
 ) -> DataFrame:
     """Brings monthly counts of any event feed up to date and returns the current totals.
 
@@ -126,6 +162,7 @@ def monthly_counts_from_feed(
         posixpath.join(work_dir, "checkpoint"),
         value_name=value_name,
         max_files_per_trigger=max_files_per_trigger,
+        whole_every=whole_every,
     )
     query.awaitTermination()
     return read_count_store(spark, store, keys, key_types, value_name)
@@ -137,6 +174,7 @@ def ed_counts_from_feed(
     base_dir: TableSource,
     work_dir: str,
     max_files_per_trigger: int | None = 1000,
+    whole_every: int = WHOLE_EVERY,
 ) -> DataFrame:
     """Main-ED attendances per month and department type, kept up to date from the current system's feed.
 
@@ -153,4 +191,5 @@ def ed_counts_from_feed(
         base_dir,
         work_dir,
         max_files_per_trigger=max_files_per_trigger,
+        whole_every=whole_every,
     )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from monthcast.operators import Horizon
-from monthcast.plans import backtest, datasets, report, run
+from monthcast.functions import add_months
+from monthcast.operators import Horizon, forecast_demand
+from monthcast.plans import backtest, datasets, quality, report, run
 from monthcast.plans.config import DEFAULT_RUN
 from monthcast.sources import read_run_table, read_table
-from monthcast.streaming.counts import ed_counts_from_feed
+from monthcast.sources.tables import Tables, source_name
+from monthcast.streaming.counts import ed_counts_from_feed, read_count_store
 
 
 def test_monthly_run_stores_three_outputs_and_reruns_replace(spark, sf001, out_dir):
@@ -124,8 +127,6 @@ def test_horizon_months_follow_the_parameter(spark, sf001):
 
 
 def test_repeats_on_identity_equal_repeats_on_all_columns(spark, sf001):
-    from monthcast.plans import quality
-
     by_id = sorted(quality.duplicate_event_rows(spark, sf001).collect())
     by_row = sorted(quality.duplicate_event_rows(spark, sf001, trust_identity=False).collect())
     assert by_id == by_row
@@ -143,15 +144,9 @@ def test_shared_ed_count_gives_the_same_histories(spark, sf001):
 
 def test_rolling_origins_equal_one_forecast_per_origin(spark, sf001):
     """The many-origin plan gives, for each origin, the forecast made from that origin alone."""
-    from monthcast.functions import add_months
-    from monthcast.operators import forecast_demand
-    from monthcast.plans.backtest import rolling_origin_errors
-
-    origins = [date(2019, 6, 1), date(2023, 1, 1)]
-    errors = rolling_origin_errors(spark, sf001, origins=origins, lead_months=12)
-    mature = DEFAULT_RUN.with_(admissions_immature_month=None, admissions_one_plus_anchor=None)
-    history = report.sectioned_history(spark, sf001, mature)
-    for origin in origins:
+    history = report.sectioned_history(spark, sf001)
+    errors = backtest.rolling_errors_from(history, date(2023, 10, 1)).cache()
+    for origin in (date(2011, 3, 1), date(2019, 6, 1), date(2021, 1, 1), date(2023, 1, 1)):
         alone = forecast_demand(
             history.filter(F.col("month_start") < F.lit(origin)),
             report.SERIES_KEYS,
@@ -165,6 +160,83 @@ def test_rolling_origins_equal_one_forecast_per_origin(spark, sf001):
         assert many.count() > 0
 
 
+def test_rolling_errors_leave_out_the_incomplete_month(spark, sf001):
+    errors = backtest.rolling_origin_errors(spark, sf001)
+    late = errors.filter((F.col("month_start") == date(2024, 9, 1)) & F.col("series").endswith("1+ Day LoS"))
+    assert late.count() > 0 and late.filter(F.col("actual").isNotNull()).count() == 0
+    assert errors.agg(F.min("origin")).first()[0] < date(2012, 1, 1)
+
+
+def test_accuracy_measures_by_hand(spark):
+    rows = [
+        (date(2020, 1, 1), 1, "a", 1, 110, 100),  # off by +10, 10%
+        (date(2020, 1, 1), 1, "b", 1, 30, 50),  # off by -20, 40%
+        (date(2020, 2, 1), 1, "a", 1, 50, 50),  # exact
+        (date(2020, 2, 1), 1, "b", 1, None, 50),  # no forecast: not compared
+        (date(2020, 3, 1), 1, "b", 1, 50, None),  # no actual: not compared
+    ]
+    errors = spark.createDataFrame(rows, "origin date, section int, series string, lead int, forecast long, actual long")
+    errors = errors.withColumn("abs_pct_error", backtest.abs_pct_error())
+    [row] = backtest.accuracy_of(errors).collect()
+    assert (row["forecasts"], row["origins"]) == (3, 2)
+    assert row["mape"] == pytest.approx((0.1 + 0.4 + 0) / 3)
+    assert row["wape"] == pytest.approx(30 / 200)
+    assert row["bias"] == pytest.approx(-10 / 200)
+
+
+def test_stored_results_stay_readable_after_other_runs(spark, sf001):
+    """Results keep their rows when later runs, or runs over other extracts, store outputs of the same name."""
+    smaller = os.path.join(os.path.dirname(sf001), "sf0.001")
+    uplifts = run.combined_uplifts(spark, sf001)
+    expected = sorted(uplifts.collect(), key=key)
+    first = run.ed_type_forecast(spark, sf001)
+    forecast = sorted(first.collect(), key=key)
+    counts = run.monthly_forecast_run(spark, sf001)
+    run.ed_type_forecast(spark, smaller)
+    assert sorted(uplifts.collect(), key=key) == expected
+    assert sorted(first.collect(), key=key) == forecast
+    assert {r["output"]: r["rows"] for r in counts.collect()}["uplifts"] == len(expected)
+    assert source_name(sf001) != source_name(smaller)
+
+
+@pytest.mark.parametrize(
+    ("as_of", "immature", "anchor"),
+    [
+        (date(2024, 8, 20), date(2024, 7, 1), date(2024, 6, 1)),
+        (date(2024, 10, 15), date(2024, 9, 1), date(2024, 8, 1)),
+        (date(2025, 1, 10), date(2024, 12, 1), date(2024, 11, 1)),
+    ],
+)
+def test_immature_month_follows_the_run_date(as_of, immature, anchor):
+    settings = DEFAULT_RUN.with_(as_of=as_of)
+    assert (settings.admissions_immature_month, settings.admissions_one_plus_anchor) == (immature, anchor)
+    kept = settings.with_(drop_immature_month=False)
+    assert (kept.admissions_windows, kept.admissions_one_plus_anchor) == ((), settings.anchor_month)
+    assert settings.with_(one_plus_anchor=date(2024, 3, 1)).admissions_one_plus_anchor == date(2024, 3, 1)
+
+
+def test_earlier_run_date_finds_anchors_for_longer_stays(spark, sf001):
+    earlier = DEFAULT_RUN.with_(as_of=date(2024, 8, 20))
+    anchors = report.series_anchors(spark, sf001, earlier).filter(F.col("series").endswith("1+ Day LoS")).collect()
+    assert anchors and {r["anchor_month"] for r in anchors} == {date(2024, 6, 1)}
+
+
+def test_lag_profile_leaves_out_wrong_and_recent_dates(spark, tmp_path):
+    rows = [
+        (date(2023, 1, 1), datetime(2023, 1, 1, 9)),
+        (date(2023, 1, 1), datetime(2023, 1, 5, 9)),
+        (date(1900, 1, 1), datetime(2023, 1, 5, 9)),
+        (date(2204, 10, 3), datetime(2023, 1, 5, 9)),
+        (date(2024, 10, 1), datetime(2024, 10, 1, 9)),  # too recent to have shown a long lag
+        (None, datetime(2023, 1, 5, 9)),
+    ]
+    events = spark.createDataFrame([(i, i, d, "01", t) for i, (d, t) in enumerate(rows)],
+        "attendance_id long, patient_id long, arrival_date date, department_type string, recorded_ts timestamp_ntz")
+    events.write.parquet(str(tmp_path / "ed_attendances.parquet"))
+    found = quality.recording_lag_profile(spark, str(tmp_path)).collect()
+    assert {(r["lag_days_from"], r["rows"], r["cumulative_share"]) for r in found} == {(0, 1, 0.5), (2, 1, 1.0)}
+
+
 def test_stream_over_an_empty_feed_gives_no_counts(spark, sf001, tmp_path):
     feed = str(tmp_path / "feed")
     read_table(spark, sf001, "ed_attendances").limit(0).write.parquet(feed)
@@ -178,8 +250,32 @@ def test_stream_in_many_small_batches_counts_every_row_once(spark, sf001, tmp_pa
     streamed = ed_counts_from_feed(spark, feed, sf001, str(tmp_path / "work"), max_files_per_trigger=1)
     batch = datasets.ed_monthly_counts(spark, sf001).filter(F.col("source") == "current").drop("source")
     assert sorted(streamed.collect(), key=key) == sorted(batch.select(*streamed.columns).collect(), key=key)
-    batches = [p.name for p in (tmp_path / "work" / "store").iterdir() if p.name.startswith("batch_id=")]
-    assert len(batches) == 6
+    assert len(list((tmp_path / "work" / "store").rglob("batch_id=*"))) == 6
+
+
+def test_stream_store_is_read_from_the_latest_whole_batch(spark, sf001, tmp_path):
+    feed, work = str(tmp_path / "feed"), tmp_path / "work"
+    events = read_table(spark, sf001, "ed_attendances").repartition(8).cache()
+    settings = {"max_files_per_trigger": 1, "whole_every": 3}
+    events.filter("attendance_id % 2 = 0").write.parquet(feed)
+    ed_counts_from_feed(spark, feed, sf001, str(work), **settings)
+    assert list((work / "store" / "whole=1").iterdir())
+    # Batches before the latest whole one are not needed any more: the restarted stream reads the same without them.
+    latest = max(int(p.name.removeprefix("batch_id=")) for p in (work / "store" / "whole=1").glob("batch_id=*"))
+    for old in (work / "store").rglob("batch_id=*"):
+        if int(old.name.removeprefix("batch_id=")) < latest:
+            old.rename(tmp_path / f"set-aside-{old.name}")
+    events.filter("attendance_id % 2 = 1").write.mode("append").parquet(feed)
+    streamed = ed_counts_from_feed(spark, feed, sf001, str(work), **settings)
+    batch = datasets.ed_monthly_counts(spark, sf001).filter(F.col("source") == "current").drop("source")
+    assert sorted(streamed.collect(), key=key) == sorted(batch.select(*streamed.columns).collect(), key=key)
+
+
+def test_a_damaged_stream_store_is_an_error(spark, tmp_path):
+    (tmp_path / "whole=0").mkdir()
+    (tmp_path / "whole=0" / "part-0.parquet").write_bytes(b"made up: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_count_store(spark, str(tmp_path), ["k"], [StringType()]).collect()
 
 
 def _scanned_tables(df) -> list[str]:
@@ -203,6 +299,31 @@ def test_each_event_table_is_read_once_for_the_stacked_history(spark, sf001):
         assert scanned.count(table) == 1, scanned
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda spark, tables, out: run.history_restatement(spark, tables, output_dir=out),
+        lambda spark, tables, out: quality.source_overlap_months(spark, tables),
+        lambda spark, tables, out: backtest.forecast_backtest(spark, tables),
+        lambda spark, tables, out: backtest.year_exclusion_scenarios(spark, tables),
+    ],
+    ids=["restatement", "overlap", "backtest", "scenarios"],
+)
+def test_jobs_read_each_ed_table_once(spark, sf001, out_dir, monkeypatch, job):
+    """Counts the reads over the whole job, steps that are stored on the way included."""
+    read: list[str] = []
+    original = Tables.read
+
+    def counted(self, name):
+        read.append(name)
+        return original(self, name)
+
+    monkeypatch.setattr(Tables, "read", counted)
+    scans = _scanned_tables(job(spark, sf001, out_dir))
+    assert read.count("ed_attendances") == read.count("ed_legacy_attendances") == 1
+    assert not {"ed_attendances", "ed_legacy_attendances"} & set(scans), "the result must come from the stored counts"
+
+
 def test_history_cutoff_reaches_the_event_scans(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = datasets.ed_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()

@@ -18,7 +18,6 @@ from monthcast.functions import (
 )
 from monthcast.operators import (
     MonthWindow,
-    attach_month,
     count_by_month,
     decode_codes,
     exclude_windows,
@@ -52,10 +51,7 @@ def calendar(spark):
 
 
 def test_calendar_lookup_and_counts(events, calendar):
-    got = {
-        (r["month_start"], r["t"]): r["n"]
-        for r in count_by_month(attach_month(events, F.col("d"), calendar), ["t"], "n").collect()
-    }
+    got = {(r["month_start"], r["t"]): r["n"] for r in count_by_month(events, F.col("d"), ["t"], calendar, "n").collect()}
     assert got == {(date(2024, 1, 1), "01"): 3, (None, "01"): 1, (None, "03"): 1, (date(2024, 2, 1), None): 1}
 
 
@@ -68,19 +64,13 @@ def test_decode_is_exact_unless_a_collation_is_given(spark):
     assert folded == ["Westcombe MIU", "Westcombe MIU", None, None]
 
 
-def test_windows_as_list_and_as_rules_table(spark):
+def test_windows_remove_only_their_months_and_keys(spark):
     hist = spark.createDataFrame(
         [("03", date(2020, 9, 1), 1), ("03", date(2020, 10, 1), 2), ("01", date(2020, 10, 1), 3), (None, date(2020, 10, 1), 4)],
         "k string, month_start date, v long",
     )
     listed = exclude_windows(hist, [MonthWindow("k", "03", date(2020, 10, 1), date(2023, 6, 1))])
-    rules = hist.sparkSession.createDataFrame(
-        [("03", date(2020, 10, 1), date(2023, 6, 1))], "k string, first_month date, last_month date"
-    )
-    as_table = exclude_windows(hist, rules)
-    expected = {1, 3, 4}
-    assert {r["v"] for r in listed.collect()} == expected
-    assert {r["v"] for r in as_table.collect()} == expected
+    assert {r["v"] for r in listed.collect()} == {1, 3, 4}
 
 
 def test_tidy_drops_incomplete_excluded_and_null_rows(spark):
@@ -159,13 +149,16 @@ def test_counts_combine_map_side_before_any_shuffle(spark, calendar):
     # One key holds a third of the rows.
     rows = [(i, date(2024, 1, 1 + i % 28), "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(3000)]
     events = spark.createDataFrame(rows, "id long, d date, k string")
-    counts = count_by_month(attach_month(events, F.col("d"), calendar), ["k"], "n")
+    counts = count_by_month(events, F.col("d"), ["k"], calendar, "n")
     counts.write.format("noop").mode("overwrite").save()
     plan = counts._jdf.queryExecution().executedPlan().toString()
+    plan = plan[: plan.find("Initial Plan")]
     partial = plan.find("partial_count")
     exchange = plan.rfind("Exchange hashpartitioning")
-    # The tree string lists parents first: the partial aggregate sits below (after) the exchange.
-    assert 0 <= exchange < partial
+    join = plan.find("BroadcastHashJoin")
+    # The tree string lists parents first: the partial aggregate sits below (after) the exchange,
+    # and both sit below the calendar join, which so sees one row per day and key.
+    assert 0 <= join < exchange < partial
     assert {r["n"] for r in counts.filter(F.col("k") == "hot").collect()} and counts.agg(F.sum("n")).first()[0] == 3000
 
 

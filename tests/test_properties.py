@@ -73,19 +73,17 @@ def test_rollups_equal_sum_of_children(spark, sf001):
 
 def test_folded_names_do_not_depend_on_spelling(spark, sf001, tmp_path):
     """Changing a specialty name's case or trailing spaces leaves the folded forecast unchanged."""
-    import shutil
-
     from monthcast.plans import datasets
 
     folder = tmp_path / "respelled"
-    shutil.copytree(sf001, folder)
+    folder.mkdir()
+    for name in ("date_dim", "specialty_map"):
+        (folder / f"{name}.parquet").symlink_to(os.path.join(sf001, f"{name}.parquet"))
     episodes = spark.read.parquet(os.path.join(sf001, "inpatient_episodes.parquet"))
     respelled = episodes.withColumn(
         "specialty", F.when(F.col("episode_id") % 2 == 0, F.concat(F.upper("specialty"), F.lit("  "))).otherwise(F.col("specialty"))
     )
-    target = folder / "inpatient_episodes.parquet"
-    shutil.rmtree(target) if target.is_dir() else target.unlink()
-    respelled.write.parquet(str(target))
+    respelled.write.parquet(str(folder / "inpatient_episodes.parquet"))
     a = sorted(datasets.admissions_forecast_folded_names(spark, sf001).collect())
     b = sorted(datasets.admissions_forecast_folded_names(spark, str(folder)).collect())
     assert a == b
