@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm.byte_bpe import decode_ids, encode_texts
+from monthcast.llm.byte_bpe import encode_texts
 from monthcast.llm.decontamination import find_benchmark_items
 from monthcast.llm.jobs import table
 from monthcast.llm.line_runs import remove_repeated_runs
@@ -54,8 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
     sized = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    decoded = decode_ids(encode_texts(sized).drop("text"))
-    return decoded.select(
+    return encode_texts(sized, decoded_column="decoded").select(
         "doc_id",
         "ids",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Largest piece in bytes for each matrix; longer pieces go through the heap.
 WIDTHS = (4, 8, 16, 32, 64, 128, 256)
 #: Pieces a worker remembers before it starts afresh, and the most rows of one matrix.
-REMEMBERED, ROWS = 300_000, 1 << 15
+REMEMBERED, ROWS = 100_000, 1 << 14
 
 _NONE = np.iinfo(np.int32).max
 
@@ -200,39 +200,36 @@ def _encoder(tokens: Broadcast, pattern: str) -> BytePairEncoder:
     return _ENCODERS[key]
 
 
-def _mapped(df: DataFrame, source: str, target: str, kind: pa.DataType, convert: Callable) -> DataFrame:
-    """Appends column ``target``, made from column ``source`` a bounded piece at a time."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change = convert()
-        for piece in pieces(batches, source):
-            yield piece.append_column(target, pa.array(change(piece[source].to_pylist()), kind))
-
-    fields = T.StructType([*df.schema.fields]).add(target, "string" if pa.types.is_string(kind) else "binary")
-    return df.mapInArrow(run, fields)
-
-
 def encode_texts(
     docs: DataFrame,
     rank_file: str | None = None,
     pattern: str = PATTERN,
     text_column: str = "text",
     ids_column: str = "ids",
+    decoded_column: str | None = None,
 ) -> DataFrame:
-    """Appends each text's token ids, packed as little-endian unsigned 32-bit integers.
+    """Replaces each text by its token ids, packed as little-endian unsigned 32-bit integers.
 
     Special tokens are not looked for: their strings are ordinary text. Null
     and empty texts have no ids (an empty value). ``rank_file`` is read once,
-    where the job starts; it defaults to :func:`default_rank_file`. A column
-    named ``ids_column`` must not exist yet.
+    where the job starts; it defaults to :func:`default_rank_file`. With
+    ``decoded_column`` the ids are decoded again in the same pass, and their
+    bytes returned for comparison. Other columns are kept; none of them may
+    bear the name of a new one.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))
 
-    def convert() -> Callable[[list], list]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokens, pattern)
-        return lambda texts: encoder.encode(text or "" for text in texts)
+        for piece in pieces(batches, text_column):
+            ids = encoder.encode(text or "" for text in piece[text_column].to_pylist())
+            piece = piece.drop_columns([text_column]).append_column(ids_column, pa.array(ids, pa.binary()))
+            if decoded_column:
+                piece = piece.append_column(decoded_column, pa.array(map(encoder.decode, ids), pa.binary()))
+            yield piece
 
-    return _mapped(docs, text_column, ids_column, pa.binary(), convert)
+    fields = T.StructType([field for field in docs.schema.fields if field.name != text_column]).add(ids_column, "binary")
+    return docs.mapInArrow(run, fields.add(decoded_column, "binary") if decoded_column else fields)
 
 
 def decode_ids(
@@ -241,8 +238,10 @@ def decode_ids(
     """Appends the bytes that the packed ids in ``ids_column`` stand for; null stays null."""
     tokens = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))
 
-    def convert() -> Callable[[list], list]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokens, PATTERN)
-        return lambda packed: [None if ids is None else encoder.decode(ids) for ids in packed]
+        for piece in pieces(batches, ids_column):
+            found = [None if ids is None else encoder.decode(ids) for ids in piece[ids_column].to_pylist()]
+            yield piece.append_column(bytes_column, pa.array(found, pa.binary()))
 
-    return _mapped(encoded, ids_column, bytes_column, pa.binary(), convert)
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields]).add(bytes_column, "binary"))

@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm.byte_bpe import decode_ids, encode_texts
+from monthcast.llm.byte_bpe import encode_texts
 from monthcast.llm.decontamination import find_benchmark_items
 from monthcast.llm.language import fit_language_model, identify_languages
 from monthcast.llm.line_runs import remove_repeated_runs
@@ -64,8 +64,8 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of each document's byte-pair tokens, and a digest of what they decode to."""
-    encoded = encode_texts(table(spark, tables, "documents").select("doc_id", "text")).drop("text")
-    return decode_ids(encoded).select(
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return encode_texts(docs, decoded_column="decoded").select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

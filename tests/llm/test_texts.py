@@ -141,10 +141,11 @@ def test_token_ids_equal_the_reference_library(spark, reference):
     draw = random.Random(6)
     texts = ODD + ["".join(draw.choices("abcthingoner e\n\té1.😀'", k=draw.randrange(900))) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = decode_ids(encode_texts(docs)).collect()
+    rows = decode_ids(encode_texts(docs, decoded_column="same_pass")).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        text = row["text"] or ""
+        text = texts[row["doc_id"]] or ""
+        assert row["same_pass"] == row["decoded"]
         assert np.frombuffer(row["ids"], "<u4").tolist() == reference.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
 
