@@ -9,6 +9,9 @@
   explained, and the combined outputs (long, wide, year grid, uplifts).
 * ``quality``: checks on the extracts and on what cleaning removes.
 * ``backtest``: backtests, rolling-origin accuracy and scenarios.
+* ``confidence``: likely ranges, revisions since the last run, months still
+  filling up, months unusually low.
+* ``capacity``: attendances per day, beds per month, admissions out of the ED.
 * ``run``: jobs that store their outputs under the run date.
 * ``sql``: reference SQL that states what the queries return, for tests.
 """

@@ -78,6 +78,9 @@ MIU_LEGACY_FROM = date(2011, 1, 1)
 MIU_LEGACY_TYPE = "03"
 ED_LEGACY_TYPE = "01"
 
+# Stands for every patient who could not be identified.
+UNIDENTIFIED_PATIENT = 999999999
+
 # First day of the current main-ED system.
 ED_CURRENT_FROM = date(2017, 11, 20)
 

@@ -151,6 +151,17 @@ def ed_history(
     return _tidy_ed(ed_monthly_counts(spark, base_dir, run, complete_only=True), run, apply_windows)
 
 
+def ed_daily_counts(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """Main ED attendances of both systems per ``day`` and department type, for days that can reach the clean history."""
+    events = _ed_events(open_tables(spark, base_dir), run, complete_only=True)
+    return events.groupBy(F.col("_date").alias("day"), "department_type").agg(F.count(F.lit(1)).alias("attendances"))
+
+
+def ed_history_from_days(daily: DataFrame, t: Tables, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """The clean monthly history of :func:`ed_history` from daily counts."""
+    return _tidy_ed(attach_month(daily, F.col("day"), calendar(t)), run)
+
+
 # ---------------------------------------------------------------- satellite sites
 
 
@@ -370,7 +381,8 @@ def stay_band(length_of_stay: str = "length_of_stay") -> Column:
     )
 
 
-def _cohort_episodes(t: Tables, run: ForecastRun, complete_only: bool) -> DataFrame:
+def cohort_episodes(t: Tables, run: ForecastRun, complete_only: bool) -> DataFrame:
+    """The whole episode rows that count as non-elective admissions at the main hospital."""
     kept = _keep(episodes_with_specialty(t), "admit_ts", run, complete_only, timestamp=True)
     for _, rule in cohort_rules():
         kept = kept.filter(rule)
@@ -386,7 +398,7 @@ def admissions_cohort(
     (through the calendar), specialty name, national specialty and stay band.
     """
     t = open_tables(spark, base_dir)
-    dated = attach_month(_cohort_episodes(t, run, complete_only), event_date("admit_ts"), calendar(t))
+    dated = attach_month(cohort_episodes(t, run, complete_only), event_date("admit_ts"), calendar(t))
     return dated.select(
         "episode_id", "month_start", "specialty", "national_specialty", stay_band().alias("stay_band")
     )
@@ -405,7 +417,7 @@ def admissions_monthly_counts(
     trailing spaces removed and lower-cased, so spelling variants pool.
     """
     t = open_tables(spark, base_dir)
-    cohort = _cohort_episodes(t, run, complete_only).withColumn("stay_band", stay_band())
+    cohort = cohort_episodes(t, run, complete_only).withColumn("stay_band", stay_band())
     name = "specialty"
     if fold_names:
         cohort = cohort.withColumn("folded", fold_name("specialty"))
@@ -424,9 +436,16 @@ def admissions_history(
 
     The still-incomplete month of the 1+ day band is removed first.
     """
-    name = "folded" if fold_names else "specialty"
+    counts = admissions_monthly_counts(spark, base_dir, run, fold_names, complete_only=True)
+    return admissions_history_from(counts, run, "folded" if fold_names else "specialty", apply_windows)
+
+
+def admissions_history_from(
+    counts: DataFrame, run: ForecastRun = DEFAULT_RUN, name: str = "specialty", apply_windows: bool = True
+) -> DataFrame:
+    """The clean history of :func:`admissions_history` from monthly counts."""
     return tidy_history(
-        admissions_monthly_counts(spark, base_dir, run, fold_names, complete_only=True),
+        counts,
         [name, "stay_band"],
         run.as_of,
         value_col="admissions",

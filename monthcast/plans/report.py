@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from monthcast.functions.keys import series_label
 from monthcast.operators.forecast import ForecastResult, forecast_demand, series_anchor
 from monthcast.operators.growth import annualised_totals, mean_growth, yoy_growth
-from monthcast.operators.history import MONTH, MOY, union_by_name
+from monthcast.operators.history import MONTH, MOY, MonthWindow, exclude_windows, union_by_name
 from monthcast.operators.reshape import grid_row_counts as _grid_row_counts
 from monthcast.operators.reshape import pivot_forecast_wide, pivot_year_grid, rollup
 from monthcast.operators.reshape import year_ordinal as _year_ordinal
@@ -75,6 +75,20 @@ def sectioned_history(
     return materialize(stacked) if materialized else stacked
 
 
+def without_immature_month(history: DataFrame, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """A stacked history without the month in which the 1+ day band is incomplete at the run date."""
+    windows = [
+        MonthWindow("segment", w.value, w.first_month, w.last_month, where=(("section", ADMISSIONS),))
+        for w in run.admissions_windows
+    ]
+    return exclude_windows(history, windows)
+
+
+def report_series() -> Column:
+    """The series that reports show: admissions by stay band, the others as they are."""
+    return F.when(F.col("section") == ADMISSIONS, F.col("segment")).otherwise(F.col("series"))
+
+
 def section_anchor_month(run: ForecastRun = DEFAULT_RUN) -> Column:
     """Anchor month per sectioned series: the run's anchor, or the override of the 1+ day band."""
     default = F.lit(run.anchor_month)
@@ -228,8 +242,7 @@ def year_grid_from(history: DataFrame, result: ForecastResult) -> DataFrame:
     their (already truncated) forecasts are summed over specialties. A year
     that has both actuals and forecasts gives one row of each kind.
     """
-    by_band = F.col("section") == ADMISSIONS
-    grid_series = F.when(by_band, F.col("segment")).otherwise(F.col("series"))
+    grid_series = report_series()
     actual = history.select("section", grid_series.alias("series"), MONTH, F.col("attendances").alias("value"))
     forecast = result.forecast.select("section", grid_series.alias("series"), MONTH, F.col("forecast").alias("value"))
     cells = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from monthcast.operators.forecast import ForecastResult
 from monthcast.operators.history import MONTH, sort_series, upsert_rows
+from monthcast.plans import confidence
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
 from monthcast.plans.config import DEFAULT_RUN, ForecastRun
@@ -85,6 +86,12 @@ def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: Forecast
     return _store(grid, root, "year_grid", run.as_of, partition_by=("series",))
 
 
+def forecast_ranges(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
+    """Every monthly forecast with its likely range, stored under the run date."""
+    root = _root(spark, base_dir, output_dir)
+    return _store(confidence.forecast_ranges(spark, base_dir, run), root, "forecast_ranges", run.as_of)
+
+
 def monthly_forecast_run(
     spark: SparkSession,
     base_dir: TableSource,

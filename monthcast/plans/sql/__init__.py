@@ -684,6 +684,172 @@ SELECT department_type, CAST(lag_days_from AS INTEGER) AS lag_days_from,
            / sum(rows) OVER (PARTITION BY department_type) AS cumulative_share
 FROM counted"""
 
+SATELLITE_COUNTS_STREAM = _with(SATELLITE_COUNTS_CTE) + """
+SELECT month_start, department_type, site, CAST(sum(attendances) AS BIGINT) AS attendances
+FROM sat_counts WHERE source IN ('utc', 'miu') GROUP BY month_start, department_type, site"""
+
+_ONE_PLUS = "section = 4 AND segment = '1+ Day LoS'"
+
+
+def _past_run(year: int) -> str:
+    """The forecast of a run in October of an earlier year, as CTEs ``p<year>_...``."""
+    history = f"""
+h{year} AS (
+    SELECT * FROM sh
+    WHERE month_start < DATE '{year}-10-01' AND NOT ({_ONE_PLUS} AND month_start = DATE '{year}-09-01')
+)"""
+    anchor = f"CASE WHEN {_ONE_PLUS} THEN DATE '{year}-08-01' ELSE DATE '{year}-09-01' END"
+    return history + "," + _forecast_ctes(
+        f"h{year}", ["section", "series"], ["section", "segment"], anchor,
+        start=f"{year + 1}-04-01", end=f"{year + 7}-03-01", base_year=year, prefix=f"p{year}",
+    )
+
+
+_PAST_YEARS = range(2011, 2024)
+
+FORECAST_RANGES = _with(
+    ALL_HISTORIES,
+    SECTIONED_HISTORY_CTE.replace("sh AS", "sh AS MATERIALIZED"),
+    _forecast_ctes("sh", ["section", "series"], ["section", "segment"], _SECTION_ANCHOR),
+    *(_past_run(y) for y in _PAST_YEARS),
+) + ",\npast AS (" + "\n    UNION ALL ".join(
+    f"SELECT {y} AS run_year, section, series, month_start, forecast FROM p{y}_fc" for y in _PAST_YEARS
+) + """),
+misses AS (
+    SELECT p.section, p.series, date_diff('month', make_date(p.run_year + 1, 4, 1), p.month_start) // 12 + 1 AS horizon_year,
+           h.attendances / CAST(p.forecast AS DOUBLE) AS miss
+    FROM past p JOIN sh h ON h.section = p.section AND h.series = p.series AND h.month_start = p.month_start
+    WHERE p.forecast > 0
+),
+spread AS (
+    SELECT section, series, horizon_year, count(*) AS misses,
+           quantile_cont(miss, 0.1) AS low, quantile_cont(miss, 0.9) AS high
+    FROM misses GROUP BY section, series, horizon_year
+),
+now AS (SELECT *, date_diff('month', DATE '2025-04-01', month_start) // 12 + 1 AS horizon_year FROM f_fc)
+SELECT n.section, n.series, n.month_start, CAST(n.horizon_year AS INTEGER) AS horizon_year, n.forecast,
+       coalesce(s.misses, 0) AS misses, n.forecast * s.low AS low, n.forecast * s.high AS high
+FROM now n LEFT JOIN spread s ON s.section = n.section AND s.series = n.series AND s.horizon_year = n.horizon_year"""
+
+FORECAST_REVISION = _with(
+    ALL_HISTORIES,
+    SECTIONED_HISTORY_CTE,
+    _forecast_ctes("sh", ["section", "series"], ["section", "segment"], _SECTION_ANCHOR),
+    f"""
+sh_previous AS (
+    SELECT * FROM sh WHERE month_start < DATE '2024-09-01' AND NOT ({_ONE_PLUS} AND month_start = DATE '2024-08-01')
+)""",
+    _forecast_ctes(
+        "sh_previous", ["section", "series"], ["section", "segment"],
+        f"CASE WHEN {_ONE_PLUS} THEN DATE '2024-07-01' ELSE DATE '2024-08-01' END", prefix="p",
+    ),
+) + """
+SELECT section, series, month_start, p.forecast AS previous, f.forecast AS current, f.forecast - p.forecast AS change
+FROM p_fc p FULL OUTER JOIN f_fc f USING (section, series, month_start)"""
+
+LOW_MONTH_WINDOWS = _with(ED_COUNTS_CTE, SATELLITE_COUNTS_CTE, AMBULANCE_COUNTS_CTE, COHORT_CTE) + """,
+whole AS (
+    SELECT section, series, month_start, sum(value) AS value FROM (
+        SELECT 1 AS section, department_type || ' Main ED' AS series, month_start, attendances AS value FROM ed_counts
+        UNION ALL SELECT 2, department_type || ' ' || site, month_start, attendances FROM sat_counts
+        UNION ALL SELECT 3, 'Ambulance', month_start, arrivals FROM amb_counts
+        UNION ALL SELECT 4, stay_band, month_start, admissions FROM adm_counts WHERE specialty IS NOT NULL
+    ) WHERE series IS NOT NULL AND month_start < DATE '2024-10-01' GROUP BY section, series, month_start
+),
+filled AS (
+    SELECT s.section, s.series, CAST(d AS DATE) AS month_start, coalesce(w.value, 0) AS value
+    FROM (SELECT section, series, min(month_start) AS a, max(month_start) AS b FROM whole GROUP BY section, series) s,
+         LATERAL generate_series(CAST(s.a AS TIMESTAMP), CAST(s.b AS TIMESTAMP), INTERVAL 1 MONTH) t(d)
+    LEFT JOIN whole w ON w.section = s.section AND w.series = s.series AND w.month_start = d
+),
+flagged AS (
+    SELECT *, value < typical / 2 AS low, row_number() OVER (PARTITION BY section, series ORDER BY month_start) AS n
+    FROM (SELECT *, median(value) OVER (PARTITION BY section, series) AS typical FROM filled)
+),
+stretches AS (
+    SELECT *, count(*) FILTER (WHERE NOT low) OVER (PARTITION BY section, series ORDER BY n) AS stretch FROM flagged
+)
+SELECT section, series, min(month_start) AS from_month, max(month_start) AS to_month, CAST(count(*) AS INTEGER) AS months,
+       CAST(sum(value) AS BIGINT) AS attendances, CAST(any_value(typical) AS DOUBLE) AS typical
+FROM stretches WHERE low GROUP BY section, series, stretch"""
+
+ED_MONTH_COMPLETION = """
+WITH used AS (
+    SELECT e.department_type, c.month_start, e.recorded_ts, date_diff('month', c.month_start, DATE '2024-09-01') AS age
+    FROM ed_attendances e JOIN date_dim c ON c.calendar_date = e.arrival_date
+    WHERE e.department_type IS NOT NULL AND c.month_start < DATE '2024-10-01' AND e.arrival_date <= CAST(e.recorded_ts AS DATE)
+),
+seen AS (
+    SELECT m.month_start, m.age, k.k,
+           (SELECT count(*) FROM used u WHERE u.month_start = m.month_start
+              AND u.recorded_ts < m.month_start + to_months(CAST(k.k + 1 AS INTEGER)) + INTERVAL 14 DAY) AS n
+    FROM (SELECT DISTINCT month_start, age FROM used) m, LATERAL (SELECT unnest(range(m.age + 1)) AS k) k
+),
+ratios AS (
+    SELECT a.k, coalesce(sum(b.n) / nullif(CAST(sum(a.n) AS DOUBLE), 0), 1) AS f
+    FROM seen a JOIN seen b ON b.month_start = a.month_start AND b.k = a.k + 1 GROUP BY a.k
+)
+SELECT department_type, month_start, count(*) AS recorded,
+       coalesce((SELECT product(f) FROM ratios WHERE k >= age), 1) AS factor,
+       count(*) * coalesce((SELECT product(f) FROM ratios WHERE k >= age), 1) AS completed
+FROM used WHERE recorded_ts < TIMESTAMP '2024-10-15' GROUP BY department_type, month_start, age"""
+
+ED_DAILY_FORECAST = _with(
+    ED_COUNTS_CTE, ED_HISTORY_CTE, _forecast_ctes("ed_hist", ["department_type", "site"], ["department_type", "site"], "DATE '2024-09-01'")
+) + """,
+events AS (
+    SELECT department_type, arrival_date AS d FROM ed_attendances
+    UNION ALL
+    SELECT '01', CAST(arrival_ts AS DATE) FROM ed_legacy_attendances
+    WHERE arrival_year_month BETWEEN '201101' AND '201711' AND campus = 'MH'
+),
+kept_days AS (
+    SELECT h.department_type, c.calendar_date, c.day_of_week FROM ed_hist h JOIN date_dim c ON c.month_start = h.month_start
+),
+weights AS (
+    SELECT k.department_type, k.day_of_week, count(e.d) / CAST(count(DISTINCT k.calendar_date) AS DOUBLE) AS w
+    FROM kept_days k LEFT JOIN events e ON e.department_type = k.department_type AND e.d = k.calendar_date
+    GROUP BY k.department_type, k.day_of_week
+)
+SELECT f.department_type, f.site, c.calendar_date,
+       f.forecast * w.w / sum(w.w) OVER (PARTITION BY f.department_type, f.site, f.month_start) AS expected
+FROM f_fc f JOIN date_dim c ON c.month_start = f.month_start
+JOIN weights w ON w.department_type = f.department_type AND w.day_of_week = c.day_of_week"""
+
+ED_ADMISSION_CONVERSION = _with(COHORT_CTE) + """,
+att AS (
+    SELECT DISTINCT e.*, c.month_start FROM ed_attendances e JOIN date_dim c ON c.calendar_date = e.arrival_date
+    WHERE e.arrival_ts IS NOT NULL AND c.month_start < DATE '2024-10-01' AND e.patient_id <> 999999999
+),
+adm AS (
+    SELECT DISTINCT i.patient_id, i.admit_ts FROM inpatient_episodes i WHERE i.episode_id IN (SELECT episode_id FROM cohort)
+),
+owners AS (
+    SELECT DISTINCT first(a.attendance_id ORDER BY a.arrival_ts DESC, a.attendance_id DESC) AS attendance_id
+    FROM adm m JOIN att a ON a.patient_id = m.patient_id AND a.arrival_ts BETWEEN m.admit_ts - INTERVAL 24 HOUR AND m.admit_ts
+    GROUP BY m.patient_id, m.admit_ts
+)
+SELECT month_start, department_type, count(*) AS attendances, count(o.attendance_id) AS admitted,
+       count(o.attendance_id) / CAST(count(*) AS DOUBLE) AS share
+FROM att LEFT JOIN owners o USING (attendance_id) GROUP BY month_start, department_type"""
+
+ADMISSIONS_BED_FORECAST = _with(
+    COHORT_CTE,
+    ADMISSIONS_HISTORY_CTE,
+    _forecast_ctes("adm_hist", ["specialty", "stay_band"], ["stay_band"], _ADMISSIONS_ANCHOR),
+    COHORT_CTE.split("adm_counts AS")[0].rstrip().rstrip(",").replace("cohort AS", "stays AS").replace(
+        "e.specialty,", "e.specialty, e.length_of_stay,"
+    ),
+) + """,
+means AS (
+    SELECT specialty, avg(CAST(length_of_stay AS DOUBLE)) AS mean_stay FROM stays
+    WHERE stay_band = '1+ Day LoS' AND month_start < DATE '2024-10-01' AND regexp_full_match(length_of_stay, '[0-9]+')
+    GROUP BY specialty
+)
+SELECT f.specialty, f.month_start, f.forecast AS admissions, m.mean_stay,
+       f.forecast * m.mean_stay / day(last_day(f.month_start)) AS beds
+FROM f_fc f LEFT JOIN means m ON m.specialty = f.specialty WHERE f.stay_band = '1+ Day LoS'"""
+
 
 def reference_sql() -> dict[str, str]:
     """Every reference statement, by query name."""
@@ -740,4 +906,12 @@ def reference_sql() -> dict[str, str]:
         "history_restatement": HISTORY_RESTATEMENT,
         "financial_year_totals": FINANCIAL_YEAR_TOTALS,
         "recording_lag_profile": RECORDING_LAG_PROFILE,
+        "forecast_ranges": FORECAST_RANGES,
+        "forecast_revision": FORECAST_REVISION,
+        "low_month_windows": LOW_MONTH_WINDOWS,
+        "ed_month_completion": ED_MONTH_COMPLETION,
+        "ed_daily_forecast": ED_DAILY_FORECAST,
+        "ed_admission_conversion": ED_ADMISSION_CONVERSION,
+        "admissions_bed_forecast": ADMISSIONS_BED_FORECAST,
+        "satellite_counts_stream": SATELLITE_COUNTS_STREAM,
     }

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from monthcast.operators.history import MONTH, attach_month
-from monthcast.sources.schemas import ED_ATTENDANCES
+from monthcast.operators.history import MONTH, attach_month, decode_codes
+from monthcast.plans.config import MIU_SITE_CODES, UTC_SITE
+from monthcast.sources.schemas import ED_ATTENDANCES, MIU_ATTENDANCES, UTC_ATTENDANCES
 from monthcast.sources.tables import TableSource, open_tables
 
 
@@ -49,10 +50,20 @@ def _upsert_batch(store_dir: str, keys: Sequence[str], value_name: str, whole_ev
     return write
 
 
+def read_feed(spark: SparkSession, feed_dir: str, schema: T.StructType, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A folder that receives event files, as a stream.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in several batches and a failure repeats only one of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(feed_dir)
+
+
 def start_monthly_counts(
-    spark: SparkSession,
-    feed_dir: str,
-    schema: T.StructType,
+    events: DataFrame,
     event_date: Column,
     keys: Sequence[str],
     calendar: DataFrame,
@@ -60,20 +71,13 @@ def start_monthly_counts(
     checkpoint_dir: str,
     value_name: str = "attendances",
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1000,
     whole_every: int = WHOLE_EVERY,
 ) -> StreamingQuery:
-    """Starts the counting stream over ``feed_dir`` and returns the running query.
+    """Starts counting a stream of ``events`` and returns the running query.
 
     With ``available_now`` the query processes every file present and stops,
     which suits scheduled runs; otherwise it keeps polling for new files.
-    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
-    worked off in several batches and a failure repeats only one of them.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = reader.parquet(feed_dir)
     dated = attach_month(events, event_date, calendar)
     counts = dated.groupBy(MONTH, *keys).agg(F.count(F.lit(1)).alias(value_name))
     writer = (
@@ -128,40 +132,34 @@ def read_count_store(
     return _latest(_read_log(spark, store_dir, keys, key_types, value_name), keys, value_name)
 
 
-def monthly_counts_from_feed(
-    spark: SparkSession,
-    feed_dir: str,
-    schema: T.StructType,
+def update_monthly_counts(
+    events: DataFrame,
     event_date: Column,
     keys: Sequence[str],
     key_types: Sequence[T.DataType],
     base_dir: TableSource,
     work_dir: str,
     value_name: str = "attendances",
-    max_files_per_trigger: int | None = 1000,
     whole_every: int = WHOLE_EVERY,
 ) -> DataFrame:
-    """Brings monthly counts of any event feed up to date and returns the current totals.
+    """Brings monthly counts of a stream of ``events`` up to date and returns the current totals.
 
-    ``feed_dir`` receives event files with ``schema`` as they are recorded;
-    events are dated by ``event_date`` through the calendar of ``base_dir``
+    Events are dated by ``event_date`` through the calendar of ``base_dir``
     and counted per month and ``keys``. ``work_dir`` keeps the stream's
     checkpoint and the count store between runs, so each call processes only
     the files that arrived since the previous one.
     """
+    spark = events.sparkSession
     calendar = open_tables(spark, base_dir).date_dim.select("calendar_date", MONTH)
     store = posixpath.join(work_dir, "store")
     query = start_monthly_counts(
-        spark,
-        feed_dir,
-        schema,
+        events,
         event_date,
         keys,
         calendar,
         store,
         posixpath.join(work_dir, "checkpoint"),
         value_name=value_name,
-        max_files_per_trigger=max_files_per_trigger,
         whole_every=whole_every,
     )
     query.awaitTermination()
@@ -181,15 +179,43 @@ def ed_counts_from_feed(
     Rows are dated by arrival date, so a row recorded late adds to its
     arrival month however old.
     """
-    return monthly_counts_from_feed(
-        spark,
-        feed_dir,
-        ED_ATTENDANCES,
+    return update_monthly_counts(
+        read_feed(spark, feed_dir, ED_ATTENDANCES, max_files_per_trigger),
         F.col("arrival_date"),
         ["department_type"],
         [T.StringType()],
         base_dir,
         work_dir,
-        max_files_per_trigger=max_files_per_trigger,
+        whole_every=whole_every,
+    )
+
+
+def satellite_counts_from_feeds(
+    spark: SparkSession,
+    utc_feed: str,
+    miu_feed: str,
+    base_dir: TableSource,
+    work_dir: str,
+    max_files_per_trigger: int | None = 1000,
+    whole_every: int = WHOLE_EVERY,
+) -> DataFrame:
+    """Satellite-site attendances per month, department type and site, kept up to date from both current feeds.
+
+    One stream reads the treatment centre's and the minor injury units' feed,
+    and its checkpoint records the files read of each. Totals only ever grow, so
+    the order in which rows arrive does not matter.
+    """
+    utc = read_feed(spark, utc_feed, UTC_ATTENDANCES, max_files_per_trigger)
+    miu = read_feed(spark, miu_feed, MIU_ATTENDANCES, max_files_per_trigger)
+    columns = ("arrival_date", "department_type")
+    return update_monthly_counts(
+        utc.select(*columns, F.lit(UTC_SITE).alias("site")).unionByName(
+            miu.select(*columns, decode_codes("site_code", MIU_SITE_CODES).alias("site"))
+        ),
+        F.col("arrival_date"),
+        ["department_type", "site"],
+        [T.StringType(), T.StringType()],
+        base_dir,
+        work_dir,
         whole_every=whole_every,
     )

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from monthcast.plans import backtest, datasets, quality, report, run
+from monthcast.plans import backtest, capacity, confidence, datasets, quality, report, run
 from monthcast.plans.sql import reference_sql
 
 from .conftest import assert_same_rows, data_dir, duck_for
@@ -61,6 +61,13 @@ QUERIES = {
     "year_ordinal": report.year_ordinal,
     "combined_wide_forecast": report.combined_wide_forecast,
     "financial_year_totals": report.financial_year_totals,
+    "forecast_ranges": confidence.forecast_ranges,
+    "forecast_revision": confidence.forecast_revision,
+    "low_month_windows": confidence.low_month_windows,
+    "ed_month_completion": confidence.ed_month_completion,
+    "ed_daily_forecast": capacity.ed_daily_forecast,
+    "ed_admission_conversion": capacity.ed_admission_conversion,
+    "admissions_bed_forecast": capacity.admissions_bed_forecast,
     "recording_lag_profile": quality.recording_lag_profile,
     "monthly_forecast_run": lambda s, d: run.monthly_forecast_run(s, d, output_dir=tempfile.mkdtemp(prefix="run-")),
     "history_restatement": lambda s, d: run.history_restatement(s, d, output_dir=tempfile.mkdtemp(prefix="restate-")),
@@ -87,4 +94,4 @@ def test_query_matches_reference_sql(spark, folder, name):
 
 
 def test_every_statement_has_a_query():
-    assert set(reference_sql()) - set(QUERIES) <= {"ed_counts_stream"}
+    assert set(reference_sql()) - set(QUERIES) <= {"ed_counts_stream", "satellite_counts_stream"}
