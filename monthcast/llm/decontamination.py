@@ -109,10 +109,14 @@ def canonical(texts: pa.Array) -> Template:
 
 
 class _Block(NamedTuple):
-    """Part of a benchmark: its template, item ids, and its windows in order of hash with their places."""
+    """Part of a benchmark: its template, item ids, and its windows in order of hash with their places.
+
+    ``alike`` has, for each item whose windows are listed, the items that differ from it only in what fills the slots.
+    """
 
     template: Template
     ids: np.ndarray
+    alike: dict[int, list[int]]
     keys: np.ndarray
     places: np.ndarray
 
@@ -129,20 +133,29 @@ def _block(items: pa.Table, n: int) -> _Block:
     items = items.combine_chunks().sort_by("rid")
     texts = items["body"].chunk(0) if len(items) else pa.array([], pa.string())
     template = canonical(texts)
-    # Items that differ only in what fills their slots have equal templates; the first of them stands for all.
-    shapes: dict[bytes, int] = {}
-    firsts = np.zeros(len(items), bool)
+    # Of items that differ only in what fills their slots, the windows of the first are enough.
+    shapes: dict[bytes, list[int]] = {}
     for i, (a, b) in enumerate(zip(template.first[:-1], template.first[1:], strict=True)):
         _, order = np.unique(template.values[a:b], return_inverse=True)
         seen: dict[int, int] = {}
         pattern = [seen.setdefault(v, len(seen)) for v in order.tolist()]
         shape = template.forms[a:b].tobytes() + np.array(pattern, np.int64).tobytes()
-        firsts[i] = shapes.setdefault(shape, i) == i
+        shapes.setdefault(shape, []).append(i)
     keys, places = _windows(template, n)
-    rows = np.searchsorted(template.first, places, side="right") - 1
-    keys, places = keys[firsts[rows]], places[firsts[rows]]
+    alike = {group[0]: group for group in shapes.values()}
+    listed = np.isin(np.searchsorted(template.first, places, side="right") - 1, list(alike))
+    keys, places = keys[listed], places[listed]
     order = np.argsort(keys, kind="stable")
-    return _Block(template, items["rid"].to_numpy(), keys[order], places[order])
+    return _Block(template, items["rid"].to_numpy(), alike, keys[order], places[order])
+
+
+def _nearest(block: _Block, item: int, slots: np.ndarray, values: np.ndarray) -> tuple[int, bool]:
+    """Of the items like ``item``, the one that agrees with most of the values found in its slots, and whether with all."""
+    first = block.template.first
+    alike = np.array(block.alike[item])
+    agreed = (block.template.values[first[alike][:, None] + (slots - first[item])] == values).sum(axis=1)
+    best = int(agreed.argmax())
+    return int(block.ids[alike[best]]), bool(agreed[best] == len(slots))
 
 
 def _corresponds(left: np.ndarray, right: np.ndarray) -> bool:
@@ -151,8 +164,8 @@ def _corresponds(left: np.ndarray, right: np.ndarray) -> bool:
     return pairs == len(np.unique(left)) == len(np.unique(right))
 
 
-def _found(block: _Block, template: Template, n: int) -> Iterator[tuple[int, int, int, int, bool]]:
-    """Text, item, words matched, words of the item, and whether all slots are unchanged."""
+def _found(block: _Block, template: Template, n: int) -> Iterator[tuple[int, int, bool, int, int]]:
+    """Text, item, whether all slots are unchanged, words matched and words of the item."""
     keys, places = _windows(template, n)
     low = np.searchsorted(block.keys, keys, side="left")
     hit = np.flatnonzero(block.keys[np.minimum(low, len(block.keys) - 1)] == keys) if len(block.keys) else []
@@ -163,16 +176,17 @@ def _found(block: _Block, template: Template, n: int) -> Iterator[tuple[int, int
             item = int(np.searchsorted(block.template.first, at, side="right")) - 1
             matches[row, item][int(places[i]) - at].append(at)
     for (row, item), shifts in matches.items():
-        covered, same = set(), True
+        covered: set[int] = set()
+        filled = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
         for shift, starts in shifts.items():
             words = np.unique(np.add.outer(starts, np.arange(n)))
             slots = words[block.template.slots[words]]
             ours, theirs = block.template.values[slots], template.values[slots + shift]
             if _corresponds(ours, theirs):
                 covered.update(words.tolist())
-                same = same and bool((ours == theirs).all())
+                filled.append((slots, theirs))
         size = int(block.template.first[item + 1] - block.template.first[item])
-        yield row, int(block.ids[item]), len(covered), size, same
+        yield row, *_nearest(block, item, *map(np.concatenate, zip(*filled, strict=True))), len(covered), size
 
 
 def find_benchmark_items(
@@ -192,8 +206,9 @@ def find_benchmark_items(
     or ``long_match`` of them. Returns a row per document and item: both ids,
     ``matched_words``, ``item_words`` and ``exact`` (no slot was changed).
 
-    Items that are the same but for what fills their slots are named by one of
-    them, the one with the smallest id among those compared together. Items of
+    Of items that are the same but for what fills their slots, a document is
+    listed with the one nearest to it, at equal distance the one with the
+    smallest id, among those compared together. Items of
     fewer words than a window cannot be told from chance and are not looked
     for. Null and empty texts hold nothing. Rows with equal ids are one
     document. A null id is returned as null. Other columns are ignored. Ids
@@ -213,7 +228,7 @@ def find_benchmark_items(
                 ids = piece["rid"].to_pylist()
                 rows = [
                     {"rid": ids[row], "item": item, "matched_words": matched, "item_words": size, "exact": same}
-                    for row, item, matched, size, same in _found(held.value, canonical(piece["body"]), window)
+                    for row, item, same, matched, size in _found(held.value, canonical(piece["body"]), window)
                     if matched >= min(long_match, min_share * size) and matched
                 ]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)

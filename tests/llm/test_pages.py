@@ -129,6 +129,18 @@ def test_reparameterised_items_are_found(spark):
     assert find_benchmark_items(docs.limit(0), benchmark).collect() == []
 
 
+def test_the_nearest_of_like_items_is_named(spark):
+    """Made-up questions that differ in their numbers and names only."""
+    question = "A shop in {} sells {} boxes with {} pens each, so how many pens does the owner sell in a normal week?"
+    filled = [("Leeds", 3, 12), ("York", 7, 20), ("Derby", 5, 40)]
+    items = [(i, question.format(*slots)) for i, slots in enumerate(filled)]
+    texts = [(10, "Try this. " + items[1][1]), (11, question.format("Derby", 5, 41)), (12, question.format("Bath", 8, 90))]
+    found = find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r["doc_id"], r["item_id"], r["exact"]) for r in found.collect()} == {(10, 1, True), (11, 2, False), (12, 0, False)}
+
+
 def test_benchmark_blocks_give_the_same_items(spark, monkeypatch):
     draw = random.Random(9)
     items = [(i, " ".join("".join(draw.choices("abcdef", k=4)) for _ in range(20))) for i in range(30)]
