@@ -75,8 +75,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
             for bit in range(start, end)
         ]
     # A few bytes become 65 rows each; a fixed number of partitions keeps them from being merged by their size.
+    # They are dealt by a hash of the value: dealt by the value itself, the planner would reuse the caller's partitions.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = prints.repartition(tasks, "fp").select("fp", F.explode(F.array(*ball)).alias("near")).select(
+    entries = prints.repartition(tasks, F.xxhash64("fp")).select("fp", F.explode(F.array(*ball)).alias("near")).select(
         F.col("fp").bitwiseXOR(F.col("near.change")).alias("entry"), F.col("near.change").alias("change")
     )
     filed = (
