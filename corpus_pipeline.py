@@ -31,9 +31,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes runs of three or more lines that occurred before; ``n_chars`` follows the text."""
+    """Deletes runs of three or more lines, or 50 or more words, that occurred before; ``n_chars`` follows the text."""
     others = [c for c in docs.columns if c != "text"]
-    cleaned = remove_repeated_runs(docs, min_lines=3, carry=others)
+    cleaned = remove_repeated_runs(docs, min_lines=3, min_words=50, carry=others)
     new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)}
     return cleaned.select(*(new.get(c, F.col("carried").getField(c)).alias(c) for c in docs.columns))
 

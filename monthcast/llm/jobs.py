@@ -74,8 +74,8 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def line_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occurred before."""
-    return remove_repeated_runs(table(spark, tables, "documents"), min_lines=3)
+    """Each document's text without the runs of three or more lines, or 50 or more words, that occurred before."""
+    return remove_repeated_runs(table(spark, tables, "documents"), min_lines=3, min_words=50)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,9 @@ lines around them, which extends each match both ways: all windows that
 contain the fingerprint are compared, and those that occurred before mark
 their lines for removal. Windows that follow each other add up to whole runs.
 
+Shorter runs count if they hold many words. Each window of so few lines is a
+fingerprint of its own and goes through the same steps.
+
 Everything is built from DataFrame functions. Occurrences are compared with
 the first one only, never with each other.
 """
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.tables import restored_id, texts_by_id
@@ -23,22 +26,24 @@ from monthcast.llm.tables import restored_id, texts_by_id
 #: A line break before a line that has a word; blank lines stay with the line before them.
 _BREAK = r"\n(?=[ \t\x0B\f\r]*[^ \t-\r])"
 _BLANKS = " \t\n\x0b\f\r"
+_WORD = r"[^ \t-\r]++"
 
 
 def remove_repeated_runs(
     docs: DataFrame,
     min_lines: int = 3,
+    min_words: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Deletes every run of at least ``min_lines`` lines that occurred before, in the same order.
+    """Deletes every run of at least ``min_lines`` lines or ``min_words`` words that occurred before, in the same order.
 
     Earlier means in a document with a smaller id, or further up in the same
     one; the first occurrence stays. Returns a row per given row: the id,
     ``n_lines``, ``n_removed`` and ``kept_text``.
 
-    Lines are compared without blanks at their end. A blank line belongs to
+    Runs consist of whole lines, words are what blanks separate. Lines are compared without blanks at their end. A blank line belongs to
     the line before it and goes or stays with it. Null and empty texts come
     back empty. A null id counts as larger than any other; rows with equal ids
     and texts are one document, so none of them loses lines to another. Ids must
@@ -47,14 +52,17 @@ def remove_repeated_runs(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
     texts = texts_by_id(docs, id_column, text_column, carry).withColumn("digest", F.xxhash64("body"))
     carried = ["carried"] if carry else []
     lines = F.split("body", _BREAK, -1)
     hashed = texts.select(
         F.struct("rid", "digest").alias("doc"),
         F.transform(lines, lambda x: F.xxhash64(F.rtrim(x, F.lit(_BLANKS)))).alias("h"),
-    ).where(F.size("h") >= min_lines)
-    removed = _later_lines(_repeated_fingerprints(hashed, min_lines), min_lines)
+        F.transform(lines, lambda x: F.regexp_count(x, F.lit(_WORD))).alias("words"),
+    )
+    removed = _later_lines(_repeated_fingerprints(hashed, min_lines, min_words), min_lines)
     out = (
         texts.select("rid", "digest", lines.alias("lines"), *carried)
         .join(removed, ["rid", "digest"], "left")
@@ -70,21 +78,41 @@ def remove_repeated_runs(
     )
 
 
-def _repeated_fingerprints(hashed: DataFrame, width: int) -> DataFrame:
-    """Selected lines whose hash is selected more than once, with the hashes up to ``width - 1`` lines around them."""
-    chosen = F.expr(
-        f"""array_distinct(transform(sequence(0, size(h) - {width}), i ->
-            array_min(transform(slice(h, i + 1, {width}), (x, k) -> struct(x AS hash, i + k AS at)))))"""
-    )
-    start = F.greatest(F.col("pick.at") - (width - 1), F.lit(0))
-    end = F.least(F.col("pick.at") + width, F.size("h"))
-    prints = hashed.select("doc", "h", F.explode(chosen).alias("pick")).select(
-        "doc", F.col("pick.hash").alias("hash"), start.alias("start"), F.slice("h", start + 1, end - start).alias("around")
+def _repeated_fingerprints(hashed: DataFrame, width: int, min_words: int) -> DataFrame:
+    """Fingerprints that occur more than once, with the hashes of the lines (``around``) in the windows they stand for."""
+    chosen = f"""transform(array_distinct(transform(sequence(0, size(h) - {width}), i ->
+        array_min(transform(slice(h, i + 1, {width}), (x, k) -> struct(x AS hash, i + k AS at))))), pick ->
+            struct(pick.hash AS hash, greatest(pick.at - {width - 1}, 0) AS start, least(pick.at + {width}, size(h)) AS end))"""
+    found = [F.expr(f"if(size(h) < {width}, array(), {chosen})")]
+    found += [_wordy_windows(n, min_words) for n in range(1, width)]
+    prints = hashed.select("doc", "h", F.explode(F.concat(*found)).alias("pick")).select(
+        "doc",
+        F.col("pick.hash").alias("hash"),
+        F.col("pick.start").alias("start"),
+        F.slice("h", F.col("pick.start") + 1, F.col("pick.end") - F.col("pick.start")).alias("around"),
     )
     repeated = prints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     return prints.join(repeated, "hash")
 
 
+def _wordy_windows(lines: int, min_words: int) -> Column:
+    """The windows of ``lines`` lines with at least ``min_words`` words.
+
+    Those are left out in which both windows of one line less have as many,
+    since these mark the same lines.
+    """
+
+    def words(start: str, n: int) -> str:
+        return " + ".join(f"words[{start} + {k}]" for k in range(n)) or "0"
+
+    return F.expr(
+        f"""if(size(h) < {lines}, array(), transform(
+            filter(sequence(0, size(h) - {lines}), i -> {words("i", lines)} >= {min_words}
+                AND least({words("i", lines - 1)}, {words("i + 1", lines - 1)}) < {min_words}),
+            i -> struct(xxhash64(slice(h, i + 1, {lines}), {lines}) AS hash, i AS start, i + {lines} AS end)))"""
+    )
+
+
 def _later_lines(prints: DataFrame, width: int) -> DataFrame:
     """For each document, the numbers (``gone``) of the lines in windows that occurred before."""
     windows = (
@@ -92,7 +120,7 @@ def _later_lines(prints: DataFrame, width: int) -> DataFrame:
             "doc",
             F.explode(
                 F.expr(
-                    f"""transform(sequence(0, size(around) - {width}), i ->
+                    f"""transform(sequence(0, greatest(size(around) - {width}, 0)), i ->
                         struct(start + i AS at, slice(around, i + 1, {width}) AS window))"""
                 )
             ).alias("w"),
@@ -100,6 +128,7 @@ def _later_lines(prints: DataFrame, width: int) -> DataFrame:
         .select(
             F.xxhash64("w.window").alias("key"),
             F.xxhash64(F.reverse("w.window"), F.lit(1)).alias("key2"),
+            F.size("w.window").alias("lines"),
             F.struct("doc", F.col("w.at").alias("at")).alias("place"),
         )
     )
@@ -107,9 +136,9 @@ def _later_lines(prints: DataFrame, width: int) -> DataFrame:
     later = windows.join(first, ["key", "key2"]).where("place > first")
     # Where a run overlaps its own first occurrence, that occurrence stays whole.
     start = F.when(
-        F.col("place.doc") == F.col("first.doc"), F.greatest("place.at", F.col("first.at") + width)
+        F.col("place.doc") == F.col("first.doc"), F.greatest("place.at", F.col("first.at") + F.col("lines"))
     ).otherwise(F.col("place.at"))
-    end = F.col("place.at") + width - 1
+    end = F.col("place.at") + F.col("lines") - 1
     return (
         later.select(F.col("place.doc.*"), F.explode(F.sequence(start, end)).alias("line"))
         .groupBy("rid", "digest")

@@ -182,3 +182,27 @@ def test_line_runs_match_brute_force(spark, width):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = remove_repeated_runs(docs, min_lines=width).select("doc_id", "kept_text").collect()
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_short_runs_with_many_words(spark):
+    """One or two lines that occurred before go if they hold enough words, other short repeats stay."""
+    long, half, rest, few = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 6), ("b", 3), ("c", 4), ("d", 2)))
+    rows = [
+        (1, f"{long}\n{few}\nx\n{half}\n{rest}"),
+        (2, long),
+        (3, f"y\n{half}  \n{rest}\nz"),
+        (4, f"{half}\ny\n{rest}\n{few}"),
+        (5, f"{long}\n{few}"),
+        (6, f"new\n{long}\n{long}\nnew"),
+        (7, "\n".join(["e " * 6] * 3)),
+    ]
+    got = remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), min_lines=3, min_words=6)
+    assert {r["doc_id"]: r["kept_text"] for r in got.collect()} == {
+        1: rows[0][1],
+        2: "",
+        3: "y\nz",
+        4: rows[3][1],
+        5: "",
+        6: "new\nnew",
+        7: "e " * 6,
+    }
