@@ -29,15 +29,21 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _HIDDEN = re.compile(r"""\bhidden\b|\baria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements whose text is never shown as text of the page.
-SILENT = frozenset("script style noscript template textarea select option button iframe object svg math title head".split())
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
+
+#: Elements without markup inside: all up to their end tag is theirs, and none of it is text of the page.
+RAW = frozenset("script style textarea title".split())
+#: Elements whose text is no text of the page either, if their end tag shows how far they reach.
+SILENT = frozenset(
+    "noscript template select datalist optgroup option button iframe object svg annotation annotation-xml".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 #: Elements that end when another of them, or of the listed kind, begins.
-CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
+CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option", "optgroup"}}
 
 #: What an element says about the text in it: above 0 for content, below for boilerplate.
 ELEMENT_COSTS = {"article": 3.0, "main": 2.0, "nav": -7.0, "footer": -7.0, "aside": -7.0, "header": -2.5, "form": -5.0, "dialog": -5.0}
@@ -54,6 +60,8 @@ NAME_COSTS = {
     ),
 }
 HIDDEN_COST, LINK_COST = -8.0, -5.0
+#: For the text at the start of a silent element that has no end tag; blocks after it are judged like any other.
+SILENT_COST = -20.0
 #: Every block starts as content by this much, and gains with each word up to a limit.
 START, PER_WORD, MOST_WORDS = 0.5, 0.05, 40
 #: Capacity between neighbouring blocks of one element; it is divided by their distance in the tree.
@@ -63,11 +71,14 @@ WHOLE_PAGE = 0.7
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "cost", "chars")
+    __slots__ = ("tag", "parent", "depth", "cost", "chars", "before", "first")
 
     def __init__(self, tag: str, parent: _Element | None, cost: float):
         self.tag, self.parent, self.cost, self.chars = tag, parent, cost, 0
         self.depth = parent.depth + 1 if parent else 0
+        #: Of a silent element: the block that it interrupts, and the number of the first block in it.
+        self.before: _Block | None = None
+        self.first = 0
 
 
 class _Block:
@@ -90,16 +101,41 @@ def _element_cost(tag: str, attributes: str) -> float:
     return cost + (HIDDEN_COST if _HIDDEN.search(attributes) else 0)
 
 
+def _in_drawing_or_formula(element: _Element | None) -> bool:
+    while element and element.tag not in ("svg", "math"):
+        element = element.parent
+    return element is not None
+
+
 def read_blocks(html: str) -> list[_Block]:
     """The page's blocks of text in order, white space within them turned into single spaces."""
     here = _Element("", None, 0.0)
-    blocks, links, at, lower = [_Block(here)], 0, 0, ""
+    block = _Block(here)
+    blocks, links, at, lower = [block], 0, 0, ""
 
     def add(text: str) -> None:
         if text:
-            blocks[-1].parts.append(text)
+            block.parts.append(text)
             if links and not text.isspace():
-                blocks[-1].linked += len(text.strip())
+                block.linked += len(text.strip())
+
+    def begin(element: _Element) -> None:
+        nonlocal block
+        block = _Block(element)
+        blocks.append(block)
+
+    def leave(outer: _Element, tag: str = "") -> None:
+        """Ends all elements within ``outer``; the last of them has the end tag ``tag``, if any."""
+        nonlocal here, block
+        while here is not outer:
+            ended, here = here, here.parent
+            if ended.before:
+                if here is outer and ended.tag == tag:
+                    del blocks[ended.first :]
+                if len(blocks) <= ended.first + 1:
+                    block = ended.before
+                else:
+                    begin(here)
 
     while True:
         found = _TOKEN.search(html, at)
@@ -114,23 +150,29 @@ def read_blocks(html: str) -> list[_Block]:
             while holder.parent and holder.tag != tag:
                 holder = holder.parent
             if holder.parent:
-                here = holder.parent
+                leave(holder.parent, tag)
             links = max(0, links - 1) if tag == "a" else links
-        elif tag in SILENT and tag != "head":
+        elif found[3].endswith("/") and _SELF_CLOSED.search(found[3]) and (tag in SILENT or _in_drawing_or_formula(here)):
+            continue
+        elif tag in RAW:
             lower = lower or html.lower()
             end = lower.find(f"</{tag}", at)
             at = len(html) if end < 0 else end
         elif tag in VOID:
-            blocks[-1].parts.append(" ")
+            block.parts.append(" ")
         else:
             while here.tag in CLOSED_BY and tag in CLOSED_BY[here.tag]:
-                here = here.parent
-            here = _Element(tag, here, _element_cost(tag, found[3] or ""))
+                leave(here.parent)
+            silent = tag in SILENT
+            here = _Element(tag, here, 0.0 if silent else _element_cost(tag, found[3] or ""))
             links += tag == "a"
+            if silent:
+                here.before, here.first = block, len(blocks)
+                begin(_Element("", here, SILENT_COST))
         if tag in BLOCKS:
-            blocks.append(_Block(here))
+            begin(here)
         elif tag in ("td", "th"):
-            blocks[-1].parts.append(" ")
+            block.parts.append(" ")
     out = []
     for block in blocks:
         text = "".join(block.parts)

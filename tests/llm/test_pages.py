@@ -44,6 +44,30 @@ def test_pages_without_content(html):
     assert main_text(html) in ("", "<", "<p")
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<div class=search><input list=a><datalist id=a><option value=a><option value=b></datalist></div>",
+        '<div><svg class="icon" /></div>',
+        "<div><svg><path d=x></div>",
+        "<div><button>Go</div>",
+        "<select><option>One<option>Two</select>",
+        "<iframe src='x' />",
+        "<noscript><p>Please turn on scripts to read this page, or use another browser.</p></noscript>",
+    ],
+)
+@pytest.mark.parametrize("after", ["", "<div><svg><title>Icon</title><path/></svg><button>Top</button><select><option>x</option></select></div>"])
+def test_text_after_silent_elements_is_kept(before, after):
+    text = "The first paragraph of an article, long enough to be read as prose by anyone."
+    assert main_text(f"<body>{before}<article><p>{text}</p><p>{text}</p></article>{after}</body>") == f"{text}\n{text}"
+
+
+def test_silent_elements_within_a_sentence():
+    formula = "<math><semantics><mrow><mi>a</mi><mspace/><mo>=</mo><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
+    html = f"<article><p>Let {formula} hold, <button><div>Copy</div></button>then choose <select><option>A<option>B</select>one of them.</p></article>"
+    assert main_text(html) == "Let a=2 hold, then choose one of them."
+
+
 def test_extract_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "u"), (1, PAGE, "u"), (2, None, None)], "page_id long, html string, body string")
     rows = extract_text(pages).collect()
