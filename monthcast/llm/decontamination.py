@@ -13,6 +13,7 @@ size only decides how many blocks there are.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.tables import LAST_ID, restored_id, texts_by_id
+from monthcast.llm.tables import LAST_ID, restored_id, stored, texts_by_id
 from monthcast.llm.words import find_words, mix, pieces, span_hashes, utf8, whole, window_hashes
 
 #: Bytes of benchmark text that are sent to the tasks at a time.
@@ -108,17 +109,26 @@ def canonical(texts: pa.Array) -> Template:
     return Template(forms, values, number | unit | name, words.first)
 
 
+class _Index(NamedTuple):
+    """Windows of a benchmark in order of their hashes, with their places."""
+
+    keys: np.ndarray
+    places: np.ndarray
+
+
 class _Block(NamedTuple):
-    """Part of a benchmark: its template, item ids, and its windows in order of hash with their places.
+    """Part of a benchmark: its template, item ids, and an index of its template windows.
 
-    ``alike`` has, for each item whose windows are listed, the items that differ from it only in what fills the slots.
+    ``group`` has, for each item, the first item that differs from it only in
+    what fills the slots; ``alike`` has all items of each such group. Template
+    windows are listed for the first item of a group.
     """
 
     template: Template
     ids: np.ndarray
-    alike: dict[int, list[int]]
-    keys: np.ndarray
-    places: np.ndarray
+    group: np.ndarray
+    alike: dict[int, np.ndarray]
+    index: _Index
 
 
 def _windows(template: Template, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,21 +151,32 @@ def _block(items: pa.Table, n: int) -> _Block:
         pattern = [seen.setdefault(v, len(seen)) for v in order.tolist()]
         shape = template.forms[a:b].tobytes() + np.array(pattern, np.int64).tobytes()
         shapes.setdefault(shape, []).append(i)
+    alike = {members[0]: np.array(members) for members in shapes.values()}
+    group = np.zeros(len(texts), np.int64)
+    for first, members in alike.items():
+        group[members] = first
     keys, places = _windows(template, n)
-    alike = {group[0]: group for group in shapes.values()}
-    listed = np.isin(np.searchsorted(template.first, places, side="right") - 1, list(alike))
-    keys, places = keys[listed], places[listed]
+    listed = np.isin(_texts_at(template, places), list(alike))
+    return _Block(template, items["rid"].to_numpy(), group, alike, _index(keys[listed], places[listed]))
+
+
+def _index(keys: np.ndarray, places: np.ndarray) -> _Index:
     order = np.argsort(keys, kind="stable")
-    return _Block(template, items["rid"].to_numpy(), alike, keys[order], places[order])
+    return _Index(keys[order], places[order])
 
 
-def _nearest(block: _Block, item: int, slots: np.ndarray, values: np.ndarray) -> tuple[int, bool]:
-    """Of the items like ``item``, the one that agrees with most of the values found in its slots, and whether with all."""
-    first = block.template.first
-    alike = np.array(block.alike[item])
-    agreed = (block.template.values[first[alike][:, None] + (slots - first[item])] == values).sum(axis=1)
-    best = int(agreed.argmax())
-    return int(block.ids[alike[best]]), bool(agreed[best] == len(slots))
+def _texts_at(template: Template, places: np.ndarray) -> np.ndarray:
+    """The numbers of the texts that hold the words at ``places``."""
+    return np.searchsorted(template.first, places, side="right") - 1
+
+
+def _hits(index: _Index, keys: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Places of equal windows in the texts and in the benchmark."""
+    if len(index.keys):
+        low = np.searchsorted(index.keys, keys, side="left")
+        for i in np.flatnonzero(index.keys[np.minimum(low, len(index.keys) - 1)] == keys):
+            for at in index.places[low[i] : np.searchsorted(index.keys, keys[i], side="right")].tolist():
+                yield int(places[i]), at
 
 
 def _corresponds(left: np.ndarray, right: np.ndarray) -> bool:
@@ -164,29 +185,53 @@ def _corresponds(left: np.ndarray, right: np.ndarray) -> bool:
     return pairs == len(np.unique(left)) == len(np.unique(right))
 
 
+def _nearest(block: _Block, items: np.ndarray, slots: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of items alike, those that agree with most of the values found in their slots, and in which slots each agrees.
+
+    If none agrees in any slot, the first one stands for all, with those of the same text.
+    """
+    first, held = block.template.first, block.template.values
+    agreed = held[first[items][:, None] + slots] == values
+    count = agreed.sum(axis=1)
+    best = count == count.max()
+    if len(slots) and not count.any():
+        words = np.arange(first[items[0] + 1] - first[items[0]])
+        best = (held[first[items][:, None] + words] == held[first[items[0]] + words]).all(axis=1)
+    return items[best], agreed[best]
+
+
 def _found(block: _Block, template: Template, n: int) -> Iterator[tuple[int, int, bool, int, int]]:
     """Text, item, whether all slots are unchanged, words matched and words of the item."""
-    keys, places = _windows(template, n)
-    low = np.searchsorted(block.keys, keys, side="left")
-    hit = np.flatnonzero(block.keys[np.minimum(low, len(block.keys) - 1)] == keys) if len(block.keys) else []
+    first = block.template.first
+    # By text and group of items, then by where the item would begin in the text: the matching windows' first words.
     matches: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for i in hit:
-        row = int(np.searchsorted(template.first, places[i], side="right")) - 1
-        for at in block.places[low[i] : np.searchsorted(block.keys, keys[i], side="right")].tolist():
-            item = int(np.searchsorted(block.template.first, at, side="right")) - 1
-            matches[row, item][int(places[i]) - at].append(at)
-    for (row, item), shifts in matches.items():
-        covered: set[int] = set()
-        filled = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for shift, starts in shifts.items():
+    for place, at in _hits(block.index, *_windows(template, n)):
+        item = int(_texts_at(block.template, at))
+        matches[int(_texts_at(template, place)), item][place - at + int(first[item])].append(at - int(first[item]))
+    covered: dict[tuple[int, int], tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
+    for (row, group), begins in matches.items():
+        for begin, starts in begins.items():
             words = np.unique(np.add.outer(starts, np.arange(n)))
-            slots = words[block.template.slots[words]]
-            ours, theirs = block.template.values[slots], template.values[slots + shift]
-            if _corresponds(ours, theirs):
-                covered.update(words.tolist())
-                filled.append((slots, theirs))
-        size = int(block.template.first[item + 1] - block.template.first[item])
-        yield row, *_nearest(block, item, *map(np.concatenate, zip(*filled, strict=True))), len(covered), size
+            slots = words[block.template.slots[first[group] + words]]
+            theirs = template.values[begin + slots]
+            if not _corresponds(block.template.values[first[group] + slots], theirs):
+                continue
+            for item, agreed in zip(*_nearest(block, block.alike[group], slots, theirs), strict=True):
+                matched, unchanged = covered[row, int(item)]
+                matched.update(words.tolist())
+                if agreed.all():
+                    unchanged.update(words.tolist())
+    for (row, item), (matched, unchanged) in covered.items():
+        yield row, int(block.ids[item]), matched == unchanged, len(matched), int(first[item + 1] - first[item])
+
+
+def _with_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds a hash of each item's template."""
+    for piece in pieces(batches, "body"):
+        template = canonical(piece["body"])
+        forms = np.split(template.forms, template.first[1:-1])
+        shapes = [int.from_bytes(hashlib.blake2b(f.tobytes(), digest_size=8).digest(), "big", signed=True) for f in forms]
+        yield piece.append_column("shape", pa.array(shapes, pa.int64()))
 
 
 def find_benchmark_items(
@@ -206,9 +251,10 @@ def find_benchmark_items(
     or ``long_match`` of them. Returns a row per document and item: both ids,
     ``matched_words``, ``item_words`` and ``exact`` (no slot was changed).
 
-    Of items that are the same but for what fills their slots, a document is
-    listed with the one nearest to it, at equal distance the one with the
-    smallest id, among those compared together. Items of
+    Of items that are the same but for what fills their slots, each place in a
+    document is listed with the nearest, and with all of them at equal
+    distance. A place that agrees with none in any slot is listed with the one
+    with the smallest id, and those of the same text. Items of
     fewer words than a window cannot be told from chance and are not looked
     for. Null and empty texts hold nothing. Rows with equal ids are one
     document. A null id is returned as null. Other columns are ignored. Ids
@@ -218,9 +264,12 @@ def find_benchmark_items(
     items = texts_by_id(benchmark, item_column, text_column)
     size = items.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
+    if blocks > 1:
+        # Items alike are compared with each other, so they belong in one block.
+        items = stored(items.mapInArrow(_with_shape, "rid long, body string, shape long"), "benchmark")
 
     def matches(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("body"), F.lit(blocks)) == part).toArrow()
+        own = (items.where(F.pmod("shape", F.lit(blocks)) == part) if blocks > 1 else items).toArrow()
         held = docs.sparkSession.sparkContext.broadcast(_block(own, window))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -165,6 +165,19 @@ def test_the_nearest_of_like_items_is_named(spark):
     assert {(r["doc_id"], r["item_id"], r["exact"]) for r in found.collect()} == {(10, 1, True), (11, 2, False), (12, 0, False)}
 
 
+def test_every_item_of_a_template_is_found(spark, monkeypatch):
+    """Made-up questions from one template, two of them in one text and one under two ids."""
+    question = "A shop in {} sells {} boxes with {} pens each, so how many pens does the owner sell in a normal week?"
+    filled = [("Leeds", 3, 12), ("York", 7, 20), ("Derby", 5, 40), ("York", 7, 20)]
+    items = spark.createDataFrame([(i, question.format(*slots)) for i, slots in enumerate(filled)], "item_id long, text string")
+    texts = [(10, f"{question.format(*filled[0])} And then. {question.format(*filled[2])}"), (11, question.format(*filled[1]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for size in (1 << 20, 100):
+        monkeypatch.setattr("monthcast.llm.decontamination.BLOCK_BYTES", size)
+        found = {(r["doc_id"], r["item_id"], r["exact"]) for r in find_benchmark_items(docs, items).collect()}
+        assert found == {(10, 0, True), (10, 2, True), (11, 1, True), (11, 3, True)}
+
+
 def test_benchmark_blocks_give_the_same_items(spark, monkeypatch):
     draw = random.Random(9)
     items = [(i, " ".join("".join(draw.choices("abcdef", k=4)) for _ in range(20))) for i in range(30)]
