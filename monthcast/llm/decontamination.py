@@ -7,6 +7,9 @@ benchmark. Where they match, the replaced words must correspond: each word of
 the item always stands for the same word of the document, and the other way
 round. An item counts as found if such matches cover enough of it.
 
+Where most of a window is replaced, its template says too little. Such windows,
+and items shorter than a window, are matched by their unchanged words.
+
 The benchmark is taken in blocks of bounded size, each sent to all tasks; its
 size only decides how many blocks there are.
 """
@@ -117,11 +120,12 @@ class _Index(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Part of a benchmark: its template, item ids, and an index of its template windows.
+    """Part of a benchmark: its template, item ids, and indexes of its windows.
 
     ``group`` has, for each item, the first item that differs from it only in
     what fills the slots; ``alike`` has all items of each such group. Template
-    windows are listed for the first item of a group.
+    windows are listed for the first item of a group. ``unchanged`` has, by
+    length, the windows of all items that only match word for word.
     """
 
     template: Template
@@ -129,6 +133,7 @@ class _Block(NamedTuple):
     group: np.ndarray
     alike: dict[int, np.ndarray]
     index: _Index
+    unchanged: dict[int, _Index]
 
 
 def _windows(template: Template, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +162,14 @@ def _block(items: pa.Table, n: int) -> _Block:
         group[members] = first
     keys, places = _windows(template, n)
     listed = np.isin(_texts_at(template, places), list(alike))
-    return _Block(template, items["rid"].to_numpy(), group, alike, _index(keys[listed], places[listed]))
+    unchanged = {}
+    sizes = np.diff(template.first)
+    for length in {n, *sizes[(sizes > 0) & (sizes < n)].tolist()}:
+        exact = whole(template.first, length)
+        exact = np.setdiff1d(exact, places) if length == n else exact[sizes[_texts_at(template, exact)] == length]
+        if len(exact):
+            unchanged[length] = _index(window_hashes(template.values, length)[exact], exact)
+    return _Block(template, items["rid"].to_numpy(), group, alike, _index(keys[listed], places[listed]), unchanged)
 
 
 def _index(keys: np.ndarray, places: np.ndarray) -> _Index:
@@ -203,23 +215,40 @@ def _nearest(block: _Block, items: np.ndarray, slots: np.ndarray, values: np.nda
 def _found(block: _Block, template: Template, n: int) -> Iterator[tuple[int, int, bool, int, int]]:
     """Text, item, whether all slots are unchanged, words matched and words of the item."""
     first = block.template.first
-    # By text and group of items, then by where the item would begin in the text: the matching windows' first words.
-    matches: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-    for place, at in _hits(block.index, *_windows(template, n)):
-        item = int(_texts_at(block.template, at))
-        matches[int(_texts_at(template, place)), item][place - at + int(first[item])].append(at - int(first[item]))
+    # By text and group of items, then by where the item would begin in the text: the matching windows' first words,
+    # for the whole group (-1) or for the item whose unchanged words they hold.
+    matches: dict[tuple[int, int], dict[int, dict[int, list[int]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+
+    def match(index: _Index, keys: np.ndarray, places: np.ndarray, unchanged: bool) -> None:
+        for place, at in _hits(index, keys, places):
+            item = int(_texts_at(block.template, at))
+            start = at - int(first[item])
+            row = int(_texts_at(template, place))
+            matches[row, int(block.group[item])][place - start][item if unchanged else -1].append(start)
+
+    match(block.index, *_windows(template, n), False)
+    for length, index in block.unchanged.items():
+        places = whole(template.first, length)
+        match(index, window_hashes(template.values, length)[places], places, True)
     covered: dict[tuple[int, int], tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
     for (row, group), begins in matches.items():
-        for begin, starts in begins.items():
-            words = np.unique(np.add.outer(starts, np.arange(n)))
-            slots = words[block.template.slots[first[group] + words]]
-            theirs = template.values[begin + slots]
-            if not _corresponds(block.template.values[first[group] + slots], theirs):
+        length = np.arange(min(n, int(first[group + 1] - first[group])))
+        for begin, windows in begins.items():
+            own = {item: np.unique(np.add.outer(starts, length)) for item, starts in windows.items()}
+            shared = own.pop(-1, np.zeros(0, np.int64))
+            slots = shared[block.template.slots[first[group] + shared]]
+            if not _corresponds(block.template.values[first[group] + slots], template.values[begin + slots]):
+                shared = shared[:0]
+            if not len(shared) and not own:
                 continue
-            for item, agreed in zip(*_nearest(block, block.alike[group], slots, theirs), strict=True):
+            words = np.unique(np.concatenate([shared, *own.values()]))
+            slots = words[block.template.slots[first[group] + words]]
+            items = block.alike[group] if len(shared) else np.array(sorted(own))
+            for item, agreed in zip(*_nearest(block, items, slots, template.values[begin + slots]), strict=True):
+                words = np.union1d(shared, own.get(int(item), shared))
                 matched, unchanged = covered[row, int(item)]
                 matched.update(words.tolist())
-                if agreed.all():
+                if agreed[np.isin(slots, words)].all():
                     unchanged.update(words.tolist())
     for (row, item), (matched, unchanged) in covered.items():
         yield row, int(block.ids[item]), matched == unchanged, len(matched), int(first[item + 1] - first[item])
@@ -254,9 +283,9 @@ def find_benchmark_items(
     Of items that are the same but for what fills their slots, each place in a
     document is listed with the nearest, and with all of them at equal
     distance. A place that agrees with none in any slot is listed with the one
-    with the smallest id, and those of the same text. Items of
-    fewer words than a window cannot be told from chance and are not looked
-    for. Null and empty texts hold nothing. Rows with equal ids are one
+    with the smallest id, and those of the same text. Items of fewer words than
+    a window are found where all their words stand unchanged, and so are windows
+    of which more than half is numbers, names and units. Null and empty texts hold nothing. Rows with equal ids are one
     document. A null id is returned as null. Other columns are ignored. Ids
     must be whole numbers.
     """

@@ -178,6 +178,18 @@ def test_every_item_of_a_template_is_found(spark, monkeypatch):
         assert found == {(10, 0, True), (10, 2, True), (11, 1, True), (11, 3, True)}
 
 
+def test_short_items_and_items_of_numbers_are_found_unchanged(spark):
+    """Made-up questions with too few words for a template."""
+    items = [(1, "What is 12 + 7 - 3 * 4 + 18 / 6 - 2 + 9?"), (2, "What is 15 + 7 - 3 * 4 + 18 / 6 - 2 + 1?"), (3, "Who wrote Hamlet?")]
+    texts = [(i, f"Now answer this: {text} Take your time.") for i, text in items]
+    texts += [(4, "What is 31 + 8 - 5 * 2 + 11 / 7 - 4 + 6?"), (5, "Who wrote Macbeth?"), (6, f"{items[1][1]} {items[0][1]}")]
+    found = find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    expected = {(1, 1), (2, 2), (3, 3), (6, 1), (6, 2)}
+    assert {(r["doc_id"], r["item_id"], r["exact"]) for r in found.collect()} == {(*pair, True) for pair in expected}
+
+
 def test_benchmark_blocks_give_the_same_items(spark, monkeypatch):
     draw = random.Random(9)
     items = [(i, " ".join("".join(draw.choices("abcdef", k=4)) for _ in range(20))) for i in range(30)]
