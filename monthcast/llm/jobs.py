@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.byte_bpe import encode_texts
 from monthcast.llm.decontamination import find_benchmark_items
+from monthcast.llm.importance import draw_like_target
 from monthcast.llm.language import fit_language_model, identify_languages
 from monthcast.llm.line_runs import remove_repeated_runs
 from monthcast.llm.page_text import extract_text
@@ -107,3 +108,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def target_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Draws a quarter of the documents of at least 20 words, those that resemble the benchmark more often."""
+    return draw_like_target(table(spark, tables, "documents"), table(spark, tables, "benchmark"), percent=25, min_words=20)

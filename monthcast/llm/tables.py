@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.sources.storage import scratch_dir
 
 LAST_ID = (1 << 63) - 1
 
+#: monotonically_increasing_id() holds the partition above this bit and the row's number in it below.
+_PARTITION_BIT = 33
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once to a new folder that all executors share, and reads it from there.
@@ -39,3 +42,30 @@ def texts_by_id(docs: DataFrame, id_column: str, text_column: str, carry: Sequen
 def restored_id(column: str = "rid"):
     """The id as it was given, null included."""
     return F.when(F.col(column) != LAST_ID, F.col(column))
+
+
+def numbered(df: DataFrame, *order: Column | str, column: str) -> DataFrame:
+    """Adds each row's number in the given order, from 1, without gathering rows in one task.
+
+    Rows are sorted into range partitions; the partitions' row counts, one
+    small row each, give the number that each partition starts from. The order
+    should leave no ties, or their rows get their numbers in any order.
+    """
+    placed = stored(
+        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(column, F.monotonically_increasing_id()),
+        "ordered",
+    )
+    part = F.shiftright(column, _PARTITION_BIT)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy(part.alias("part"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    )
+    within = F.col(column).bitwiseAND((1 << _PARTITION_BIT) - 1)
+    return (
+        placed.withColumn("part", part)
+        .join(F.broadcast(starts), "part")
+        .withColumn(column, F.col("start") + within + 1)
+        .select(*placed.columns)
+    )
