@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.byte_bpe import encode_texts
 from monthcast.llm.decontamination import find_benchmark_items
+from monthcast.llm.hard_negatives import mine_hard_negatives
 from monthcast.llm.importance import draw_like_target
 from monthcast.llm.language import fit_language_model, identify_languages
 from monthcast.llm.line_runs import remove_repeated_runs
@@ -22,6 +23,7 @@ from monthcast.llm.passages import remove_repeated_passages
 from monthcast.llm.quality import fit_line_model, rate_documents
 from monthcast.llm.shards import assign_shards
 from monthcast.llm.simhash import group_near_duplicates
+from monthcast.llm.vector_search import top_products
 from monthcast.llm.web_archives import page_record_id, read_archives, write_archives
 from monthcast.sources.storage import scratch_dir
 
@@ -113,3 +115,19 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Draws a quarter of the documents of at least 20 words, those that resemble the benchmark more often."""
     return draw_like_target(table(spark, tables, "documents"), table(spark, tables, "benchmark"), percent=25, min_words=20)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five largest inner products with every fiftieth vector, components in 256ths."""
+    vectors = table(spark, tables, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, components in 256ths.
+
+    A seventh of the vectors counts under the next label, as training with noisy labels does.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"), scale=256)
