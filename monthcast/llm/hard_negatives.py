@@ -152,9 +152,9 @@ def mine_hard_negatives(
     of_data, of_anchors = extent(data), extent(asked)
     size = Extent(of_data.rows, max(of_data.width, of_anchors.width), max(of_data.largest, of_anchors.largest))
     # Blocks hold rows of all labels, so a common label is spread over all of them.
-    parts = max(1, -(-size.rows // block_rows))
-    data = data.withColumn("part", F.pmod(F.xxhash64("rid"), F.lit(parts)).cast("int"))
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    blocks = max(1, -(-size.rows // block_rows))
+    data = data.withColumn("block", F.pmod(F.xxhash64("rid"), F.lit(blocks)).cast("int"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
 
     def closest(block: _Vectors, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for group in _groups(batch):
@@ -165,7 +165,7 @@ def mine_hard_negatives(
                 yield pa.record_batch({"anchor": own[anchor], "rid": block.ids[row], "score": score.astype(np.int64)})
 
     found = search_blocks(
-        data, asked.select("*", everywhere), ["part"], _loader(size, positives), closest, "anchor long, rid long, score long"
+        data, asked.select("*", everywhere), blocks, _loader(size, positives), closest, "anchor long, rid long, score long"
     )
     pairs = highest(found, positives, ["anchor"], "score", "rid").groupBy("anchor").agg(
         F.sort_array(F.collect_list(F.struct("rank", "rid", "score"))).alias("positives")
@@ -197,7 +197,7 @@ def mine_hard_negatives(
     mined = search_blocks(
         data,
         informed.select("*", everywhere),
-        ["part"],
+        blocks,
         _loader(size, negatives),
         nearly,
         "anchor long, positive long, positive_score long, rid long, score long",

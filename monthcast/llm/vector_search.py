@@ -26,6 +26,7 @@ from monthcast.llm.vectors import Extent, extent, few_of_equal, highest, matrix,
 BLOCK_ROWS, SAMPLE_ROWS, QUERY_ROWS = 32_768, 1_024, 2_048
 
 _LOWEST = -(1 << 63)
+_FOUND = "query long, rid long, score long"
 
 
 def top_products(
@@ -58,21 +59,34 @@ def top_products(
     data = stored(_in_cells(data, centres, size), "cells")
     # One row per cell; their number is bounded by the sample.
     summary = data.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.max("distance").alias("radius")).collect()
-    radii, blocks = np.full(len(centres), -1.0), np.zeros(len(centres), np.int64)
+    if not summary:
+        return _ranked(data.sparkSession.createDataFrame([], _FOUND), k, id_column)
+    radii, parts = np.full(len(centres), -1.0), np.zeros(len(centres), np.int64)
     for row in summary:
-        radii[row["cell"]], blocks[row["cell"]] = row["radius"], -(-row["rows"] // block_rows)
-    parts = F.element_at(F.lit(blocks.tolist() or [1]), F.col("cell") + 1)
-    data = data.select("cell", F.pmod(F.xxhash64("rid"), parts).alias("part"), "rid", "vec")
+        radii[row["cell"]], parts[row["cell"]] = row["radius"], -(-row["rows"] // block_rows)
+    ends = np.cumsum(parts)
+    # The first and last of the blocks that hold a cell.
+    first, last = (F.element_at(F.lit(x.tolist()), F.col("cell") + 1).cast("int") for x in (ends - parts, ends - 1))
+    own_block = (first + F.pmod(F.xxhash64("rid"), last - first + 1)).cast("int").alias("block")
+    data = data.select(own_block, "rid", "vec")
+
+    def visit(queries: DataFrame) -> DataFrame:
+        visitors = queries.select("rid", "vec", "least", F.explode("cells").alias("cell")).where(last >= first)
+        every_block = F.explode(F.sequence(first, last)).alias("block")
+        return _search(data, visitors.select(every_block, "rid", "vec", "least"), int(ends[-1]), size, k)
 
     asked = stored(_in_cells(asked, centres, size), "queries").select("rid", "vec", "cell")
     home = asked.select("rid", "vec", F.lit(_LOWEST).alias("least"), F.array("cell").alias("cells"))
-    near = stored(_visit(data, home, blocks, size, k), "near")
+    near = stored(visit(home), "near")
     reached = highest(near, k, ["query"], "score", "rid").groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least"))
     informed = asked.join(reached.where(F.col("n") == k), asked["rid"] == reached["query"], "left").select(
         "rid", "vec", "cell", F.coalesce("least", F.lit(_LOWEST)).alias("least")
     )
-    far = _visit(data, _with_targets(informed, centres, radii, size), blocks, size, k)
-    return highest(near.union(far), k, ["query"], "score", "rid").select(
+    return _ranked(near.union(visit(_with_targets(informed, centres, radii, size))), k, id_column)
+
+
+def _ranked(found: DataFrame, k: int, id_column: str) -> DataFrame:
+    return highest(found, k, ["query"], "score", "rid").select(
         F.col("query").alias("query_id"), "rank", F.col("rid").alias(id_column), "score"
     )
 
@@ -92,8 +106,8 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray, size: Extent) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch["vec"], size).astype(np.float64)
-            cell = (np.square(norms(centres)) - 2 * (x @ centres.T)).argmin(axis=1) if len(centres) else np.zeros(len(x), np.int64)
-            distance = norms(x - centres[cell]) if len(centres) else np.zeros(len(x))
+            cell = (np.square(norms(centres)) - 2 * (x @ centres.T)).argmin(axis=1)
+            distance = norms(x - centres[cell])
             yield pa.record_batch({"rid": batch["rid"], "vec": batch["vec"], "cell": cell.astype(np.int32), "distance": distance})
 
     return vectors.select("rid", "vec").mapInArrow(run, "rid long, vec array<long>, cell int, distance double")
@@ -114,19 +128,11 @@ def _with_targets(queries: DataFrame, centres: np.ndarray, radii: np.ndarray, si
             cells = pa.ListArray.from_arrays(offsets, np.nonzero(open_)[1].astype(np.int32))
             yield pa.record_batch({"rid": batch["rid"], "vec": batch["vec"], "least": batch["least"], "cells": cells})
 
-    if not len(centres):
-        return queries.select("rid", "vec", "least", F.array().cast("array<int>").alias("cells"))
     return queries.mapInArrow(run, "rid long, vec array<long>, least long, cells array<int>")
 
 
-def _visit(data: DataFrame, queries: DataFrame, blocks: np.ndarray, size: Extent, k: int) -> DataFrame:
-    """Searches all blocks of the cells that each query names; up to ``k`` matches per query and block."""
-    parts = F.element_at(F.lit(blocks.tolist() or [1]), F.col("cell") + 1)
-    visitors = (
-        queries.select("rid", "vec", "least", F.explode("cells").alias("cell"))
-        .where(parts > 0)
-        .select("cell", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "rid", "vec", "least")
-    )
+def _search(data: DataFrame, visitors: DataFrame, blocks: int, size: Extent, k: int) -> DataFrame:
+    """Searches the blocks that queries visit; up to ``k`` matches per query and block."""
 
     def load(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, CoverTree]:
         ids, x = rows["rid"].to_numpy(), matrix(rows["vec"].combine_chunks(), size)
@@ -141,4 +147,4 @@ def _visit(data: DataFrame, queries: DataFrame, blocks: np.ndarray, size: Extent
             query, row, score = best_products(matrix(asked["vec"], size), own, least, x, ids, tree, k)
             yield pa.record_batch({"query": own[query], "rid": ids[row], "score": score.astype(np.int64)})
 
-    return search_blocks(data, visitors, ["cell", "part"], load, search, "query long, rid long, score long")
+    return search_blocks(data, visitors, blocks, load, search, _FOUND)

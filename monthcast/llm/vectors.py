@@ -86,35 +86,29 @@ def few_of_equal(ids: np.ndarray, x: np.ndarray, most: int) -> np.ndarray:
 def search_blocks(
     data: DataFrame,
     visitors: DataFrame,
-    block: list[str],
+    blocks: int,
     load: Callable[[pa.Table], Block],
     search: Callable[[Block, pa.RecordBatch], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """Brings each block of ``data`` and its visitors to one task, which holds the block and lets the visitors pass by.
 
-    ``block`` names the columns that say which block a row belongs to or
-    visits. Visitors come in batches; blocks without visitors are not loaded.
+    The integer column ``block``, below ``blocks``, says which block a row
+    belongs to or visits. Visitors come in batches; blocks without visitors are not loaded.
     """
     together = data.withColumn("visits", F.lit(0)).unionByName(visitors.withColumn("visits", F.lit(1)), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rows, loaded = None, [], None
+        rows, loaded = [], None
         for batch in batches:
-            keys = np.stack([batch[c].to_numpy().astype(np.int64) for c in (*block, "visits")], axis=1)
-            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-            for start, end in zip(edges[:-1], edges[1:], strict=True):
-                if start == end:
-                    continue
-                piece, (*key, visits) = batch.slice(start, end - start), keys[start].tolist()
-                if key != current:
-                    current, rows, loaded = key, [], None
-                if not visits:
-                    rows.append(piece)
-                    continue
-                if rows:
-                    loaded, rows = load(pa.Table.from_batches(rows).combine_chunks()), []
-                if loaded is not None:
-                    yield from search(loaded, piece)
-
-    return together.repartition(*block).sortWithinPartitions(*block, "visits").mapInArrow(run, schema)
+            own = int(np.searchsorted(batch["visits"].to_numpy(), 1))
+            if own:
+                rows.append(batch.slice(0, own))
+            if own == len(batch):
+                continue
+            if rows:
+                loaded, rows = load(pa.Table.from_batches(rows).combine_chunks()), []
+            if loaded is not None:
+                yield from search(loaded, batch.slice(own))
+
+    return together.repartitionById(blocks, "block").sortWithinPartitions("visits").mapInArrow(run, schema)
