@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.tables import restored_id, texts_by_id
+from monthcast.llm.tables import restored_id, stored, texts_by_id
 
 #: A line break before a line that has a word; blank lines stay with the line before them.
 _BREAK = r"\n(?=[ \t\x0B\f\r]*[^ \t-\r])"
@@ -43,8 +43,9 @@ def remove_repeated_runs(
     one; the first occurrence stays. Returns a row per given row: the id,
     ``n_lines``, ``n_removed`` and ``kept_text``.
 
-    Runs consist of whole lines, words are what blanks separate. Lines are compared without blanks at their end. A blank line belongs to
-    the line before it and goes or stays with it. Null and empty texts come
+    Runs consist of whole lines, words are what blanks separate. Lines are
+    compared without blanks at their end. A blank line belongs to the line
+    before it and goes or stays with it. Null and empty texts come
     back empty. A null id counts as larger than any other; rows with equal ids
     and texts are one document, so none of them loses lines to another. Ids must
     be whole numbers. Other columns are ignored, but for those named in
@@ -57,10 +58,13 @@ def remove_repeated_runs(
     texts = texts_by_id(docs, id_column, text_column, carry).withColumn("digest", F.xxhash64("body"))
     carried = ["carried"] if carry else []
     lines = F.split("body", _BREAK, -1)
-    hashed = texts.select(
-        F.struct("rid", "digest").alias("doc"),
-        F.transform(lines, lambda x: F.xxhash64(F.rtrim(x, F.lit(_BLANKS)))).alias("h"),
-        F.transform(lines, lambda x: F.regexp_count(x, F.lit(_WORD))).alias("words"),
+    hashed = stored(
+        texts.select(
+            F.struct("rid", "digest").alias("doc"),
+            F.transform(lines, lambda x: F.xxhash64(F.rtrim(x, F.lit(_BLANKS)))).alias("h"),
+            F.transform(lines, lambda x: F.regexp_count(x, F.lit(_WORD))).alias("words"),
+        ),
+        "lines",
     )
     removed = _later_lines(_repeated_fingerprints(hashed, min_lines, min_words), min_lines)
     out = (
@@ -80,9 +84,10 @@ def remove_repeated_runs(
 
 def _repeated_fingerprints(hashed: DataFrame, width: int, min_words: int) -> DataFrame:
     """Fingerprints that occur more than once, with the hashes of the lines (``around``) in the windows they stand for."""
+    # Windows next to each other often choose the same line. Its number tells; comparing hashes as well would take far longer.
     chosen = f"""transform(array_distinct(transform(sequence(0, size(h) - {width}), i ->
-        array_min(transform(slice(h, i + 1, {width}), (x, k) -> struct(x AS hash, i + k AS at))))), pick ->
-            struct(pick.hash AS hash, greatest(pick.at - {width - 1}, 0) AS start, least(pick.at + {width}, size(h)) AS end))"""
+        array_min(transform(slice(h, i + 1, {width}), (x, k) -> struct(x AS hash, i + k AS at))).at)), at ->
+            struct(h[at] AS hash, greatest(at - {width - 1}, 0) AS start, least(at + {width}, size(h)) AS end))"""
     found = [F.expr(f"if(size(h) < {width}, array(), {chosen})")]
     found += [_wordy_windows(n, min_words) for n in range(1, width)]
     prints = hashed.select("doc", "h", F.explode(F.concat(*found)).alias("pick")).select(
@@ -91,8 +96,9 @@ def _repeated_fingerprints(hashed: DataFrame, width: int, min_words: int) -> Dat
         F.col("pick.start").alias("start"),
         F.slice("h", F.col("pick.start") + 1, F.col("pick.end") - F.col("pick.start")).alias("around"),
     )
-    repeated = prints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    return prints.join(repeated, "hash")
+    # Stored, so that the join can split a fingerprint that very many places share.
+    repeated = stored(prints.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated")
+    return stored(prints.join(repeated, "hash"), "fingerprints")
 
 
 def _wordy_windows(lines: int, min_words: int) -> Column:
@@ -132,7 +138,10 @@ def _later_lines(prints: DataFrame, width: int) -> DataFrame:
             F.struct("doc", F.col("w.at").alias("at")).alias("place"),
         )
     )
-    first = windows.groupBy("key", "key2").agg(F.min("place").alias("first"))
+    first = stored(
+        windows.groupBy("key", "key2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
+        "first-places",
+    )
     later = windows.join(first, ["key", "key2"]).where("place > first")
     # Where a run overlaps its own first occurrence, that occurrence stays whole.
     start = F.when(

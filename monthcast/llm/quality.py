@@ -18,7 +18,7 @@ from monthcast.llm.line_model import BINS, BOILERPLATE, SYMBOLS, LineModel, coun
 from monthcast.llm.tables import restored_id, texts_by_id
 from monthcast.llm.words import Words, find_words, mix, pieces, span_hashes, utf8, whole, window_hashes
 
-#: Documents of each class that the line model is fitted to, and the most lines one may have to be used.
+#: Documents of each class that the line model is fitted to, and lines taken from each.
 SAMPLE_DOCUMENTS, SAMPLE_LINES = 1_500, 60
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -28,6 +28,7 @@ def fit_line_model(
     docs: DataFrame,
     labels: DataFrame,
     sample: int = SAMPLE_DOCUMENTS,
+    sample_lines: int = SAMPLE_LINES,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
@@ -35,8 +36,9 @@ def fit_line_model(
     """Fits the line model to labelled documents (1 good, 0 poor).
 
     It uses about ``sample`` documents of each class, chosen by a hash of the
-    id, of those with up to ``SAMPLE_LINES`` lines. Returns None if either
-    class has none. Rows with null labels are left out.
+    id. Of a document with more than ``sample_lines`` lines it uses that many
+    in a row, from a place chosen by the same hash. Returns None if either class
+    has no lines. Rows with null labels are left out.
     """
     known = labels.select(labels[id_column].cast("long").alias("rid"), labels[label_column].alias("good")).where(
         "good IN (0, 1) AND rid IS NOT NULL"
@@ -54,7 +56,9 @@ def fit_line_model(
         for piece in pieces(batches, "body"):
             lines = find_lines(piece["body"], find_words(piece["body"]), utf8(piece["body"])[1])
             parts = np.split(lines.features.astype(np.uint8), np.searchsorted(lines.rows, np.arange(1, piece.num_rows)))
-            parts = [part.tobytes() if len(part) <= SAMPLE_LINES else b"" for part in parts]
+            place = mix(piece["rid"].to_numpy().astype(np.uint64)).tolist()
+            starts = [at % max(1, len(part) - sample_lines + 1) for at, part in zip(place, parts, strict=True)]
+            parts = [part[at : at + sample_lines].tobytes() for at, part in zip(starts, parts, strict=True)]
             yield pa.record_batch({"good": piece["good"].cast(pa.int32()), "lines": pa.array(parts, pa.binary())})
 
     rows = [row for row in taught.mapInArrow(run, "good int, lines binary").collect() if row["lines"]]

@@ -88,8 +88,11 @@ def _record(page: dict, date: str) -> tuple[str, bytes]:
 
 
 def _index_key(uri: str) -> str:
-    """The address with its host reversed, so that pages of a site lie together in the index."""
-    parts = urlsplit(uri)
+    """The address with its host reversed, so that pages of a site lie together in the index; as it is if it has no valid host."""
+    try:
+        parts = urlsplit(uri)
+    except ValueError:
+        return uri
     return ",".join(reversed((parts.hostname or "").split("."))) + ")" + (parts.path or "/")
 
 

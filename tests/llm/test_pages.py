@@ -109,6 +109,19 @@ def test_archives_round_trip(spark, out_dir):
     assert read_archives(write_archives(pages.limit(0), out_dir)).collect() == []
 
 
+ADDRESSES = [
+    "http://[abc/x", "http://a]b/", "http://[::1]/", "//", "", " ", "http://a b/\tc", "\x00\x1f", "http://例え.テスト/ü?q=é#ñ",
+    "mailto:someone", "http://a:port/", "%zz", "x" * 5000,
+]
+
+
+def test_archives_take_any_address(spark, out_dir):
+    """Made-up addresses that no browser would accept."""
+    pages = spark.createDataFrame([(i, url, f"<p>{i}</p>") for i, url in enumerate(ADDRESSES)], "page_id long, url string, html string")
+    read = {r["record_id"]: r["payload"] for r in read_archives(write_archives(pages.repartition(2), out_dir)).collect()}
+    assert read == {page_record_id(i): f"<p>{i}</p>".encode() for i in range(len(ADDRESSES))}
+
+
 def test_zip64_directory(monkeypatch):
     """A package whose sizes and places are all given as 64-bit numbers is read the same."""
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)

@@ -206,3 +206,11 @@ def test_short_runs_with_many_words(spark):
         6: "new\nnew",
         7: "e " * 6,
     }
+
+
+def test_one_text_of_very_many_lines(spark):
+    """Takes seconds; comparing every line with every other would take hours."""
+    text = "\n".join(f"line {i}" for i in range(150_000))
+    docs = spark.createDataFrame([(1, text), (2, "new\n" + text)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_removed"], r["kept_text"]) for r in remove_repeated_runs(docs).collect()}
+    assert got == {1: (0, text), 2: (150_000, "new")}

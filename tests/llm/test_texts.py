@@ -107,6 +107,16 @@ def test_quality_verdict_agrees_with_labels(spark, sf001):
     assert fit_line_model(docs, labels.limit(0)) is None
 
 
+def test_line_model_learns_from_long_documents(spark):
+    """All poor documents here have more lines than are taken from one."""
+    good = "\n".join(["This is a sentence with a number of words in it, as texts have."] * 5)
+    poor = "\n".join(["$$ | ## | 77"] * 400)
+    docs = spark.createDataFrame([(i, good if i % 2 else poor, i % 2) for i in range(80)], "doc_id long, text string, quality int")
+    model = fit_line_model(docs, docs)
+    kept = {r["doc_id"] for r in rate_documents(docs, model, max_repeated=1.0).where("kept").collect()}
+    assert kept == {i for i in range(80) if i % 2}
+
+
 def test_viterbi_finds_the_best_labels():
     draw = np.random.default_rng(4)
     for _ in range(20):
