@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.llm.blocks import search_blocks
 from monthcast.llm.tables import stored
-from monthcast.llm.vectors import Extent, extent, few_of_equal, highest, matrix, search_blocks, whole_vectors
+from monthcast.llm.vectors import Extent, extent, few_of_equal, highest, matrix, whole_vectors
 
 #: Vectors in a block, and anchors and vectors that are compared at a time.
 BLOCK_ROWS, ANCHOR_ROWS, CHUNK_ROWS = 32_768, 256, 2_048

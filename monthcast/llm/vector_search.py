@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.llm.blocks import search_blocks
 from monthcast.llm.cover_tree import CoverTree, best_products, norms, spread
 from monthcast.llm.tables import stored
-from monthcast.llm.vectors import Extent, extent, few_of_equal, highest, matrix, search_blocks, whole_vectors
+from monthcast.llm.vectors import Extent, extent, few_of_equal, highest, matrix, whole_vectors
 
 #: Vectors in a block, sampled vectors that cells are chosen from, and queries that are indexed at a time.
 BLOCK_ROWS, SAMPLE_ROWS, QUERY_ROWS = 32_768, 1_024, 2_048

@@ -1,9 +1,8 @@
-"""Vectors of whole numbers: as Spark rows, as numpy matrices, and searched in blocks by passing queries."""
+"""Vectors of whole numbers, as Spark rows and as numpy matrices."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,6 @@ from pyspark.sql import functions as F
 #: Whole numbers up to this size are exact in double precision, also when multiplied by a percentage.
 _EXACT = float(1 << 45)
 
-Block = TypeVar("Block")
-
 
 class Extent(NamedTuple):
     """Number of vectors, components of the longest one, and the largest component without its sign."""
@@ -81,34 +78,3 @@ def few_of_equal(ids: np.ndarray, x: np.ndarray, most: int) -> np.ndarray:
     starts = np.flatnonzero(~same)
     place = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
     return order[place < most]
-
-
-def search_blocks(
-    data: DataFrame,
-    visitors: DataFrame,
-    blocks: int,
-    load: Callable[[pa.Table], Block],
-    search: Callable[[Block, pa.RecordBatch], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Brings each block of ``data`` and its visitors to one task, which holds the block and lets the visitors pass by.
-
-    The integer column ``block``, below ``blocks``, says which block a row
-    belongs to or visits. Visitors come in batches; blocks without visitors are not loaded.
-    """
-    together = data.withColumn("visits", F.lit(0)).unionByName(visitors.withColumn("visits", F.lit(1)), allowMissingColumns=True)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, loaded = [], None
-        for batch in batches:
-            own = int(np.searchsorted(batch["visits"].to_numpy(), 1))
-            if own:
-                rows.append(batch.slice(0, own))
-            if own == len(batch):
-                continue
-            if rows:
-                loaded, rows = load(pa.Table.from_batches(rows).combine_chunks()), []
-            if loaded is not None:
-                yield from search(loaded, batch.slice(own))
-
-    return together.repartitionById(blocks, "block").sortWithinPartitions("visits").mapInArrow(run, schema)

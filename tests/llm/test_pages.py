@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import zipfile
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
@@ -210,3 +211,57 @@ def test_benchmark_blocks_give_the_same_items(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     monkeypatch.setattr("monthcast.llm.decontamination.BLOCK_BYTES", 1000)
     assert {(r["doc_id"], r["item_id"]) for r in find_benchmark_items(docs, benchmark).collect()} == {(i, i) for i in range(30)}
+
+
+def test_a_passage_of_many_items_is_no_evidence(spark):
+    """Made-up items with one opening; a text with the opening alone holds none of them."""
+    draw = random.Random(4)
+    opening = "read the passage below with care and then choose the one answer that"
+    items = [(i, f"{opening} {' '.join(''.join(draw.choices('abcdefgh', k=5)) for _ in range(12))}") for i in range(2000)]
+    texts = [(1, f"as they say {opening} you like best"), (2, f"so {items[77][1]} it said"), (3, f"{items[5][1]} {items[6][1]}")]
+    benchmark = spark.createDataFrame([*items, (3000, opening)], "item_id long, text string")
+    found = find_benchmark_items(spark.createDataFrame(texts, "doc_id long, text string"), benchmark.where("item_id < 3000"))
+    assert {(r["doc_id"], r["item_id"], r["matched_words"]) for r in found.collect()} == {(2, 77, 25), (3, 5, 25), (3, 6, 25)}
+    # An item that consists of the opening has nothing else to be found by.
+    found = find_benchmark_items(spark.createDataFrame(texts[:1], "doc_id long, text string"), benchmark)
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 3000)]
+
+
+def test_unchanged_items_match_brute_force(spark):
+    """Texts of few different words, so that items share many passages."""
+    draw = random.Random(6)
+    window, common = 3, 2
+    items = [(i, " ".join(draw.choices("abcde", k=draw.randrange(3, 14)))) for i in range(40)]
+    docs = [(i, " ".join(draw.choices("abcde", k=draw.randrange(40)))) for i in range(60)]
+
+    def windows(words):
+        return [tuple(words[k : k + window]) for k in range(len(words) - window + 1)]
+
+    holders = Counter(w for text in {text for _, text in items} for w in set(windows(text.split())))
+    expected = set()
+    for item, text in items:
+        words = text.split()
+        own = {w for w in windows(words) if holders[w] <= common} or set(windows(words))
+        evidence = {k + j for k, w in enumerate(windows(words)) if w in own for j in range(window)}
+        for doc, held in docs:
+            there, matched = held.split(), set()
+            for shift in range(-len(words), len(there)):
+                same = [0 <= k + shift < len(there) and there[k + shift] == w for k, w in enumerate(words)]
+                for k, w in enumerate(windows(words)):
+                    if w in own and all(same[k : k + window]):
+                        start, end = k, k + window
+                        while start and same[start - 1]:
+                            start -= 1
+                        while end < len(words) and same[end]:
+                            end += 1
+                        matched |= set(range(start, end))
+            if len(matched & evidence) >= 0.5 * len(evidence):
+                expected.add((doc, item, len(matched)))
+    found = find_benchmark_items(
+        spark.createDataFrame(docs, "doc_id long, text string").repartition(4),
+        spark.createDataFrame(items, "item_id long, text string"),
+        window=window,
+        common=common,
+    )
+    assert len(expected) > 100
+    assert {(r["doc_id"], r["item_id"], r["matched_words"]) for r in found.collect()} == expected
