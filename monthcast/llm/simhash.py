@@ -1,13 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
 Fingerprints are matched by multi-index hashing. Each one is cut into two
-segments; within each segment all values at most one bit away are enumerated,
-the other segment staying as it is, and the fingerprint is filed in a table
-under each. Two fingerprints that differ in up to two bits meet under at least
-one entry, wherever the bits lie. An entry has room for no more than 65
-different fingerprints, so its members are noted as one bit mask and linked to
-one of them instead of pairwise: large groups of near copies cost no more than
-their size. The complete distance of every link is verified.
+segments, and each segment has a table of its own that files fingerprints under
+that segment's value. Two fingerprints that differ in up to two bits differ in
+at most one bit in one of the segments. So each fingerprint looks up its own
+value and all values one bit away in both tables, and the complete distance to
+every match is verified.
+
+A value that very many fingerprints share, as those of many near copies do,
+would match them all with each other. Whatever meets at such a value is filed
+by whole fingerprints instead: under itself and everything one bit away. Two
+that differ in up to two bits share such an entry, which has room for 65
+fingerprints at most, and these are linked to one of them and not pairwise.
 """
 
 from __future__ import annotations
@@ -25,9 +29,13 @@ from monthcast.llm.tables import restored_id, stored, texts_by_id
 from monthcast.llm.words import pieces
 
 BITS = 64
-SEGMENTS = ((0, 32), (32, 64))
+#: First bits of the segments, all of equal length.
+SEGMENTS, SEGMENT_BITS = (0, 32), 32
 SEED = 42
 
+#: Fingerprints that may share a segment's value before they count as a crowd.
+CROWD = 32
+
 
 def fingerprint(text: bytes, shingle: int) -> int:
     """The SimHash of a text's word shingles: a bit is set if it is set in over half of their XXH64 values."""
@@ -59,27 +67,49 @@ def _fingerprints(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+def close_pairs(prints: DataFrame, max_distance: int = 2, crowd: int = CROWD) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints up to ``max_distance`` bits apart.
 
     ``prints`` has distinct long values in column ``fp``. Every link joins two
     fingerprints within the distance; two that are within it are linked
-    directly or through others that are.
+    directly or through others that are. ``crowd`` decides how they are found,
+    not which.
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
-    ball = [F.struct(F.lit(-1).alias("bit"), F.lit(0).cast("long").alias("change"))]
-    for start, end in SEGMENTS:
-        ball += [
-            F.struct(F.lit(bit).alias("bit"), F.shiftleft(F.lit(1).cast("long"), bit).alias("change"))
-            for bit in range(start, end)
-        ]
-    # A few bytes become 65 rows each; a fixed number of partitions keeps them from being merged by their size.
+    mask = (1 << SEGMENT_BITS) - 1
+    # A few bytes become many rows each; a fixed number of partitions keeps them from being merged by their size.
     # They are dealt by a hash of the value: dealt by the value itself, the planner would reuse the caller's partitions.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = prints.repartition(tasks, F.xxhash64("fp")).select("fp", F.explode(F.array(*ball)).alias("near")).select(
-        F.col("fp").bitwiseXOR(F.col("near.change")).alias("entry"), F.col("near.change").alias("change")
+    spread = prints.select("fp").repartition(tasks, F.xxhash64("fp"))
+    segments = F.array(*(F.struct(F.lit(at).alias("segment"), F.shiftrightunsigned("fp", at).bitwiseAND(mask).alias("value")) for at in SEGMENTS))
+    filed = stored(spread.select("fp", F.explode(segments).alias("s")).select("s.segment", "s.value", "fp"), "segment-tables")
+    sizes = stored(filed.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("n")), "segment-sizes")
+
+    # Of two values one bit apart, the one without the bit looks up the other.
+    above = F.expr(f"transform(filter(sequence(0, {SEGMENT_BITS - 1}), i -> getbit(value, i) = 0), i -> value | shiftleft(1L, i))")
+    looked_up = F.concat(F.array("value"), above if max_distance >= len(SEGMENTS) else F.array().cast("array<long>"))
+    probes = filed.repartition(tasks, F.xxhash64("fp", "segment")).select("segment", "fp", F.explode(looked_up).alias("value"))
+    own = F.expr(f"shiftrightunsigned(fp, segment) & {mask}L = value")
+    hits = stored(probes.join(sizes, ["segment", "value"]).where(~own | (F.col("n") > 1)), "segment-matches")
+
+    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    few = (
+        hits.where(F.col("n") <= crowd)
+        .select("segment", "value", F.col("fp").alias("a"))
+        .join(filed.withColumnRenamed("fp", "b"), ["segment", "value"])
+        .where((F.col("a") != F.col("b")) & (distance <= max_distance))
+        .select("a", "b")
     )
+    crowded = hits.where(F.col("n") > crowd).select("fp").distinct()
+    links = few.union(_links_in_crowds(crowded.repartition(tasks, F.xxhash64("fp")), max_distance))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _links_in_crowds(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links between fingerprints that share an entry: a value that is at most one bit away from each."""
+    near = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(BITS)))
+    entries = prints.select("fp", F.explode(near).alias("change")).select(F.col("fp").bitwiseXOR(F.col("change")).alias("entry"), "change")
     filed = (
         entries.groupBy("entry")
         .agg(F.bit_or("change").alias("changes"), F.max(F.expr("change = 0")).alias("own"))
@@ -93,7 +123,6 @@ def close_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         filed.withColumn("members", members)
         .select(centre.alias("a"), F.explode("members").alias("b"))
         .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
-        .distinct()
     )
 
 

@@ -124,6 +124,34 @@ def test_large_group_gets_few_links(spark):
         close_pairs(prints, 3)
 
 
+@pytest.mark.parametrize("crowd", [1, 5, 10_000])
+@pytest.mark.parametrize("distance", [0, 1, 2])
+def test_close_fingerprints_match_brute_force(spark, crowd, distance):
+    """However many fingerprints share a segment's value, the same ones end up together."""
+    draw = random.Random(8)
+    values = set()
+    for _ in range(12):
+        value = draw.getrandbits(64)
+        for _ in range(draw.choice([3, 40])):
+            values.add(value)
+            value ^= 1 << draw.randrange(64)
+            # Half of these differ from the last one in two bits, or in their second half entirely.
+            value ^= draw.choice([0, 1 << draw.randrange(64), draw.getrandbits(32)])
+    signed = [v - (1 << 64) * (v >> 63) for v in values]
+    near = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
+    links = {(min(r), max(r)) for r in close_pairs(spark.createDataFrame([(v,) for v in signed], "fp long"), distance, crowd).collect()}
+    assert links <= near
+    assert _groups(links) == _groups(near)
+
+
+def _groups(pairs):
+    member = {}
+    for a, b in pairs:
+        merged = member.get(a, {a}) | member.get(b, {b})
+        member |= dict.fromkeys(merged, merged)
+    return {frozenset(group) for group in member.values()}
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.range(300).selectExpr("id * 7 % 300 AS a", "(id * 7 + 7) % 300 AS b").where("a < b OR b > 0")
     labels = connected_components(edges).collect()
