@@ -12,7 +12,8 @@ stays with them, a teaser among links goes with the links.
 from __future__ import annotations
 
 import re
-from collections import deque
+from bisect import bisect_left
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -22,9 +23,10 @@ from pyspark.sql import types as T
 
 from monthcast.llm.words import pieces
 
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z][^>]*>""", re.DOTALL
-)
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+_SIGNS = re.compile(r"""[>"']""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\bhidden\b|\baria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -70,11 +72,68 @@ SMOOTHNESS = 1.2
 WHOLE_PAGE = 0.7
 
 
+class _Markup:
+    """Finds a page's tags and comments one after the other, in time that grows with the page however it is written.
+
+    A tag ends at the first ``>`` outside quotes. Once a tag has none, because a
+    quote was left open, the ends of all tags are worked out from the last sign
+    backwards, instead of reading on from each tag again. A tag that still has
+    none ends at the next ``>``.
+    """
+
+    def __init__(self, html: str) -> None:
+        self.html, self.last = html, html.rfind(">")
+        self.signs: list[int] | None = None
+        self.ends: list[int] = []
+
+    def next(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """Start and end of the next tag or comment from ``at`` on, ``/`` for an end tag, the tag's name and its attributes."""
+        html = self.html
+        while found := _START.search(html, at):
+            start = found.start()
+            if html.startswith("<!--", start):
+                end = html.find("-->", start + 4)
+                return start, (end + 3 if end >= 0 else len(html)), "", "", ""
+            if start > self.last:
+                # Without a closing sign ahead only a comment can follow.
+                at = html.find("<!--", start)
+                if at < 0:
+                    return None
+                continue
+            if html[start + 1] in "!?":
+                return start, html.index(">", start) + 1, "", "", ""
+            if self.signs is None:
+                if tag := _TAG.match(html, start):
+                    return start, tag.end(), *tag.groups()
+                self._work_out_ends()
+            name = _TAG_NAME.match(html, start)
+            end = self.ends[bisect_left(self.signs, name.end())]
+            if end < 0:
+                return start, html.index(">", start) + 1, "", "", ""
+            return start, end + 1, *name.groups(), html[name.end() : end]
+        return None
+
+    def _work_out_ends(self) -> None:
+        self.signs = [found.start() for found in _SIGNS.finditer(self.html)]
+        self.ends = [-1] * (len(self.signs) + 1)
+        later = {'"': len(self.signs), "'": len(self.signs)}
+        for i in range(len(self.signs) - 1, -1, -1):
+            sign = self.html[self.signs[i]]
+            if sign == ">":
+                self.ends[i] = self.signs[i]
+            else:
+                # Outside quotes, reading goes on behind the closing quote.
+                self.ends[i] = self.ends[min(later[sign] + 1, len(self.signs))]
+                later[sign] = i
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "cost", "chars", "before", "first")
+    __slots__ = ("tag", "parent", "depth", "cost", "chars", "good", "bad", "before", "first")
 
     def __init__(self, tag: str, parent: _Element | None, cost: float):
         self.tag, self.parent, self.cost, self.chars = tag, parent, cost, 0
+        #: The highest and lowest cost of the element and those around it.
+        self.good = self.bad = 0.0
         self.depth = parent.depth + 1 if parent else 0
         #: Of a silent element: the block that it interrupts, and the number of the first block in it.
         self.before: _Block | None = None
@@ -101,17 +160,18 @@ def _element_cost(tag: str, attributes: str) -> float:
     return cost + (HIDDEN_COST if _HIDDEN.search(attributes) else 0)
 
 
-def _in_drawing_or_formula(element: _Element | None) -> bool:
-    while element and element.tag not in ("svg", "math"):
-        element = element.parent
-    return element is not None
-
-
 def read_blocks(html: str) -> list[_Block]:
     """The page's blocks of text in order, white space within them turned into single spaces."""
     here = _Element("", None, 0.0)
     block = _Block(here)
-    blocks, links, at, lower = [block], 0, 0, ""
+    elements, blocks, links, at, lower = [here], [block], 0, 0, ""
+    markup, inside = _Markup(html), Counter()
+
+    def enter(tag: str, cost: float) -> _Element:
+        element = _Element(tag, here, cost)
+        elements.append(element)
+        inside[tag] += 1
+        return element
 
     def add(text: str) -> None:
         if text:
@@ -129,6 +189,7 @@ def read_blocks(html: str) -> list[_Block]:
         nonlocal here, block
         while here is not outer:
             ended, here = here, here.parent
+            inside[ended.tag] -= 1
             if ended.before:
                 if here is outer and ended.tag == tag:
                     del blocks[ended.first :]
@@ -138,21 +199,22 @@ def read_blocks(html: str) -> list[_Block]:
                     begin(here)
 
     while True:
-        found = _TOKEN.search(html, at)
-        add(html[at : found.start() if found else len(html)])
+        found = markup.next(at)
+        add(html[at : found[0] if found else len(html)])
         if not found:
             break
-        at, tag = found.end(), (found[2] or "").lower()
+        _, at, ending, tag, attributes = found
+        tag = tag.lower()
         if not tag:
             continue
-        if found[1]:
-            holder = here
-            while holder.parent and holder.tag != tag:
-                holder = holder.parent
-            if holder.parent:
+        if ending:
+            if inside[tag]:
+                holder = here
+                while holder.tag != tag:
+                    holder = holder.parent
                 leave(holder.parent, tag)
             links = max(0, links - 1) if tag == "a" else links
-        elif found[3].endswith("/") and _SELF_CLOSED.search(found[3]) and (tag in SILENT or _in_drawing_or_formula(here)):
+        elif attributes.endswith("/") and _SELF_CLOSED.search(attributes) and (tag in SILENT or inside["svg"] or inside["math"]):
             continue
         elif tag in RAW:
             lower = lower or html.lower()
@@ -164,11 +226,12 @@ def read_blocks(html: str) -> list[_Block]:
             while here.tag in CLOSED_BY and tag in CLOSED_BY[here.tag]:
                 leave(here.parent)
             silent = tag in SILENT
-            here = _Element(tag, here, 0.0 if silent else _element_cost(tag, found[3] or ""))
+            here = enter(tag, 0.0 if silent else _element_cost(tag, attributes))
             links += tag == "a"
             if silent:
                 here.before, here.first = block, len(blocks)
                 begin(_Element("", here, SILENT_COST))
+                elements.append(block.element)
         if tag in BLOCKS:
             begin(here)
         elif tag in ("td", "th"):
@@ -179,23 +242,23 @@ def read_blocks(html: str) -> list[_Block]:
         block.text = " ".join((unescape(text) if "&" in text else text).split())
         if block.text:
             out.append(block)
-            element = block.element
-            while element:
-                element.chars += len(block.text)
-                element = element.parent
+            block.element.chars += len(block.text)
+    # An element comes after the one that holds it.
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+    for element in elements:
+        outer = element.parent or element
+        tells = element.chars <= WHOLE_PAGE * elements[0].chars or element.cost > 0
+        element.good = max(outer.good, element.cost if tells else 0.0)
+        element.bad = min(outer.bad, element.cost if tells else 0.0)
     return out
 
 
-def _preference(block: _Block, page_chars: int) -> float:
+def _preference(block: _Block) -> float:
     """How much more it costs to call the block boilerplate than content."""
     words = block.text.count(" ") + 1
     score = START + PER_WORD * min(words, MOST_WORDS) + LINK_COST * min(1.0, block.linked / len(block.text)) ** 2
-    good, bad, element = 0.0, 0.0, block.element
-    while element:
-        if element.chars <= WHOLE_PAGE * page_chars or element.cost > 0:
-            good, bad = max(good, element.cost), min(bad, element.cost)
-        element = element.parent
-    return score + good + bad
+    return score + block.element.good + block.element.bad
 
 
 def _tree_distance(a: _Element, b: _Element) -> int:
@@ -273,8 +336,7 @@ def content_side(preferences: list[float], edges: dict[tuple[int, int], float])
 def main_text(html: str | None) -> str:
     """The page's content blocks, one per line."""
     blocks = read_blocks(html) if html else []
-    total = sum(len(block.text) for block in blocks)
-    kept = content_side([_preference(block, total) for block in blocks], _edges(blocks))
+    kept = content_side([_preference(block) for block in blocks], _edges(blocks))
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 

@@ -265,3 +265,20 @@ def test_unchanged_items_match_brute_force(spark):
     )
     assert len(expected) > 100
     assert {(r["doc_id"], r["item_id"], r["matched_words"]) for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<b>" * 100_000 + "<p>some text here</p>" * 1000, "\n".join(["some text here"] * 1000)),
+        ("<p>first text here</p>" + '<p title="a' * 100_000, None),
+        ("<p>first text here</p>" + '<i ">" ' * 100_000, None),
+        ("<i>" * 50_000 + "</u>x" * 50_000, "x" * 50_000),
+        ("<div>" * 50_000 + "<x/>y" * 50_000, "y" * 50_000),
+    ],
+    ids=["unclosed tags", "open quotes", "signs in quotes", "stray end tags", "self-closed tags"],
+)
+def test_badly_formed_pages_take_seconds(html, text):
+    """Made-up pages on which looking around from each tag again would take hours."""
+    found = main_text(html)
+    assert found == text if text else found.startswith("first text here")
