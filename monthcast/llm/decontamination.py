@@ -39,7 +39,7 @@ from monthcast.llm.words import belongs, find_words, mix, pieces, span_hashes, u
 BLOCK_BYTES, VISITOR_BYTES = 16 << 20, 64 << 20
 
 #: Bits of the filter for each benchmark window, and at most; each window sets one bit for each of the shifts.
-_BITS_EACH, _MOST_BITS, _SHIFTS = 32, 1 << 28, (0, 18, 36)
+_BITS_EACH, _MOST_BITS, _SHIFTS = 128, 1 << 28, (0, 18, 36)
 
 UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g gram grams kg kilogram kilograms lb lbs pound "
