@@ -78,8 +78,14 @@ def count_by_month(
     """
     conditions = dict(counts or {name: F.lit(True)})
     days = events.groupBy(event_date.alias("_day"), *keys).agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
-    dated = attach_month(days, F.col("_day"), calendar)
-    return dated.groupBy(MONTH, *keys).agg(*(F.sum(n).cast("long").alias(n) for n in conditions))
+    return sum_days_by_month(days, F.col("_day"), keys, calendar, list(conditions))
+
+
+def sum_days_by_month(
+    days: DataFrame, day: Column, keys: Sequence[str], calendar: DataFrame | None, counts: Sequence[str] = ("attendances",)
+) -> DataFrame:
+    """Daily counts added up per ``month_start`` and key."""
+    return attach_month(days, day, calendar).groupBy(MONTH, *keys).agg(*(F.sum(n).cast("long").alias(n) for n in counts))
 
 
 def monthly_counts(

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.dates import event_date, first_of_month
-from monthcast.operators.history import MONTH, attach_month, count_by_month
+from monthcast.functions.dates import first_of_month
+from monthcast.operators.history import MONTH, attach_month, sum_days_by_month
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
 from monthcast.plans.config import DEFAULT_RUN, ForecastRun
+from monthcast.sources.counting import DAY
 from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, open_tables
 
@@ -52,12 +53,12 @@ def admissions_bed_forecast(spark: SparkSession, base_dir: TableSource, run: For
     t = open_tables(spark, base_dir)
     every_year = run.with_(exclude_years=())
     counts = materialize(
-        count_by_month(
-            D.cohort_episodes(t, every_year, complete_only=True),
-            event_date("admit_ts"),
+        sum_days_by_month(
+            D.admissions_days(t, every_year, complete_only=True),
+            F.col(DAY),
             ["specialty", "length_of_stay"],
             D.calendar(t),
-            "admissions",
+            ["admissions"],
         ).withColumn("stay_band", D.stay_band())
     )
     overnight = F.col("stay_band") == C.ONE_PLUS_DAY_BAND

@@ -13,19 +13,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.functions.dates import event_date, first_of_month, timestamp_literal
+from monthcast.functions.dates import event_date, first_of_month
 from monthcast.functions.keys import fold_name
 from monthcast.operators.forecast import ForecastResult, anchor_month_column, forecast_demand
 from monthcast.operators.history import (
+    MONTH,
     MonthWindow,
     attach_month,
     count_by_month,
     decode_codes,
+    sum_days_by_month,
     tidy_history,
     union_by_name,
 )
 from monthcast.plans import config as C
 from monthcast.plans.config import DEFAULT_RUN, ForecastRun
+from monthcast.sources.counting import DAY, DailyCount, quoted
 from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, Tables, open_tables
 
@@ -35,8 +38,8 @@ def calendar(t: Tables) -> DataFrame:
     return t.date_dim.select("calendar_date", "month_start")
 
 
-def in_history(raw: str, run: ForecastRun, timestamp: bool = False) -> Column:
-    """Events that can reach the clean history: dated before the run's month, outside excluded years.
+def in_history(raw: str, run: ForecastRun, timestamp: bool = False) -> tuple[str, ...]:
+    """Conditions for events that can reach the clean history: dated before the run's month, outside excluded years.
 
     Stated on the raw date or timestamp column as plain range comparisons, so
     the scan can skip row groups (and date partitions) that hold only later
@@ -44,36 +47,67 @@ def in_history(raw: str, run: ForecastRun, timestamp: bool = False) -> Column:
     this only saves reading them.
     """
 
-    def bound(d: date) -> Column:
-        return F.lit(d.isoformat()).cast("timestamp_ntz") if timestamp else F.lit(d)
+    def bound(d: date) -> str:
+        return f"'{d.isoformat()}{' 00:00:00' if timestamp else ''}'"
 
-    col = F.col(raw)
-    cond = col < bound(first_of_month(run.as_of))
-    for year in run.exclude_years:
-        cond = cond & ((col < bound(date(year, 1, 1))) | (col >= bound(date(year + 1, 1, 1))))
-    return cond
+    years = ((date(year, 1, 1), date(year + 1, 1, 1)) for year in run.exclude_years)
+    return (
+        f"{{{raw}}} < {bound(first_of_month(run.as_of))}",
+        *(f"{{{raw}}} < {bound(start)} OR {{{raw}}} >= {bound(end)}" for start, end in years),
+    )
 
 
-def _keep(df: DataFrame, raw: str, run: ForecastRun, complete_only: bool, timestamp: bool = False) -> DataFrame:
-    return df.filter(in_history(raw, run, timestamp)) if complete_only else df
+def _rows(df: DataFrame, conditions: tuple[str, ...]) -> DataFrame:
+    for condition in conditions:
+        df = df.where(F.expr(quoted(condition, "`{}`".format)))
+    return df
 
 
-def _count(events: DataFrame, t: Tables, keys: list[str], name: str, out_order: list[str]) -> DataFrame:
-    return count_by_month(events, F.col("_date"), keys, calendar(t), name).select(*out_order)
+def _monthly(t: Tables, sources: dict[str, DataFrame], keys: list[str], counts: tuple[str, ...] = ("attendances",)) -> DataFrame:
+    """Daily counts of several sources added up per source, month and key."""
+    days = union_by_name([df.withColumn("source", F.lit(name)) for name, df in sources.items()])
+    return sum_days_by_month(days, F.col(DAY), ["source", *keys], calendar(t), counts).select("source", MONTH, *keys, *counts)
 
 
 # ---------------------------------------------------------------- main ED
 
 
-def _ed_events(t: Tables, run: ForecastRun, complete_only: bool) -> DataFrame:
-    """Main ED attendances of both systems: ``source, department_type, _date, recorded_ts`` (NULL for the legacy system)."""
-    current = _keep(t.ed_attendances, "arrival_date", run, complete_only).select(
+def _months(bounds: tuple[str, str]) -> str:
+    return "{{arrival_year_month}} BETWEEN '{}' AND '{}'".format(*bounds)
+
+
+MAIN_CAMPUS = f"{{campus}} = '{C.ED_LEGACY_CAMPUS}'"
+LEGACY_ED_MONTHS, LEGACY_AMBULANCE_MONTHS = _months(C.ED_LEGACY_MONTHS), _months(C.AMBULANCE_LEGACY_MONTHS)
+LEGACY_AMBULANCE = f"{LEGACY_AMBULANCE_MONTHS} AND {{arrival_mode}} = '{C.AMBULANCE_LEGACY_MODE}'"
+CURRENT_AMBULANCE = f"{{ambulance_arrival_ts}} > '{C.AMBULANCE_CURRENT_AFTER}'"
+
+
+def _current_ed(t: Tables, run: ForecastRun, complete_only: bool, **what) -> DataFrame:
+    """Daily counts of the current main-ED system."""
+    where = (*(in_history("arrival_date", run) if complete_only else ()), *what.pop("where", ()))
+    return t.count_days(DailyCount("ed_attendances", "{arrival_date}", where=where, **what))
+
+
+def _legacy_ed(t: Tables, run: ForecastRun, complete_only: bool, *where: str, **what) -> DataFrame:
+    """Daily counts of the legacy main-ED system at the main campus."""
+    where = (*(in_history("arrival_ts", run, timestamp=True) if complete_only else ()), MAIN_CAMPUS, *where)
+    return t.count_days(DailyCount("ed_legacy_attendances", "CAST({arrival_ts} AS DATE)", where=where, **what))
+
+
+def _ed_days(t: Tables, run: ForecastRun, complete_only: bool) -> dict[str, DataFrame]:
+    """Daily main-ED attendances per department type, by system."""
+    return {
+        "current": _current_ed(t, run, complete_only, keys={"department_type": "{department_type}"}),
+        "legacy": _legacy_ed(t, run, complete_only, LEGACY_ED_MONTHS).withColumn("department_type", F.lit(C.ED_LEGACY_TYPE)),
+    }
+
+
+def _ed_events(t: Tables, run: ForecastRun) -> DataFrame:
+    """Main ED attendances of both systems that can reach the clean history: ``source, department_type, _date, recorded_ts`` (NULL for the legacy system)."""
+    current = _rows(t.ed_attendances, in_history("arrival_date", run)).select(
         F.lit("current").alias("source"), "department_type", F.col("arrival_date").alias("_date"), "recorded_ts"
     )
-    lo, hi = C.ED_LEGACY_MONTHS
-    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
-        F.col("arrival_year_month").between(lo, hi) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
-    ).select(
+    legacy = _rows(t.ed_legacy_attendances, (*in_history("arrival_ts", run, timestamp=True), MAIN_CAMPUS, LEGACY_ED_MONTHS)).select(
         F.lit("legacy").alias("source"),
         F.lit(C.ED_LEGACY_TYPE).alias("department_type"),
         event_date("arrival_ts").alias("_date"),
@@ -94,13 +128,7 @@ def ed_monthly_counts(
     year-month text) at the main campus, dated by arrival time, all type 01.
     """
     t = open_tables(spark, base_dir)
-    return _count(
-        _ed_events(t, run, complete_only),
-        t,
-        ["source", "department_type"],
-        "attendances",
-        ["source", "month_start", "department_type", "attendances"],
-    )
+    return _monthly(t, _ed_days(t, run, complete_only), ["department_type"])
 
 
 def ed_histories_before_and_now(
@@ -112,7 +140,7 @@ def ed_histories_before_and_now(
     """
     t = open_tables(spark, base_dir)
     seen = F.col("recorded_ts") < F.lit(previous_as_of.isoformat()).cast("timestamp_ntz")
-    events = _ed_events(t, run, complete_only=True)
+    events = _ed_events(t, run)
     counts = materialize(
         count_by_month(
             events,
@@ -153,8 +181,8 @@ def ed_history(
 
 def ed_daily_counts(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Main ED attendances of both systems per ``day`` and department type, for days that can reach the clean history."""
-    events = _ed_events(open_tables(spark, base_dir), run, complete_only=True)
-    return events.groupBy(F.col("_date").alias("day"), "department_type").agg(F.count(F.lit(1)).alias("attendances"))
+    days = union_by_name(list(_ed_days(open_tables(spark, base_dir), run, complete_only=True).values()))
+    return days.groupBy(DAY, "department_type").agg(F.sum("attendances").alias("attendances"))
 
 
 def ed_history_from_days(daily: DataFrame, t: Tables, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
@@ -174,33 +202,22 @@ def satellite_monthly_counts(
     site, which the history later drops.
     """
     t = open_tables(spark, base_dir)
-    utc = _keep(t.utc_attendances, "arrival_date", run, complete_only).select(
-        F.lit("utc").alias("source"),
-        F.col("department_type"),
-        F.lit(C.UTC_SITE).alias("site"),
-        F.col("arrival_date").alias("_date"),
-    )
-    miu = _keep(t.miu_attendances, "arrival_date", run, complete_only).select(
-        F.lit("miu").alias("source"),
-        F.col("department_type"),
-        decode_codes("site_code", C.MIU_SITE_CODES).alias("site"),
-        F.col("arrival_date").alias("_date"),
-    )
-    legacy = _keep(t.miu_legacy_attendances, "arrival_date", run, complete_only).filter(
-        F.col("arrival_date") >= F.lit(C.MIU_LEGACY_FROM)
-    ).select(
-        F.lit("miu_legacy").alias("source"),
-        F.lit(C.MIU_LEGACY_TYPE).alias("department_type"),
-        decode_codes("site_code", C.MIU_LEGACY_SITE_CODES).alias("site"),
-        F.col("arrival_date").alias("_date"),
-    )
-    return _count(
-        union_by_name([utc, miu, legacy]),
-        t,
-        ["source", "department_type", "site"],
-        "attendances",
-        ["source", "month_start", "department_type", "site", "attendances"],
-    )
+
+    def count(table: str, *where: str, **keys: str) -> DataFrame:
+        where = (*(in_history("arrival_date", run) if complete_only else ()), *where)
+        return t.count_days(DailyCount(table, "{arrival_date}", keys, where))
+
+    legacy = count("miu_legacy_attendances", f"{{arrival_date}} >= '{C.MIU_LEGACY_FROM}'", site_code="{site_code}")
+    days = {
+        "utc": count("utc_attendances", department_type="{department_type}").withColumn("site", F.lit(C.UTC_SITE)),
+        "miu": count("miu_attendances", department_type="{department_type}", site_code="{site_code}").withColumn(
+            "site", decode_codes("site_code", C.MIU_SITE_CODES)
+        ),
+        "miu_legacy": legacy.withColumn("department_type", F.lit(C.MIU_LEGACY_TYPE)).withColumn(
+            "site", decode_codes("site_code", C.MIU_LEGACY_SITE_CODES)
+        ),
+    }
+    return _monthly(t, days, ["department_type", "site"])
 
 
 def satellite_history(
@@ -229,20 +246,12 @@ def ambulance_monthly_counts(
     campus from 2011-01 to 2022-06. Both are kept where they overlap.
     """
     t = open_tables(spark, base_dir)
-    current = (
-        _keep(t.ed_attendances, "arrival_date", run, complete_only)
-        .filter(F.col("ambulance_arrival_ts") > timestamp_literal(C.AMBULANCE_CURRENT_AFTER))
-        .select(F.lit("current").alias("source"), F.col("arrival_date").alias("_date"))
-    )
-    lo, hi = C.AMBULANCE_LEGACY_MONTHS
-    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
-        F.col("arrival_year_month").between(lo, hi)
-        & (F.col("campus") == C.ED_LEGACY_CAMPUS)
-        & (F.col("arrival_mode") == C.AMBULANCE_LEGACY_MODE)
-    ).select(F.lit("legacy").alias("source"), event_date("arrival_ts").alias("_date"))
-    return _count(
-        current.unionByName(legacy), t, ["source"], "arrivals", ["source", "month_start", "arrivals"]
-    )
+    arrivals = {"counts": {"arrivals": "1 = 1"}}
+    days = {
+        "current": _current_ed(t, run, complete_only, where=(CURRENT_AMBULANCE,), **arrivals),
+        "legacy": _legacy_ed(t, run, complete_only, LEGACY_AMBULANCE, **arrivals),
+    }
+    return _monthly(t, days, [], ("arrivals",))
 
 
 def ambulance_history(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
@@ -268,33 +277,21 @@ def main_ed_and_ambulance_counts(
     reads the union of both source windows once instead of twice.
     """
     t = open_tables(spark, base_dir)
-    after = timestamp_literal(C.AMBULANCE_CURRENT_AFTER)
-    current = _keep(t.ed_attendances, "arrival_date", run, complete_only).select(
-        F.lit("current").alias("source"),
-        F.col("department_type"),
-        F.col("arrival_date").alias("_date"),
-        F.lit(True).alias("_ed"),
-        F.coalesce(F.col("ambulance_arrival_ts") > after, F.lit(False)).alias("_amb"),
-    )
-    ed_lo, ed_hi = C.ED_LEGACY_MONTHS
-    amb_lo, amb_hi = C.AMBULANCE_LEGACY_MONTHS
-    ym = F.col("arrival_year_month")
-    legacy = _keep(t.ed_legacy_attendances, "arrival_ts", run, complete_only, timestamp=True).filter(
-        (ym.between(min(ed_lo, amb_lo), max(ed_hi, amb_hi))) & (F.col("campus") == C.ED_LEGACY_CAMPUS)
-    ).select(
-        F.lit("legacy").alias("source"),
-        F.lit(C.ED_LEGACY_TYPE).alias("department_type"),
-        event_date("arrival_ts").alias("_date"),
-        ym.between(ed_lo, ed_hi).alias("_ed"),
-        (ym.between(amb_lo, amb_hi) & (F.col("arrival_mode") == C.AMBULANCE_LEGACY_MODE)).alias("_amb"),
-    )
-    return count_by_month(
-        current.unionByName(legacy),
-        F.col("_date"),
-        ["source", "department_type"],
-        calendar(t),
-        counts={"attendances": F.col("_ed"), "arrivals": F.col("_amb")},
-    )
+    # Either window of months; both conditions below are stricter.
+    either = f"{LEGACY_ED_MONTHS} OR {LEGACY_AMBULANCE_MONTHS}"
+    days = {
+        "current": _current_ed(
+            t,
+            run,
+            complete_only,
+            keys={"department_type": "{department_type}"},
+            counts={"attendances": "1 = 1", "arrivals": CURRENT_AMBULANCE},
+        ),
+        "legacy": _legacy_ed(
+            t, run, complete_only, either, counts={"attendances": LEGACY_ED_MONTHS, "arrivals": LEGACY_AMBULANCE}
+        ).withColumn("department_type", F.lit(C.ED_LEGACY_TYPE)),
+    }
+    return _monthly(t, days, ["department_type"], ("attendances", "arrivals"))
 
 
 def main_ed_and_ambulance_history(
@@ -344,28 +341,27 @@ def main_ed_and_ambulance_history(
 # ---------------------------------------------------------------- admissions
 
 
-def cohort_rules() -> list[tuple[str, Column]]:
-    """The admission-cohort rules in order, as (label, predicate) pairs.
+#: The admission-cohort rules on the episode itself. A NULL comparison drops the row; a NULL unit flag is kept.
+EPISODE_RULES = {
+    "first episode": f"{{first_episode}} = '{C.FIRST_EPISODE_FLAG}'",
+    "admitted after 2013-03-31": f"{{admit_ts}} > '{C.ADMISSIONS_AFTER}'",
+    "not elective": f"{{admission_method}} <> '{C.ELECTIVE_METHOD}'",
+    "ordinary or not discharged": f"{{patient_class}} = '{C.ORDINARY_ADMISSION_CLASS}' OR {{discharge_ts}} IS NULL",
+    "main site": f"{{start_site}} = '{C.MAIN_HOSPITAL_SITE}'",
+    "unit flag": "{{unit_flag}} IS NULL OR {{unit_flag}} NOT IN ({})".format(", ".join(f"'{flag}'" for flag in C.EXCLUDED_UNIT_FLAGS)),
+}
+
+
+def acute_specialty() -> Column:
+    """Whether the national specialty is known and acute."""
+    national = F.col("national_specialty")
+    return national.isNotNull() & ~national.isin(list(C.EXCLUDED_NATIONAL_SPECIALTIES))
 
-    A row is kept only where a predicate is true; NULL comparisons drop the
-    row, except for the unit flag, where NULL is kept explicitly.
-    """
-    return [
-        ("first episode", F.col("first_episode") == C.FIRST_EPISODE_FLAG),
-        ("admitted after 2013-03-31", F.col("admit_ts") > timestamp_literal(C.ADMISSIONS_AFTER)),
-        ("not elective", F.col("admission_method") != C.ELECTIVE_METHOD),
-        (
-            "ordinary or not discharged",
-            (F.col("patient_class") == C.ORDINARY_ADMISSION_CLASS) | F.col("discharge_ts").isNull(),
-        ),
-        ("main site", F.col("start_site") == C.MAIN_HOSPITAL_SITE),
-        (
-            "acute national specialty",
-            F.col("national_specialty").isNotNull()
-            & ~F.col("national_specialty").isin(list(C.EXCLUDED_NATIONAL_SPECIALTIES)),
-        ),
-        ("unit flag", F.col("unit_flag").isNull() | ~F.col("unit_flag").isin(list(C.EXCLUDED_UNIT_FLAGS))),
-    ]
+
+def cohort_rules() -> list[tuple[str, Column]]:
+    """The admission-cohort rules in order, as (label, predicate) pairs."""
+    rules = [(label, F.expr(quoted(sql, "`{}`".format))) for label, sql in EPISODE_RULES.items()]
+    return [*rules[:-1], ("acute national specialty", acute_specialty()), rules[-1]]
 
 
 def episodes_with_specialty(t: Tables) -> DataFrame:
@@ -381,9 +377,13 @@ def stay_band(length_of_stay: str = "length_of_stay") -> Column:
     )
 
 
+#: Tells the bands apart in a source's own count. Both values are of one length, since databases pad the shorter one.
+SAME_DAY_OR_LONGER = "CASE WHEN {length_of_stay} = '0' THEN '0' ELSE '1' END"
+
+
 def cohort_episodes(t: Tables, run: ForecastRun, complete_only: bool) -> DataFrame:
     """The whole episode rows that count as non-elective admissions at the main hospital."""
-    kept = _keep(episodes_with_specialty(t), "admit_ts", run, complete_only, timestamp=True)
+    kept = _rows(episodes_with_specialty(t), in_history("admit_ts", run, timestamp=True) if complete_only else ())
     for _, rule in cohort_rules():
         kept = kept.filter(rule)
     return kept
@@ -417,12 +417,24 @@ def admissions_monthly_counts(
     trailing spaces removed and lower-cased, so spelling variants pool.
     """
     t = open_tables(spark, base_dir)
-    cohort = cohort_episodes(t, run, complete_only).withColumn("stay_band", stay_band())
+    counts = admissions_days(t, run, complete_only, SAME_DAY_OR_LONGER).withColumn("stay_band", stay_band())
     name = "specialty"
     if fold_names:
-        cohort = cohort.withColumn("folded", fold_name("specialty"))
+        counts = counts.withColumn("folded", fold_name("specialty"))
         name = "folded"
-    return count_by_month(cohort, event_date("admit_ts"), [name, "stay_band"], calendar(t), "admissions")
+    return sum_days_by_month(counts, F.col(DAY), [name, "stay_band"], calendar(t), ["admissions"])
+
+
+def admissions_days(t: Tables, run: ForecastRun, complete_only: bool, stay: str = "{length_of_stay}") -> DataFrame:
+    """Non-elective admissions per day, specialty name and length of stay, or what the SQL in ``stay`` makes of it.
+
+    Specialties are looked up for the counts, not for every episode.
+    """
+    where = (*(in_history("admit_ts", run, timestamp=True) if complete_only else ()), *EPISODE_RULES.values())
+    keys = {"specialty": "{specialty}", "local_specialty": "{local_specialty}", "length_of_stay": stay}
+    days = t.count_days(DailyCount("inpatient_episodes", "CAST({admit_ts} AS DATE)", keys, where, {"admissions": "1 = 1"}))
+    national = t.specialty_map.select("local_specialty", "national_specialty")
+    return days.join(national, "local_specialty").where(acute_specialty())
 
 
 def admissions_history(

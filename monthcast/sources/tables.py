@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthcast.sources.counting import DAY, DailyCount
 from monthcast.sources.schemas import SCHEMAS
 
 
@@ -50,6 +51,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def count_days(self, what: DailyCount) -> DataFrame:
+        """Events counted per day and key, by whoever holds them."""
+        return what.over(self.read(what.table))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
@@ -67,7 +72,10 @@ class JdbcTables(Tables):
     ``INTEGER`` arrives as the declared Spark type). ``partitioning`` maps a
     table name to ``(column, lower, upper, partitions)`` for parallel range
     reads of large tables; filters and column pruning are pushed into the
-    generated queries by the JDBC source.
+    generated queries by the JDBC source. Monthly counts are made from daily
+    counts in the database, so their events are not read at all; with
+    ``count_in_database=False`` Spark reads and counts them, for databases that
+    cannot group or compare the key columns.
     """
 
     def __init__(
@@ -77,12 +85,22 @@ class JdbcTables(Tables):
         properties: dict[str, str] | None = None,
         partitioning: dict[str, tuple[str, int, int, int]] | None = None,
         table_names: dict[str, str] | None = None,
+        count_in_database: bool = True,
     ):
         super().__init__(spark, url)
         self.url = url
         self.properties = dict(properties or {})
         self.partitioning = dict(partitioning or {})
         self.table_names = dict(table_names or {})
+        self.count_in_database = count_in_database
+
+    def count_days(self, what: DailyCount) -> DataFrame:
+        if not self.count_in_database:
+            return super().count_days(what)
+        query = what.query(self.table_names.get(what.table, what.table))
+        counted = read_jdbc(self.spark, self.url, query, properties=self.properties)
+        types = {DAY: "date", **dict.fromkeys(what.keys, "string"), **dict.fromkeys(what.counts, "long")}
+        return counted.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
 
     def read(self, name: str) -> DataFrame:
         kw = {}

@@ -22,6 +22,8 @@ TABLES = (
     "miu_legacy_attendances",
     "ed_attendances",
     "ed_legacy_attendances",
+    "inpatient_episodes",
+    "specialty_map",
 )
 
 
@@ -40,9 +42,52 @@ def derby(spark, sf001, tmp_path_factory):
         URL,
         properties={**DRIVER, "pushDownPredicate": "false"},
         partitioning={"miu_legacy_attendances": ("record_id", 1, 100_000, 4)},
+        count_in_database=False,
     )
 
 
+@pytest.fixture(scope="module")
+def counting(spark, sf001, derby):
+    """The same tables with text that the database can group and compare, so that it counts events itself."""
+    names = {}
+    for name in TABLES:
+        columns = (
+            f'CAST("{c}" AS VARCHAR(200)) AS "{c}"' if kind == "string" and c not in ("presenting_complaint", "description") else f'"{c}"'
+            for c, kind in read_table(spark, sf001, name).dtypes
+        )
+        names[name] = f"(SELECT {', '.join(columns)} FROM {name}) keyed_{name}"
+    return JdbcTables(spark, URL, properties=DRIVER, table_names=names)
+
+
+COUNTS = [
+    datasets.ed_monthly_counts,
+    datasets.satellite_monthly_counts,
+    datasets.ambulance_monthly_counts,
+    datasets.admissions_monthly_counts,
+    datasets.main_ed_and_ambulance_counts,
+]
+
+
+@pytest.mark.parametrize("complete_only", [False, True])
+@pytest.mark.parametrize("job", COUNTS, ids=lambda job: job.__name__)
+def test_only_daily_counts_leave_the_database(spark, sf001, counting, monkeypatch, job, complete_only):
+    fetched = []
+
+    def watched(spark, url, query, **options):
+        df = read_jdbc(spark, url, query, **options)
+        fetched.append((query, df.count()))
+        return df
+
+    monkeypatch.setattr("monthcast.sources.tables.read_jdbc", watched)
+    result = job(spark, counting, complete_only=complete_only)
+    assert sorted(result.collect(), key=str) == sorted(job(spark, sf001, complete_only=complete_only).collect(), key=str)
+    for query, rows in fetched:
+        lookup = query.endswith(("keyed_date_dim", "keyed_specialty_map"))
+        assert lookup or "GROUP BY" in query, query
+        if "ed_legacy_attendances" in query:
+            assert 0 < rows <= 4600 < read_table(spark, sf001, "ed_legacy_attendances").count()
+
+
 def test_history_from_jdbc_equals_history_from_parquet(spark, sf001, derby):
     from_db = sorted(datasets.satellite_history(spark, derby).collect())
     from_files = sorted(datasets.satellite_history(spark, sf001).collect())
