@@ -84,6 +84,9 @@ UNIDENTIFIED_PATIENT = 999999999
 # First day of the current main-ED system.
 ED_CURRENT_FROM = date(2017, 11, 20)
 
+# Last month that the legacy main-ED system recorded.
+ED_LEGACY_LAST_MONTH = date(2022, 6, 1)
+
 
 @dataclass(frozen=True)
 class ForecastRun:

@@ -27,7 +27,7 @@ from monthcast.sources.sinks import write_run_table
 from monthcast.sources.storage import materialize, store_root
 
 
-def _root(spark: SparkSession, base_dir: TableSource, output_dir: str | None) -> str:
+def output_root(spark: SparkSession, base_dir: TableSource, output_dir: str | None) -> str:
     """Where a run stores its outputs: without ``output_dir``, a folder of its own for each source of tables."""
     return output_dir or posixpath.join(store_root(spark), source_name(base_dir))
 
@@ -50,45 +50,45 @@ def store_forecast(
 
 def ed_type_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Main ED attendances per department type over the horizon, stored under the run date."""
-    return store_forecast(D.ed_forecast(spark, base_dir, run), "ed", run, _root(spark, base_dir, output_dir))
+    return store_forecast(D.ed_forecast(spark, base_dir, run), "ed", run, output_root(spark, base_dir, output_dir))
 
 
 def satellite_site_forecast(
     spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None
 ):
     """Satellite-site attendances per department type and site, stored under the run date."""
-    return store_forecast(D.satellite_forecast(spark, base_dir, run), "satellite", run, _root(spark, base_dir, output_dir))
+    return store_forecast(D.satellite_forecast(spark, base_dir, run), "satellite", run, output_root(spark, base_dir, output_dir))
 
 
 def ambulance_arrivals_forecast(
     spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None
 ):
     """Ambulance arrivals at the main ED, stored under the run date."""
-    return store_forecast(D.ambulance_forecast(spark, base_dir, run), "ambulance", run, _root(spark, base_dir, output_dir))
+    return store_forecast(D.ambulance_forecast(spark, base_dir, run), "ambulance", run, output_root(spark, base_dir, output_dir))
 
 
 def admissions_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Non-elective admissions per specialty and stay band (growth pooled per band), stored."""
-    return store_forecast(D.admissions_forecast(spark, base_dir, run), "admissions", run, _root(spark, base_dir, output_dir))
+    return store_forecast(D.admissions_forecast(spark, base_dir, run), "admissions", run, output_root(spark, base_dir, output_dir))
 
 
 def combined_uplifts(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Every segment's uplift per horizon year, stored under the run date."""
-    root = _root(spark, base_dir, output_dir)
+    root = output_root(spark, base_dir, output_dir)
     uplifts = R.combined_uplifts(spark, base_dir, run)
     return _store(uplifts, root, "uplifts", run.as_of)
 
 
 def combined_year_grid(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """The history-and-forecast grid, stored with one partition folder per series."""
-    root = _root(spark, base_dir, output_dir)
+    root = output_root(spark, base_dir, output_dir)
     grid = R.combined_year_grid(spark, base_dir, run)
     return _store(grid, root, "year_grid", run.as_of, partition_by=("series",))
 
 
 def forecast_ranges(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
     """Every monthly forecast with its likely range, stored under the run date."""
-    root = _root(spark, base_dir, output_dir)
+    root = output_root(spark, base_dir, output_dir)
     return _store(confidence.forecast_ranges(spark, base_dir, run), root, "forecast_ranges", run.as_of)
 
 
@@ -106,7 +106,7 @@ def monthly_forecast_run(
     anything is read or written.
     """
     run.horizon.check_run_date(run.as_of)
-    root = _root(spark, base_dir, output_dir)
+    root = output_root(spark, base_dir, output_dir)
     history = _store(R.sectioned_history(spark, base_dir, run, materialized=False), root, "history", run.as_of)
     result = R.sectioned_forecast_from(history, run)
     result = result._replace(forecast=materialize(result.forecast))
@@ -138,7 +138,7 @@ def history_restatement(
     date. A month is restated when its count differs, a missing side counting
     as different.
     """
-    root = _root(spark, base_dir, output_dir)
+    root = output_root(spark, base_dir, output_dir)
     keys = [*D.ED_KEYS, MONTH]
     previous, current = D.ed_histories_before_and_now(spark, base_dir, run, previous_as_of)
     _store(previous, root, "ed_history", previous_as_of)
