@@ -35,8 +35,8 @@ from monthcast.llm.blocks import search_blocks
 from monthcast.llm.tables import restored_id, stored, texts_by_id
 from monthcast.llm.words import belongs, find_words, mix, pieces, span_hashes, utf8, whole, window_hashes
 
-#: Bytes of benchmark text that a task holds, and of documents that it compares with them.
-BLOCK_BYTES, VISITOR_BYTES = 16 << 20, 64 << 20
+#: Bytes of benchmark text that a task holds, and of documents that it compares with them, at the least.
+BLOCK_BYTES, VISITOR_BYTES = 16 << 20, 8 << 20
 
 #: Bits of the filter for each benchmark window, and at most; each window sets one bit for each of the shifts.
 _BITS_EACH, _MOST_BITS, _SHIFTS = 128, 1 << 28, (0, 18, 36)
@@ -434,10 +434,10 @@ def find_benchmark_items(
     ids = given.join(texts, "body").select("item", F.col("rid").alias("item_rid")).distinct()
     prepared = texts.mapInArrow(_item_rows(window), "item long, body string, shape long, words long, keys array<long>")
     items = stored(_with_own_windows(stored(prepared.where("words > 0"), "items"), common), "benchmark")
-    size, *_ = items.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()
+    held_bytes, *_ = items.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()
     short = [row["words"] for row in items.where(F.col("words") < window).select("words").distinct().collect()]
     # Items alike are compared with each other, so they belong in one block.
-    blocks = 1 + size // BLOCK_BYTES
+    blocks = 1 + held_bytes // BLOCK_BYTES
     items = items.withColumn("part", F.pmod("shape", F.lit(blocks)).cast("int"))
     windows = items.select(F.explode("own").alias("key"), "part").distinct()
 
@@ -446,7 +446,7 @@ def find_benchmark_items(
     found = found.withColumn("row", F.monotonically_increasing_id())
     # Each block comes in several copies, among which its visitors are dealt.
     size, *_ = found.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()
-    copies = 1 + size // VISITOR_BYTES
+    copies = 1 + size // max(VISITOR_BYTES, 4 * held_bytes // blocks)
     parts = found.select("row", F.explode("keys").alias("key")).join(windows, "key").groupBy("row").agg(F.collect_set("part").alias("parts"))
     copy = F.pmod(F.xxhash64("rid", "row"), F.lit(copies)).cast("int")
     visitors = (
