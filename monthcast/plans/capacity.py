@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthcast.functions.dates import first_of_month
+from monthcast.operators.effects import factor_effects
 from monthcast.operators.history import MONTH, attach_month, sum_days_by_month
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
@@ -15,6 +16,37 @@ from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, open_tables
 
 
+def _history_by_day(spark: SparkSession, base_dir: TableSource, run: ForecastRun) -> tuple[DataFrame, DataFrame]:
+    """The clean main-ED history, and the attendances on each day of its months (NULL on days without any)."""
+    t = open_tables(spark, base_dir)
+    daily = materialize(D.ed_daily_counts(spark, base_dir, run))
+    history = materialize(D.ed_history_from_days(daily, t, run))
+    on_days = (
+        history.select("department_type", MONTH)
+        .join(t.date_dim.select("calendar_date", MONTH, "day_of_week"), MONTH)
+        .join(daily.withColumnRenamed("day", "calendar_date"), ["department_type", "calendar_date"], "left")
+    )
+    return history, on_days
+
+
+def calendar_effects(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """How much month, weekday and each day around New Year change daily main-ED attendances, for staffing.
+
+    Years have values of their own, so growth does not show up as an effect.
+    """
+    _, on_days = _history_by_day(spark, base_dir, run)
+    month_and_day = F.date_format("calendar_date", "MM-dd")
+    days = on_days.select(
+        "department_type",
+        F.year("calendar_date").alias("year"),
+        F.month("calendar_date").alias("month"),
+        F.col("day_of_week").alias("weekday"),
+        F.when((month_and_day >= "12-24") | (month_and_day <= "01-02"), month_and_day).alias("date"),
+        F.coalesce("attendances", F.lit(0)).alias("attendances"),
+    )
+    return factor_effects(days, ["department_type"], "attendances", base="year", centred=["month", "weekday"], others=["date"])
+
+
 def ed_daily_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """The main-ED forecast of each month spread over its days by weekday, for staffing.
 
@@ -23,15 +55,8 @@ def ed_daily_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastR
     a month add up to its forecast; a NULL forecast gives NULL days.
     """
     t = open_tables(spark, base_dir)
-    daily = materialize(D.ed_daily_counts(spark, base_dir, run))
-    history = materialize(D.ed_history_from_days(daily, t, run))
+    history, on_days = _history_by_day(spark, base_dir, run)
     days = t.date_dim.select("calendar_date", MONTH, "day_of_week")
-
-    on_days = (
-        history.select("department_type", MONTH)
-        .join(days, MONTH)
-        .join(daily.withColumnRenamed("day", "calendar_date"), ["department_type", "calendar_date"], "left")
-    )
     weights = on_days.groupBy("department_type", "day_of_week").agg(
         (F.coalesce(F.sum("attendances"), F.lit(0)) / F.count(F.lit(1))).alias("_weight")
     )

@@ -21,7 +21,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -219,3 +219,47 @@ def satellite_counts_from_feeds(
         work_dir,
         whole_every=whole_every,
     )
+
+
+def late_month_alerts_from_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    base_dir: TableSource,
+    work_dir: str,
+    run_day: int = 15,
+    percent: int = 2,
+    max_files_per_trigger: int | None = 1000,
+) -> DataFrame:
+    """Main-ED months that gained many rows after a forecast had started from them.
+
+    A month is used by the run on day ``run_day`` of the next one. Rows recorded
+    from then on are late. A month and department type raises an alert once its
+    late rows number more than ``percent`` percent of the others; ``alert_ts`` is
+    when the row was recorded that did it. Late rows are counted by the time they were recorded
+    and the others as one number, so the alerts do not depend on the order
+    in which rows arrive.
+    """
+    used = F.date_add(F.add_months(F.trunc("arrival_date", "month"), 1), run_day - 1).cast("timestamp_ntz")
+    rows = read_feed(spark, feed_dir, ED_ATTENDANCES, max_files_per_trigger).where("department_type IS NOT NULL")
+    counts = update_monthly_counts(
+        rows.withColumn("late_at", F.when(F.col("recorded_ts") >= used, F.col("recorded_ts"))),
+        F.col("arrival_date"),
+        ["department_type", "late_at"],
+        [T.StringType(), T.TimestampNTZType()],
+        base_dir,
+        work_dir,
+    ).where(F.col(MONTH).isNotNull())
+    month = [MONTH, "department_type"]
+    on_time = F.sum(F.when(F.col("late_at").isNull(), F.col("attendances")).otherwise(0)).over(Window.partitionBy(*month))
+    late = F.when(F.col("late_at").isNotNull(), F.col("attendances")).otherwise(0)
+    so_far = F.sum(late).over(Window.partitionBy(*month).orderBy("late_at"))
+    return (
+        counts.select(*month, "late_at", on_time.alias("on_time"), late.alias("_late"), so_far.alias("_so_far"))
+        .groupBy(*month)
+        .agg(
+            F.max("on_time").alias("on_time"),
+            F.sum("_late").alias("late"),
+            F.min(F.when(F.col("_so_far") * 100 > F.col("on_time") * percent, F.col("late_at"))).alias("alert_ts"),
+        )
+        .where("alert_ts IS NOT NULL")
+    )
