@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.tables import stored
+from monthcast.llm.tables import stored, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before the shuffle and neighbours come by join, so a node with very many
     links does not gather in one task.
     """
-    links = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links"
-    )
-    state = None
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    state, before = None, []
     while True:
-        links = stored(_hang_lower(_hang_higher(links)), "links")
+        with temporary_tables(edges.sparkSession) as made:
+            # The links of the last pass go once those of this one are stored.
+            made += before
+            links = stored(_hang_lower(_hang_higher(stored(links, "links") if state is None else links)), "links")
+            before = [made.pop()]
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root")).union(

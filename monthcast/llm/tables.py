@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthcast.sources.storage import scratch_dir
@@ -15,6 +16,27 @@ LAST_ID = (1 << 63) - 1
 _PARTITION_BIT = 33
 
 
+#: The tables written so far within each open block of :func:`temporary_tables`.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Deletes the tables that :func:`stored` writes within the block when it ends.
+
+    Yields the list of their paths; what is taken from it stays.
+    """
+    made: list[str] = []
+    _temporary.append(made)
+    try:
+        yield made
+    finally:
+        _temporary[:] = [other for other in _temporary if other is not made]
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once to a new folder that all executors share, and reads it from there.
 
@@ -22,6 +44,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     a lost executor only costs a read.
     """
     path = scratch_dir(df.sparkSession, purpose)
+    for made in _temporary:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
