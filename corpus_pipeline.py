@@ -21,7 +21,7 @@ from monthcast.llm.jobs import table
 from monthcast.llm.line_runs import remove_repeated_runs
 from monthcast.llm.quality import fit_line_model, rate_documents
 from monthcast.llm.simhash import group_near_duplicates
-from monthcast.llm.tables import stored
+from monthcast.llm.tables import stored, temporary_tables
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Deletes runs of three or more lines, or 50 or more words, that occurred before; ``n_chars`` follows the text."""
     others = [c for c in docs.columns if c != "text"]
     cleaned = remove_repeated_runs(docs, min_lines=3, min_words=50, carry=others)
-    new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)
     return cleaned.select(*(new.get(c, F.col("carried").getField(c)).alias(c) for c in docs.columns))
 
 
@@ -72,8 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the table ``documents``; each result is stored and read again by the next."""
-    docs = table(spark, sf_dir, "documents")
+    """Applies all stages to the table ``documents``.
+
+    Each result is stored and read again by the next stage, and removed with
+    everything else that led to it once that stage's own result is stored.
+    """
+    docs, before = table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "stage")
+        with temporary_tables(spark) as made:
+            made += before
+            docs = stored(stage(spark, docs, sf_dir), "stage")
+            before = [made.pop()]
     return docs
