@@ -15,7 +15,7 @@ from monthcast.plans import backtest, datasets, quality, report, run
 from monthcast.plans.config import DEFAULT_RUN
 from monthcast.sources import read_run_table, read_table
 from monthcast.sources.tables import Tables, source_name
-from monthcast.streaming.counts import ed_counts_from_feed, read_count_store
+from monthcast.streaming.counts import ed_counts_from_feed, late_month_alerts_from_feed, read_count_store
 
 
 def test_monthly_run_stores_three_outputs_and_reruns_replace(spark, sf001, out_dir):
@@ -73,6 +73,20 @@ def test_stream_counts_equal_batch_counts_after_restarts(spark, sf001, tmp_path)
     assert sorted(streamed.collect(), key=key) == sorted(batch.select(*streamed.columns).collect(), key=key)
 
 
+@pytest.mark.parametrize("late_first", [False, True])
+def test_late_rows_raise_one_alert_in_any_order(spark, sf001, tmp_path, late_first):
+    """50 made-up rows of May in time and 3 late ones: the second is the first above 2 percent. Type 03 stays below."""
+    schema = read_table(spark, sf001, "ed_attendances").schema
+    may = [(kind, datetime(2024, 5, 20)) for kind in ["01"] * 50 + ["03"] * 50]
+    late = [("01", datetime(2024, 7, day)) for day in (9, 1, 4)] + [("03", datetime(2024, 6, 15))]
+    feed, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    for drop in (late, may) if late_first else (may, late):
+        rows = [{"attendance_id": i, "patient_id": i, "arrival_date": date(2024, 5, 9), "department_type": k, "recorded_ts": at} for i, (k, at) in enumerate(drop)]
+        spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema).write.mode("append").parquet(feed)
+        alerts = late_month_alerts_from_feed(spark, feed, sf001, work)
+    assert [tuple(r) for r in alerts.collect()] == [(date(2024, 5, 1), "01", 50, 3, datetime(2024, 7, 4))]
+
+
 def key(row) -> tuple:
     return tuple((v is None, str(v)) for v in row)
 
