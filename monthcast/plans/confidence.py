@@ -17,6 +17,16 @@ from monthcast.sources.storage import materialize
 from monthcast.sources.tables import TableSource, open_tables
 
 
+def yearly_runs(history: DataFrame, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """What the run of each earlier year saw of a stacked history, moved forward to this run's dates by ``years_back``.
+
+    ``history`` still holds the immature month, which differs from run to run.
+    """
+    runs_seeing_it = F.floor(F.months_between(F.lit(run.anchor_month), MONTH) / 12).cast("int")
+    moved = history.withColumn("years_back", F.explode(F.sequence(F.lit(0), runs_seeing_it)))
+    return R.without_immature_month(moved.withColumn(MONTH, F.add_months(MONTH, F.col("years_back") * 12)), run)
+
+
 def forecast_ranges(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """Every monthly forecast with the range that the method's misses of past years suggest.
 
@@ -27,13 +37,9 @@ def forecast_ranges(spark: SparkSession, base_dir: TableSource, run: ForecastRun
     percentile of a series' misses in the same year of the horizon.
     """
     history = R.sectioned_history(spark, base_dir, run.with_(drop_immature_month=False))
-    runs_seeing_it = F.floor(F.months_between(F.lit(run.anchor_month), MONTH) / 12).cast("int")
-    moved = history.withColumn("years_back", F.explode(F.sequence(F.lit(0), runs_seeing_it))).withColumn(
-        MONTH, F.add_months(MONTH, F.col("years_back") * 12)
-    )
     forecasts = materialize(
         forecast_demand(
-            R.without_immature_month(moved, run),
+            yearly_runs(history, run),
             ["years_back", *R.SERIES_KEYS],
             run.as_of,
             run.horizon,

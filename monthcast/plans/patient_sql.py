@@ -42,6 +42,25 @@ SELECT patient_id, min(arrival_date) AS from_date, max(arrival_date) AS to_date,
 FROM runs GROUP BY patient_id, run HAVING count(*) > 1
 """
 
+#: Discharges per month and specialty, and those followed by another admission within 30 days.
+EMERGENCY_READMISSIONS = f"""
+WITH {COHORT_CTE},
+stays AS (
+    SELECT DISTINCT e.episode_id, e.patient_id, e.specialty, e.admit_ts, e.discharge_ts
+    FROM inpatient_episodes e JOIN cohort c ON c.episode_id = e.episode_id
+    WHERE e.patient_id <> 999999999
+),
+followed AS (
+    SELECT d.month_start, s.specialty, s.episode_id, EXISTS (
+        SELECT 1 FROM stays n WHERE n.patient_id = s.patient_id AND n.episode_id <> s.episode_id
+        AND n.admit_ts > s.discharge_ts AND n.admit_ts <= s.discharge_ts + INTERVAL 720 HOUR) AS back
+    FROM stays s JOIN date_dim d ON d.calendar_date = CAST(s.discharge_ts AS DATE)
+    WHERE d.month_start < DATE '2024-09-01'
+)
+SELECT month_start, specialty, count(*) AS discharges, count(*) FILTER (back) AS readmitted, count(*) FILTER (back) / count(*) AS share
+FROM followed GROUP BY month_start, specialty
+"""
+
 #: The exact number of different patients in every span of months.
 PATIENTS_OVER_ANY_PERIOD = """
 WITH seen AS (

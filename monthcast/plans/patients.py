@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.dates import event_date
+from monthcast.functions.dates import event_date, first_of_month
 from monthcast.operators.history import MONTH, attach_month, union_by_name
 from monthcast.plans import config as C
 from monthcast.plans import datasets as D
@@ -176,6 +176,42 @@ def linked_attendances(
     )
 
 
+def emergency_readmissions(
+    spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, within_days: int = 30
+) -> DataFrame:
+    """Discharges per month and specialty, and how many patients were back as non-elective admissions within 30 days.
+
+    Only months that could be followed for that long by the run date count.
+    Admissions and discharges of a patient form one line of time, on which
+    each discharge looks ahead; stays are not paired with each other.
+    """
+    t = open_tables(spark, base_dir)
+    stays = D.cohort_episodes(t, run, complete_only=False).where(IDENTIFIED).dropDuplicates(["episode_id"])
+
+    def at(column: str) -> Column:
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2000-01-01', {column})")
+
+    ahead = within_days * 86_400_000_000
+    # A stay that ends before it begins would otherwise be its own readmission.
+    itself = F.coalesce((at("admit_ts") - at("discharge_ts")).between(1, ahead), F.lit(False)).cast("int")
+    admissions = stays.select("patient_id", at("admit_ts").alias("at"), F.lit(1).alias("admitted"))
+    discharges = stays.where("discharge_ts IS NOT NULL").select(
+        "patient_id", at("discharge_ts").alias("at"), F.lit(0).alias("admitted"), event_date("discharge_ts").alias("day"), "specialty", itself.alias("itself")
+    )
+    moves = discharges.unionByName(admissions, allowMissingColumns=True)
+    later = F.sum("admitted").over(Window.partitionBy("patient_id").orderBy("at").rangeBetween(1, ahead))
+    back = moves.withColumn("_back", F.coalesce(later, F.lit(0)) > F.col("itself")).where("admitted = 0")
+    followed = first_of_month(run.as_of - timedelta(days=within_days))
+    daily = back.groupBy("day", "specialty").agg(F.count(F.lit(1)).alias("discharges"), F.count_if("_back").alias("readmitted"))
+    return (
+        attach_month(daily, F.col("day"), D.calendar(t))
+        .where(F.col(MONTH) < F.lit(followed))
+        .groupBy(MONTH, "specialty")
+        .agg(F.sum("discharges").alias("discharges"), F.sum("readmitted").alias("readmitted"))
+        .withColumn("share", F.col("readmitted") / F.col("discharges"))
+    )
+
+
 def patients_over_any_period(
     spark: SparkSession,
     base_dir: TableSource,

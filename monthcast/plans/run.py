@@ -20,6 +20,7 @@ from monthcast.operators.forecast import ForecastResult
 from monthcast.operators.history import MONTH, sort_series, upsert_rows
 from monthcast.plans import confidence
 from monthcast.plans import datasets as D
+from monthcast.plans import methods as M
 from monthcast.plans import report as R
 from monthcast.plans.config import DEFAULT_RUN, ForecastRun
 from monthcast.sources.tables import TableSource, source_name
@@ -92,6 +93,15 @@ def forecast_ranges(spark: SparkSession, base_dir: TableSource, run: ForecastRun
     return _store(confidence.forecast_ranges(spark, base_dir, run), root, "forecast_ranges", run.as_of)
 
 
+def best_method_forecast(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN, output_dir: str | None = None):
+    """Every series forecast by whichever method missed least in its own past, stored with the errors of all methods."""
+    root = output_root(spark, base_dir, output_dir)
+    history = R.sectioned_history(spark, base_dir, run.with_(drop_immature_month=False))
+    forecasts = materialize(M.method_forecasts(history, run))
+    errors = _store(M.method_errors(forecasts, R.without_immature_month(history, run)), root, "method_errors", run.as_of)
+    return _store(M.choose_method(forecasts, errors), root, "best_method_forecast", run.as_of)
+
+
 def monthly_forecast_run(
     spark: SparkSession,
     base_dir: TableSource,

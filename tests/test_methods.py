@@ -9,9 +9,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from monthcast.operators.forecast import Horizon
 from monthcast.operators.shifts import cut_series, level_shifts
 from monthcast.operators.smoothing import smoothed_levels
-from monthcast.plans import datasets, methods, report
+from monthcast.plans import datasets, methods, report, run
 from monthcast.plans.config import DEFAULT_RUN
 
 SCHEMA = "series string, month_start date, moy int, attendances long"
@@ -91,3 +92,36 @@ def test_reconciled_forecasts_are_the_closest_that_agree(spark, sf001):
         # The normal equations of the weighted least squares, solved as they stand.
         solved = np.linalg.solve(np.diag(1 / f) + 1 / max(band, 1), np.ones(len(f)) + band / max(band, 1))
         assert [r["reconciled"] for r in group] == pytest.approx(solved.tolist())
+
+
+def test_the_method_that_missed_least_is_taken(spark):
+    """Series a: the smoothed forecast was closest; b: a tie; c: one method lacks a forecast, so nothing is compared."""
+    past = [("a", 120, 99, 110), ("b", 90, 90, 110), ("c", 120, None, 100)]
+    now = [("a", 1, 2, 3), ("b", 1, 2, 3), ("c", 1, None, 3)]
+    rows = [(1, 1, s, date(2025, 4, 1), *v) for s, *v in past] + [(0, 1, s, date(2025, 4, 1), *v) for s, *v in now]
+    forecasts = spark.createDataFrame(rows, "years_back int, section int, series string, month_start date, chained long, smoothed long, mean long")
+    actual = spark.createDataFrame([(1, s, date(2024, 4, 1), 100) for s in "abc"], "section int, series string, month_start date, attendances long")
+    errors = methods.method_errors(forecasts, actual)
+    assert {tuple(r)[1:] for r in errors.collect()} == {("a", 1, 0.2, 0.01, 0.1), ("b", 1, 0.1, 0.1, 0.1)}
+    got = {r["series"]: (r["method"], r["error"], r["forecast"]) for r in methods.choose_method(forecasts, errors).collect()}
+    assert got == {"a": ("smoothed", 0.01, 2), "b": ("chained", 0.1, 1), "c": ("chained", None, 1)}
+
+
+def test_best_method_forecast_takes_over_the_chosen_forecast(spark, sf001, out_dir):
+    best = run.best_method_forecast(spark, sf001, output_dir=out_dir).collect()
+    own = {
+        "chained": report.combined_long_forecast(spark, sf001),
+        "smoothed": methods.smoothed_forecast(spark, sf001),
+        "mean": report.mean_base_forecast(spark, sf001),
+    }
+    own = {m: {tuple(r)[:3]: r["forecast"] for r in df.collect()} for m, df in own.items()}
+    assert {tuple(r)[:3] for r in best} == set(own["chained"]) and len(best) == len(own["chained"])
+    assert all(r["forecast"] == own[r["method"]][tuple(r)[:3]] for r in best)
+    assert len({r["method"] for r in best}) > 1
+    # The same job run a year earlier by its own settings gives the forecasts compared as one year back.
+    earlier = DEFAULT_RUN.with_(as_of=date(2023, 10, 15), horizon=Horizon(date(2024, 4, 1), date(2030, 3, 1)))
+    history = report.sectioned_history(spark, sf001, DEFAULT_RUN.with_(drop_immature_month=False))
+    back = methods.method_forecasts(history).where("years_back = 1").collect()
+    for method, job in (("smoothed", methods.smoothed_forecast), ("mean", report.mean_base_forecast)):
+        then = {(r["section"], r["series"], r["month_start"].replace(year=r["month_start"].year + 1)): r["forecast"] for r in job(spark, sf001, earlier).collect()}
+        assert {(r["section"], r["series"], r["month_start"]): r[method] for r in back} == then

@@ -8,8 +8,9 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from monthcast.plans import patients
-from monthcast.plans.patient_sql import BED_CENSUS, LINKED_ATTENDANCES, PATIENTS_OVER_ANY_PERIOD
+from monthcast.plans import complaints, patients
+from monthcast.plans.complaints import COMPLAINT_SURGES
+from monthcast.plans.patient_sql import BED_CENSUS, EMERGENCY_READMISSIONS, LINKED_ATTENDANCES, PATIENTS_OVER_ANY_PERIOD
 from monthcast.sources import Tables
 
 from .conftest import assert_same_rows, data_dir, duck_for
@@ -32,7 +33,15 @@ def folder(request):
     return path if os.path.isdir(path) else pytest.skip("no such extracts")
 
 
-@pytest.mark.parametrize(("job", "sql"), [(patients.bed_census, BED_CENSUS), (patients.linked_attendances, LINKED_ATTENDANCES)])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (patients.bed_census, BED_CENSUS),
+        (patients.linked_attendances, LINKED_ATTENDANCES),
+        (patients.emergency_readmissions, EMERGENCY_READMISSIONS),
+        (complaints.complaint_surges, COMPLAINT_SURGES),
+    ],
+)
 def test_matches_reference_sql(spark, folder, job, sql):
     actual, expected = job(spark, folder).toPandas(), duck_for(folder).execute(sql).df()
     if "hour" in actual:
@@ -101,3 +110,43 @@ def test_patients_over_any_period(spark, folder, out_dir):
     exact = {tuple(r)[:3]: r[3] for r in duck_for(folder).execute(PATIENTS_OVER_ANY_PERIOD).fetchall()}
     assert set(got) == set(exact) and len(got) % 3486 == 0
     assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_readmissions_within_thirty_days(spark, sf001):
+    """Made-up stays: back after exactly 30 days, a second too late, at the very moment of discharge, and one that ends before it begins."""
+    stay = {
+        "spell_id": 1, "first_episode": "Y", "admission_method": "EM", "patient_class": "1", "start_site": "xq950",
+        "local_specialty": "A", "length_of_stay": "1", "unit_flag": None,
+    }
+    given = [
+        (1, "in time", "2024-01-01 10:00:00", "2024-01-02 10:00:00"), (1, "later", "2024-02-01 10:00:00", None),
+        (2, "too late", "2024-01-01 10:00:00", "2024-01-02 10:00:00"), (2, "later", "2024-02-01 10:00:01", None),
+        (3, "moved", "2024-01-01 10:00:00", "2024-01-02 10:00:00"), (3, "later", "2024-01-02 10:00:00", None),
+        (4, "backwards", "2024-01-03 10:00:00", "2024-01-02 10:00:00"),
+        (999999999, "unknown", "2024-01-01 10:00:00", "2024-01-02 10:00:00"),
+        (5, "not followed", "2024-08-31 10:00:00", "2024-09-01 00:00:00"),
+    ]
+    rows = [
+        stay | {"episode_id": i, "patient_id": p, "specialty": s, "admit_ts": datetime.fromisoformat(a), "discharge_ts": d and datetime.fromisoformat(d)}
+        for i, (p, s, a, d) in enumerate(given)
+    ]
+    schema = Tables(spark, sf001).inpatient_episodes.schema
+    episodes = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows + rows[:1]], schema)
+    mapping = spark.createDataFrame([("A", "100", "")], "local_specialty string, national_specialty string, description string")
+    got = patients.emergency_readmissions(spark, Given(spark, sf001, inpatient_episodes=episodes, specialty_map=mapping)).collect()
+    assert {tuple(r)[1:] for r in got} == {("in time", 1, 1, 1.0), ("too late", 1, 0, 0.0), ("moved", 1, 0, 0.0), ("backwards", 1, 0, 0.0)}
+
+
+def test_a_surge_stands_out_once(spark, sf001):
+    """Made-up complaints: a word typed in three ways comes up 5, then 6 times; a steady one never stands out."""
+    monday, schema = date(2023, 5, 1), Tables(spark, sf001).ed_attendances.schema
+    typed = [(monday + timedelta(weeks=w), f"cough {w}") for w in range(-12, 2) for _ in range(9)]
+    typed += [(monday, text) for text in ("R\u00caVE", "re\u0302ve, r\u00eave", "2r\u00eave3", "r\u00eave", "R\u00eave")]
+    typed += [(monday + timedelta(days=13), "r\u00eave")] * 6 + [(None, "r\u00eave"), (monday, None)]
+    rows = [{"attendance_id": i, "patient_id": 1, "arrival_date": d, "presenting_complaint": c, "recorded_ts": datetime(2024, 1, 1)} for i, (d, c) in enumerate(typed)]
+    events = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows + rows[-8:]], schema)
+    got = {tuple(r) for r in complaints.complaint_surges(spark, Given(spark, sf001, ed_attendances=events)).collect()}
+    second = monday + timedelta(weeks=1)
+    first_cough = monday - timedelta(weeks=12)
+    assert {r for r in got if r[0] != "cough"} == {("r\u00eave", monday, 5, 0.0), ("r\u00eave", second, 6, 0.625)}
+    assert ("cough", first_cough, 9, 0.0) in got and ("cough", monday, 9, 9.0) not in got
