@@ -18,7 +18,7 @@ from monthcast.llm.hard_negatives import mine_hard_negatives
 from monthcast.llm.importance import draw_like_target
 from monthcast.llm.language import fit_language_model, identify_languages
 from monthcast.llm.line_runs import remove_repeated_runs
-from monthcast.llm.page_text import extract_text
+from monthcast.llm.page_text import extract_text, learn_name_costs
 from monthcast.llm.passages import remove_repeated_passages
 from monthcast.llm.quality import fit_line_model, rate_documents
 from monthcast.llm.shards import assign_shards
@@ -35,7 +35,7 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     pages = table(spark, tables, "pages").select("page_id", "url", "html")
-    return extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+    return extract_text(pages, learned=learn_name_costs(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def passage_removal(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,12 +14,14 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
 from monthcast.llm.words import pieces
 
@@ -128,7 +130,7 @@ class _Markup:
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "depth", "cost", "chars", "good", "bad", "before", "first")
+    __slots__ = ("tag", "parent", "depth", "cost", "chars", "good", "bad", "before", "first", "names")
 
     def __init__(self, tag: str, parent: _Element | None, cost: float):
         self.tag, self.parent, self.cost, self.chars = tag, parent, cost, 0
@@ -138,6 +140,8 @@ class _Element:
         #: Of a silent element: the block that it interrupts, and the number of the first block in it.
         self.before: _Block | None = None
         self.first = 0
+        #: The words in class, id and role of the closest element that has any.
+        self.names: set[str] = set()
 
 
 class _Block:
@@ -148,27 +152,32 @@ class _Block:
         self.element, self.linked, self.text = element, 0, ""
 
 
-def _element_cost(tag: str, attributes: str) -> float:
+def _element_cost(tag: str, attributes: str, names: set[str], name_costs: Mapping[str, float]) -> float:
     cost = ELEMENT_COSTS.get(tag, 0.0)
-    if not attributes or tag in ("html", "body"):
-        return cost
-    words = {part.lower() for found in _NAMES.findall(attributes) for part in _PARTS.findall("".join(found))}
-    named = [NAME_COSTS[word] for word in words if word in NAME_COSTS]
+    named = [name_costs[name] for name in names if name in name_costs]
     if named:
         # The header of an article is part of it, but its comments are not.
         cost += min(named) if min(named) < -3 else sum(named)
-    return cost + (HIDDEN_COST if _HIDDEN.search(attributes) else 0)
+    return cost + (HIDDEN_COST if attributes and tag not in ("html", "body") and _HIDDEN.search(attributes) else 0)
+
+
+def _names(tag: str, attributes: str) -> set[str]:
+    """The words in an element's class, id and role; those of the whole page tell nothing about its parts."""
+    if not attributes or tag in ("html", "body"):
+        return set()
+    return {part.lower() for found in _NAMES.findall(attributes) for part in _PARTS.findall("".join(found))}
 
 
-def read_blocks(html: str) -> list[_Block]:
+def read_blocks(html: str, name_costs: Mapping[str, float] = NAME_COSTS) -> list[_Block]:
     """The page's blocks of text in order, white space within them turned into single spaces."""
     here = _Element("", None, 0.0)
     block = _Block(here)
     elements, blocks, links, at, lower = [here], [block], 0, 0, ""
     markup, inside = _Markup(html), Counter()
 
-    def enter(tag: str, cost: float) -> _Element:
+    def enter(tag: str, cost: float, names: set[str]) -> _Element:
         element = _Element(tag, here, cost)
+        element.names = names or here.names
         elements.append(element)
         inside[tag] += 1
         return element
@@ -226,7 +235,8 @@ def read_blocks(html: str) -> list[_Block]:
             while here.tag in CLOSED_BY and tag in CLOSED_BY[here.tag]:
                 leave(here.parent)
             silent = tag in SILENT
-            here = enter(tag, 0.0 if silent else _element_cost(tag, attributes))
+            names = _names(tag, attributes)
+            here = enter(tag, 0.0 if silent else _element_cost(tag, attributes, names, name_costs), names)
             links += tag == "a"
             if silent:
                 here.before, here.first = block, len(blocks)
@@ -333,25 +343,71 @@ def content_side(preferences: list[float], edges: dict[tuple[int, int], float])
                         next(ways[path[-1]], None)
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, name_costs: Mapping[str, float] = NAME_COSTS) -> str:
     """The page's content blocks, one per line."""
-    blocks = read_blocks(html) if html else []
+    blocks = read_blocks(html, name_costs) if html else []
     kept = content_side([_preference(block) for block in blocks], _edges(blocks))
     return "\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
-def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
+def learn_name_costs(
+    pages: DataFrame, html_column: str = "html", url_column: str = "url", min_hosts: int = 20, most_names: int = 5_000
+) -> dict[str, float]:
+    """Learns from the pages which words in a class, id or role mark boilerplate, in whatever language.
+
+    Text that comes back on different pages of a host is an example of
+    boilerplate, text that does not is one of content. A name's cost is the
+    logarithm of its odds, each host counting once: by the share of the words under
+    the name that come back. Hosts with the name on one page only tell nothing,
+    and neither do exact copies of a page. Names seen on fewer than
+    ``min_hosts`` hosts are left out; the model holds the ``most_names`` most
+    widespread ones at most. Names in :data:`NAME_COSTS` keep their cost. Pages without a host are ignored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "html"):
+            rows = []
+            for host, html in zip(piece["host"].to_pylist(), piece["html"].to_pylist(), strict=True):
+                page = xxh3_64_intdigest(html.encode("utf-8", "replace")) >> 1
+                for block in read_blocks(html):
+                    if new := block.element.names - NAME_COSTS.keys():
+                        text = xxh3_64_intdigest(block.text.encode("utf-8", "replace")) >> 1
+                        rows += [(host, name, text, page, block.text.count(" ") + 1) for name in new]
+            columns = zip(*rows, strict=True) if rows else [()] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "name", "block", "page", "words"])
+
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+    host = F.lower(F.regexp_extract(url_column, "^[^:/?#]+://([^/?#]+)", 1))
+    known = pages.select(host.alias("host"), F.col(html_column).alias("html")).where("host <> '' AND html <> ''")
+    pages_seen = [F.min("page").alias("first"), F.max("page").alias("last")]
+    texts = known.mapInArrow(run, "host string, name string, block long, page long, words long").groupBy("host", "name", "block").agg(
+        *pages_seen, F.max("words").alias("words")
+    )
+    back = F.sum(F.when(F.col("first") < F.col("last"), F.col("words")).otherwise(0)) / F.sum("words")
+    by_host = texts.groupBy("host", "name").agg(back.alias("back"), (F.min("first") < F.max("last")).alias("tells")).where("tells")
+    by_name = by_host.groupBy("name").agg(F.count(F.lit(1)).alias("hosts"), F.sum("back").alias("back")).where(F.col("hosts") >= min_hosts)
+    cost = F.log((F.col("hosts") - F.col("back") + 1) / (F.col("back") + 1))
+    marks = by_name.withColumn("cost", F.greatest(cost, F.lit(min(NAME_COSTS.values())))).where("cost <= -1")
+    widespread = marks.orderBy(F.desc("hosts"), "name").limit(most_names)
+    return {row["name"]: row["cost"] for row in widespread.collect()}
+
+
+def extract_text(
+    pages: DataFrame, html_column: str = "html", text_column: str = "text", learned: Mapping[str, float] | None = None
+) -> DataFrame:
     """Replaces the html by the page's main text in column ``text_column``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and reader comments are left out. Character references are decoded. Null
     and empty pages, and pages without content, give an empty text. Other
-    columns are kept; none of them may be called ``text_column``.
+    columns are kept; none of them may be called ``text_column``. ``learned``
+    holds costs of further names, as :func:`learn_name_costs` returns them.
     """
+    name_costs = {**(learned or {}), **NAME_COSTS}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, html_column):
-            texts = pa.array([main_text(html) for html in piece[html_column].to_pylist()], pa.string())
+            texts = pa.array([main_text(html, name_costs) for html in piece[html_column].to_pylist()], pa.string())
             yield piece.drop_columns([html_column]).append_column(text_column, texts)
 
     kept = [field for field in pages.schema.fields if field.name != html_column]

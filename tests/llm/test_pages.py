@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import random
+import re
 import zipfile
 from collections import Counter
 from itertools import product
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from monthcast.llm.decontamination import find_benchmark_items
-from monthcast.llm.page_text import content_side, extract_text, main_text
+from monthcast.llm.page_text import content_side, extract_text, learn_name_costs, main_text
 from monthcast.llm.web_archives import page_record_id, read_archives, record_ranges, stored_members, write_archives
 
 #: A made-up page with every kind of boilerplate around and within its article.
@@ -77,6 +79,36 @@ def test_extract_text_keeps_other_columns(spark):
     assert main_text("<p>" + "word " * 200_000 + "</p>").count("word") == 200_000
 
 
+def test_names_of_boilerplate_are_learned_from_what_hosts_repeat(spark):
+    """Made-up German hosts: the text in ``seitenleiste`` comes back on each page, that in ``beitrag`` does not."""
+    draw = random.Random(4)
+
+    def prose(n):
+        return " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(n))
+
+    def page(aside, number):
+        parts = f'<div class="beitrag nr{number}"><p>{prose(30)}</p><p>{prose(30)}</p></div>'
+        return f'<body class=seite><div id=huelle>{parts}<div class="seitenleiste"><p>{aside}</p></div></div></body>'
+
+    rows = []
+    for host in range(25):
+        aside = prose(15)
+        rows += [(f"https://H{host}.example/{i}", page(aside, i)) for i in range(3)]
+    # One page each, copies of one page, and pages without address or text tell nothing.
+    rows += [(f"http://single{i}.example", '<div class="einzeln"><p>a b c</p></div>') for i in range(25)]
+    rows += [(f"http://copies{i}.example/{k}", '<div class="kopie"><p>a b c</p></div>') for i in range(25) for k in "ab"]
+    rows += [(None, rows[0][1]), ("no address", rows[0][1]), ("http://a.example", None), ("http://[", "")]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    learned = learn_name_costs(pages.repartition(5))
+    assert learned == {"seitenleiste": pytest.approx(math.log(1 / 26))}
+    text = rows[0][1]
+    aside = re.search("seitenleiste\"><p>(.*?)</p>", text)[1]
+    assert aside in main_text(text)
+    found = extract_text(pages.limit(1), learned=learned).collect()[0]["text"]
+    assert found == "\n".join(re.findall("<p>(.*?)</p>", text)[:2])
+    assert learn_name_costs(pages, most_names=0) == learn_name_costs(pages.limit(0)) == learn_name_costs(pages, min_hosts=26) == {}
+
+
 def test_cut_is_minimal():
     draw = random.Random(8)
     for _ in range(60):
