@@ -186,21 +186,21 @@ def emergency_readmissions(
     each discharge looks ahead; stays are not paired with each other.
     """
     t = open_tables(spark, base_dir)
-    stays = D.cohort_episodes(t, run, complete_only=False).where(IDENTIFIED).dropDuplicates(["episode_id"])
+    # Placed by patient once: copies are then dropped, and each patient's time is followed, without another shuffle.
+    stays = D.cohort_episodes(t, run, complete_only=False).where(IDENTIFIED).repartition("patient_id").dropDuplicates(["patient_id", "episode_id"])
 
-    def at(column: str) -> Column:
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2000-01-01', {column})")
-
-    ahead = within_days * 86_400_000_000
     # A stay that ends before it begins would otherwise be its own readmission.
-    itself = F.coalesce((at("admit_ts") - at("discharge_ts")).between(1, ahead), F.lit(False)).cast("int")
-    admissions = stays.select("patient_id", at("admit_ts").alias("at"), F.lit(1).alias("admitted"))
-    discharges = stays.where("discharge_ts IS NOT NULL").select(
-        "patient_id", at("discharge_ts").alias("at"), F.lit(0).alias("admitted"), event_date("discharge_ts").alias("day"), "specialty", itself.alias("itself")
+    itself = F.expr(f"admit_ts > discharge_ts AND admit_ts <= discharge_ts + INTERVAL '{within_days}' DAY").cast("int")
+    admitted = F.struct(F.col("admit_ts").alias("at"), F.lit(True).alias("admits"), F.lit(0).alias("itself"))
+    discharged = F.struct(F.col("discharge_ts").alias("at"), F.lit(False).alias("admits"), itself.alias("itself"))
+    moves = stays.select("patient_id", "specialty", event_date("discharge_ts").alias("day"), F.explode(F.array(admitted, discharged)).alias("move")).select(
+        "patient_id", "specialty", "day", "move.*"
+    )
+    later = F.expr(
+        "count_if(admits) OVER (PARTITION BY patient_id ORDER BY at "
+        f"RANGE BETWEEN INTERVAL '0 00:00:00.000001' DAY TO SECOND FOLLOWING AND INTERVAL '{within_days} 00:00:00' DAY TO SECOND FOLLOWING)"
     )
-    moves = discharges.unionByName(admissions, allowMissingColumns=True)
-    later = F.sum("admitted").over(Window.partitionBy("patient_id").orderBy("at").rangeBetween(1, ahead))
-    back = moves.withColumn("_back", F.coalesce(later, F.lit(0)) > F.col("itself")).where("admitted = 0")
+    back = moves.where("at IS NOT NULL").withColumn("_back", later > F.col("itself")).where("NOT admits")
     followed = first_of_month(run.as_of - timedelta(days=within_days))
     daily = back.groupBy("day", "specialty").agg(F.count(F.lit(1)).alias("discharges"), F.count_if("_back").alias("readmitted"))
     return (
