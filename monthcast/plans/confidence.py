@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.dates import first_of_month
 from monthcast.operators.forecast import forecast_demand
-from monthcast.operators.history import MONTH, count_by_month, filter_complete_months
+from monthcast.operators.history import MONTH, count_by_month, filter_complete_months, latest_month
 from monthcast.plans import datasets as D
 from monthcast.plans import report as R
 from monthcast.plans.config import DEFAULT_RUN, ForecastRun
@@ -131,6 +131,28 @@ def low_month_windows(
     )
 
 
+def quiet_series(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
+    """Series without a value in the month that their forecast should start from, because their events stopped before.
+
+    Such a series is forecast from its seasonal means as if nothing had
+    happened. It may have closed, been renamed, or lost its feed. ``last_year`` is what the
+    twelve months up to its last one held, to tell a lost feed from a series that was always rare.
+    """
+    history = R.sectioned_history(spark, base_dir, run)
+    latest = latest_month(history, R.SERIES_KEYS)
+    segments = history.select(*R.SERIES_KEYS, "segment").distinct()
+    quiet = segments.join(latest, R.SERIES_KEYS).withColumn("_start", R.section_anchor_month(run)).where("last_month < _start")
+    return (
+        history.select(*R.SERIES_KEYS, MONTH, "attendances")
+        .join(quiet, R.SERIES_KEYS)
+        .where(F.col(MONTH) > F.add_months("last_month", -12))
+        .groupBy(*R.SERIES_KEYS, "last_month", F.col("next_month").alias("quiet_from"), "_start")
+        .agg(F.sum("attendances").alias("last_year"))
+        .withColumn("months", F.months_between("_start", "last_month").cast("int"))
+        .select(*R.SERIES_KEYS, "last_month", "quiet_from", "months", "last_year")
+    )
+
+
 def ed_month_completion(spark: SparkSession, base_dir: TableSource, run: ForecastRun = DEFAULT_RUN) -> DataFrame:
     """What each main-ED month will reach once its late rows have arrived, from how earlier months filled up.
 

@@ -298,6 +298,13 @@ SERIES_ANCHOR = _SECTIONED + f"""
 SELECT section, series, month_start AS anchor_month, attendances AS anchor_value
 FROM sh WHERE month_start = {_SECTION_ANCHOR}"""
 
+QUIET_SERIES = _SECTIONED + f""",
+latest AS (SELECT section, series, {_SECTION_ANCHOR} AS anchor, max(month_start) AS last_month FROM sh GROUP BY ALL)
+SELECT l.section, l.series, l.last_month, CAST(l.last_month + INTERVAL 1 MONTH AS DATE) AS quiet_from,
+       CAST(date_diff('month', l.last_month, l.anchor) AS INTEGER) AS months, CAST(sum(sh.attendances) AS BIGINT) AS last_year
+FROM latest l JOIN sh ON sh.section = l.section AND sh.series = l.series AND sh.month_start > l.last_month - INTERVAL 12 MONTH
+WHERE l.last_month < l.anchor GROUP BY ALL"""
+
 SEASONAL_PROFILE = _SECTIONED + """,
 prof AS (SELECT section, series, moy, avg(attendances) AS seasonal_mean FROM sh GROUP BY section, series, moy)
 SELECT p.section, p.series, p.moy, p.seasonal_mean,
@@ -909,6 +916,7 @@ def reference_sql() -> dict[str, str]:
         "forecast_ranges": FORECAST_RANGES,
         "forecast_revision": FORECAST_REVISION,
         "low_month_windows": LOW_MONTH_WINDOWS,
+        "quiet_series": QUIET_SERIES,
         "ed_month_completion": ED_MONTH_COMPLETION,
         "ed_daily_forecast": ED_DAILY_FORECAST,
         "ed_admission_conversion": ED_ADMISSION_CONVERSION,

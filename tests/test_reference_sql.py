@@ -64,6 +64,7 @@ QUERIES = {
     "forecast_ranges": confidence.forecast_ranges,
     "forecast_revision": confidence.forecast_revision,
     "low_month_windows": confidence.low_month_windows,
+    "quiet_series": confidence.quiet_series,
     "ed_month_completion": confidence.ed_month_completion,
     "ed_daily_forecast": capacity.ed_daily_forecast,
     "ed_admission_conversion": capacity.ed_admission_conversion,
