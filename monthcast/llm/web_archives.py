@@ -41,6 +41,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 LEAST_REVISIT = 1000
 #: Records are read in ranges of about this many bytes.
 RANGE_BYTES = 4 << 20
+UNPACK_BYTES = 8 << 10
 
 _NO_ID = -(1 << 63)
 _RECORD_FIELDS = (
@@ -147,12 +148,11 @@ def write_archives(
         index = []
         with system.open_output_stream(posixpath.join(root, name)) as out, zipfile.ZipFile(out, "w") as package:
             with package.open(DATA, "w", force_zip64=True) as data:
-                at, page = 0, first
+                at, page, digits = 0, first, "".join(filter(str.isdigit, stamp))
                 while page is not None:
                     uri, record = _record(page, stamp)
                     packed = compress(record, 6, mtime=0)
                     place = {"url": uri, "offset": str(at), "length": str(len(packed)), "filename": "data.warc.gz"}
-                    digits = "".join(filter(str.isdigit, stamp))
                     index.append(f"{_index_key(uri)} {digits} {json.dumps(place)}\n")
                     data.write(packed)
                     at, page = at + len(packed), next(rows, None)
@@ -222,11 +222,15 @@ def record_ranges(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
 
 
 def _records(packed: bytes) -> Iterator[bytes]:
-    """The records of adjacent gzip members."""
-    while packed:
-        member = zlib.decompressobj(wbits=31)
-        yield member.decompress(packed)
-        packed = member.unused_data
+    """The records of adjacent gzip members, unpacked in small steps so that no member copies all that follow it."""
+    left, at = memoryview(packed), 0
+    while at < len(left):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof and at < len(left):
+            parts.append(member.decompress(left[at : at + UNPACK_BYTES]))
+            at += UNPACK_BYTES
+        at = min(at, len(left)) - len(member.unused_data)
+        yield b"".join(parts)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import math
@@ -16,7 +17,7 @@ import pytest
 
 from monthcast.llm.decontamination import find_benchmark_items
 from monthcast.llm.page_text import content_side, extract_text, learn_name_costs, main_text
-from monthcast.llm.web_archives import page_record_id, read_archives, record_ranges, stored_members, write_archives
+from monthcast.llm.web_archives import UNPACK_BYTES, _records, page_record_id, read_archives, record_ranges, stored_members, write_archives
 
 #: A made-up page with every kind of boilerplate around and within its article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -148,6 +149,15 @@ ADDRESSES = [
 ]
 
 
+def test_adjacent_members_unpack_one_by_one():
+    draw = random.Random(2)
+    records = [draw.randbytes(n) for n in (0, 1, UNPACK_BYTES - 23, UNPACK_BYTES, 3, 5 * UNPACK_BYTES + 7, 0, 2)]
+    packed = [gzip.compress(record) for record in records]
+    assert list(_records(b"".join(packed))) == records
+    assert list(_records(b"".join(packed[::-1]))) == records[::-1]
+    assert list(_records(b"")) == []
+
+
 def test_archives_take_any_address(spark, out_dir):
     """Made-up addresses that no browser would accept."""
     pages = spark.createDataFrame([(i, url, f"<p>{i}</p>") for i, url in enumerate(ADDRESSES)], "page_id long, url string, html string")
